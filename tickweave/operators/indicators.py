@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.recurrence import exponential_smoothing
-from tickweave.sources.bars import daily_bars_load, validate_bars
+from tickweave.sources.bars import daily_bars_load, trailing_period, validate_bars
 
 # Model input features, in the model's column order (position 0 is the target).
 FEATURE_ORDER = (
@@ -140,3 +140,47 @@ def simple_rsi(bars: DataFrame, period: int = 14, keys: Sequence[str] = ("symbol
 def rsi_simple(spark: SparkSession, folder: str) -> DataFrame:
     """Simple-mean RSI(14) for every clean bar."""
     return simple_rsi(daily_bars_load(spark, folder)).select("symbol", "ts", "rsi")
+
+
+SNAPSHOT_MONTHS = 1
+
+
+def snapshot(bars: DataFrame, months: int = SNAPSHOT_MONTHS) -> DataFrame:
+    """One-line market picture per symbol over its trailing ``months`` of bars.
+
+    The simple RSI is computed on the trailing bars alone. Everything else is one
+    aggregate over the bars ranked newest first.
+    """
+    recent = simple_rsi(trailing_period(bars, months))
+    newest = Window.partitionBy("symbol").orderBy(F.col("ts").desc())
+    ranked = recent.withColumn("_r", F.row_number().over(newest))
+    r = F.col("_r")
+    agg = ranked.groupBy("symbol").agg(
+        F.max("ts").alias("last_ts"),
+        F.max(F.when(r == 1, F.col("close"))).alias("last_close"),
+        F.max(F.when(r == 2, F.col("close"))).alias("_prev"),
+        F.avg(F.when(r <= 20, F.col("close"))).alias("avg_close_20"),
+        F.avg(F.when(r <= 20, F.col("volume"))).alias("avg_volume_20"),
+        F.avg(F.when(r <= 50, F.col("close"))).alias("_sma50"),
+        F.max(F.when(r == 1, F.col("rsi"))).alias("rsi_14"),
+        F.min_by("close", "ts").alias("_first"),
+        F.count(F.lit(1)).alias("n_bars"),
+    )
+    change = F.when(F.col("_prev").isNull(), F.lit(0.0)).otherwise((F.col("last_close") / F.col("_prev") - 1) * 100)
+    return agg.select(
+        "symbol",
+        "last_ts",
+        "last_close",
+        change.alias("change_pct"),
+        "avg_close_20",
+        "avg_volume_20",
+        F.when(F.col("n_bars") >= 50, F.col("_sma50")).alias("sma_50"),
+        "rsi_14",
+        ((F.col("last_close") / F.col("_first") - 1) * 100).alias("change_since_start_pct"),
+        "n_bars",
+    )
+
+
+def market_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest price, changes, short averages and simple RSI per symbol over one month."""
+    return snapshot(daily_bars_load(spark, folder))

@@ -25,25 +25,35 @@ def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-# The raw data contract: rule name -> predicate that holds for a good row.
-RAW_RULES: dict[str, Column] = {
-    "open_positive": F.coalesce(_finite(F.col("open")) & (F.col("open") > 0), F.lit(False)),
-    "high_positive": F.coalesce(_finite(F.col("high")) & (F.col("high") > 0), F.lit(False)),
-    "low_positive": F.coalesce(_finite(F.col("low")) & (F.col("low") > 0), F.lit(False)),
-    "close_positive": F.coalesce(_finite(F.col("close")) & (F.col("close") > 0), F.lit(False)),
-    "volume_nonnegative": F.coalesce(_finite(F.col("volume")) & (F.col("volume") >= 0), F.lit(False)),
-}
+# The raw data contract, rule by rule: (rule name, column, lowest allowed value, bound included).
+RAW_CONTRACT = (
+    ("open_positive", "open", 0.0, False),
+    ("high_positive", "high", 0.0, False),
+    ("low_positive", "low", 0.0, False),
+    ("close_positive", "close", 0.0, False),
+    ("volume_nonnegative", "volume", 0.0, True),
+)
+
+
+def raw_rules() -> dict[str, Column]:
+    """Rule name -> predicate that holds for a good row (null and NaN break every rule)."""
+    rules = {}
+    for name, col, bound, inclusive in RAW_CONTRACT:
+        c = F.col(col)
+        above = c >= bound if inclusive else c > bound
+        rules[name] = F.coalesce(_finite(c) & above, F.lit(False))
+    return rules
 
 
 def failed_rules(rules: dict[str, Column] | None = None) -> Column:
     """Array of the names of the rules a row breaks (empty when it passes all)."""
-    rules = rules or RAW_RULES
+    rules = rules or raw_rules()
     flags = F.array(*[F.when(~ok, F.lit(name)) for name, ok in rules.items()])
     return F.filter(flags, lambda x: x.isNotNull())
 
 
 def passes_rules(rules: dict[str, Column] | None = None) -> Column:
-    rules = rules or RAW_RULES
+    rules = rules or raw_rules()
     out = F.lit(True)
     for ok in rules.values():
         out = out & ok
@@ -241,9 +251,10 @@ def contract_violation_counts(raw: DataFrame) -> DataFrame:
 
     One aggregate pass computes all five counts; the result always has all five rules.
     """
-    aggs = [F.count_if(~ok).alias(name) for name, ok in RAW_RULES.items()]
+    rules = raw_rules()
+    aggs = [F.count_if(~ok).alias(name) for name, ok in rules.items()]
     totals = raw.agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    stacked = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in RAW_RULES])
+    stacked = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in rules])
     return totals.select(F.inline(stacked), "rows").select("rule", "violations", "rows")
 
 

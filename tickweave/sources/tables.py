@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     Taken from the session's checkpoint directory (``spark.checkpoint.dir``), which
-    on a cluster points at shared storage. Jobs never fall back to a machine-local
-    temporary folder: if nothing is configured this raises.
+    on a cluster points at shared storage. On a cluster with nothing configured this
+    raises rather than fall back to a machine-local folder. In local mode (one
+    machine runs every task) a fresh temporary folder is set once for the session.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if not found:
-        found = sc.getConf().get("spark.checkpoint.dir", None)
+    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not found and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        found = sc.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or call "
