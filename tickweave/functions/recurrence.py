@@ -57,14 +57,29 @@ def exponential_smoothing(
     specs: Sequence[tuple[str, float, str]],
     keys: Sequence[str],
     rn: str = "rn",
+    anchors: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add one smoothed column per ``(input_col, alpha, output_col)`` spec.
 
     ``rn`` must be the 1-based row number of each row within its series (``keys``),
     and the inputs must be non-null. The first row of a series seeds the recurrence.
+
+    ``anchors`` maps an input column to a column holding its series' first value. The
+    recurrence is then run on ``x - x[1]`` and ``x[1]`` added back (smoothing commutes
+    with a constant shift), which keeps magnitudes small and makes a flat series come
+    out exactly flat.
     """
     if not specs:
         return df
+    anchors = anchors or {}
+    shifted = []
+    for src, alpha, out in specs:
+        if src in anchors:
+            df = df.withColumn(f"_dev_{out}", F.col(src) - F.col(anchors[src]))
+            shifted.append((f"_dev_{out}", alpha, out, anchors[src]))
+        else:
+            shifted.append((src, alpha, out, None))
+    specs = [(s, a, o) for s, a, o, _ in shifted]
     block = min(block_size(a) for _, a, _ in specs)
     blk = F.floor((F.col(rn) - 1) / F.lit(block))
     pos = (F.col(rn) - 1) - F.col("_ema_blk") * F.lit(block)
@@ -93,6 +108,10 @@ def exponential_smoothing(
             prev_end = F.coalesce(F.lag(F.col(f"_end_{out}"), k * block).over(series), F.lit(0.0))
             carry = carry + F.lit(q ** (block * (k - 1))) * prev_end
         value = F.pow(F.lit(q), F.col("_ema_pos") + 1) * carry + F.col(f"_loc_{out}")
+        anchor = next(a for s, _, o, a in shifted if o == out)
+        if anchor is not None:
+            value = F.col(anchor) + value
         out_cols.append(value.alias(out))
     helper = ["_ema_blk", "_ema_pos"] + [c for _, _, o in specs for c in (f"_loc_{o}", f"_end_{o}")]
+    helper += [s for s, _, _, a in shifted if a is not None]
     return staged.select("*", *out_cols).drop(*helper)

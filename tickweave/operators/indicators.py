@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.recurrence import exponential_smoothing
-from tickweave.sources.bars import daily_bars_load, trailing_period, validate_bars
+from tickweave.sources.bars import CLEAN_BARS_CTE, daily_bars_load, trailing_period, validate_bars
 
 # Model input features, in the model's column order (position 0 is the target).
 FEATURE_ORDER = (
@@ -59,6 +59,7 @@ def technical_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",), rn:
     base = bars.select(
         "*",
         F.row_number().over(w).alias(rn),
+        F.first("close").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_close_1"),
         sma20.alias("sma_20"),
         F.avg("close").over(_frame(w, 50)).alias("sma_50"),
         (sma20 + 2 * sd20).alias("bollinger_upper"),
@@ -78,6 +79,7 @@ def technical_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",), rn:
         ],
         keys,
         rn,
+        anchors={"close": "_close_1"},
     ).withColumn("macd", F.col("ema_12") - F.col("ema_26"))
     signal = exponential_smoothing(smoothed, [("macd", 0.2, "macd_signal")], keys, rn)
     rsi = F.when(F.col("_avg_loss") == 0, F.lit(100.0)).otherwise(
@@ -88,7 +90,7 @@ def technical_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",), rn:
         rsi.alias("rsi_14"),
         (F.col("_ratio") - 1.0).alias("daily_return"),
         F.ln(F.col("_ratio")).alias("log_return"),
-    ).drop("_ratio", "_gain", "_loss", "_avg_gain", "_avg_loss")
+    ).drop("_ratio", "_gain", "_loss", "_avg_gain", "_avg_loss", "_close_1")
 
 
 def feature_rows(bars: DataFrame, keys: Sequence[str] = ("symbol",), keep_rn: bool = False) -> DataFrame:
@@ -184,3 +186,69 @@ def snapshot(bars: DataFrame, months: int = SNAPSHOT_MONTHS) -> DataFrame:
 def market_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Latest price, changes, short averages and simple RSI per symbol over one month."""
     return snapshot(daily_bars_load(spark, folder))
+
+
+# Reference SQL (DuckDB) for the feature table: recurrences as a recursive CTE over row numbers.
+FEATURES_CTE = """
+fb AS (
+    SELECT symbol, ts, open, high, low, close, volume,
+        row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn,
+        close - lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS chg,
+        avg(close) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sma_20,
+        avg(close) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS sma_50,
+        stddev_pop(close) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sd_20,
+        avg(volume) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS volume_sma_20,
+        close / lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS ratio
+    FROM clean_bars
+),
+fg AS (
+    SELECT *, coalesce(greatest(chg, 0.0), 0.0) AS gain, coalesce(greatest(-chg, 0.0), 0.0) AS loss FROM fb
+),
+rec AS (
+    SELECT symbol, rn, close AS e12, close AS e26, gain AS ag, loss AS al, 0.0::DOUBLE AS sig
+    FROM fg WHERE rn = 1
+    UNION ALL
+    SELECT g.symbol, g.rn,
+        (1 - 2.0/13) * r.e12 + (2.0/13) * g.close,
+        (1 - 2.0/27) * r.e26 + (2.0/27) * g.close,
+        (1 - 1.0/14) * r.ag + (1.0/14) * g.gain,
+        (1 - 1.0/14) * r.al + (1.0/14) * g.loss,
+        0.8 * r.sig + 0.2 * (((1 - 2.0/13) * r.e12 + (2.0/13) * g.close) - ((1 - 2.0/27) * r.e26 + (2.0/27) * g.close))
+    FROM rec r JOIN fg g ON g.symbol = r.symbol AND g.rn = r.rn + 1
+),
+features AS (
+    SELECT g.symbol, g.ts, g.open, g.high, g.low, g.close, g.volume, g.sma_20, g.sma_50,
+        r.e12 AS ema_12, r.e26 AS ema_26,
+        CASE WHEN r.al = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1 + r.ag / r.al) END AS rsi_14,
+        r.e12 - r.e26 AS macd, r.sig AS macd_signal,
+        g.sma_20 + 2 * g.sd_20 AS bollinger_upper, g.sma_20 - 2 * g.sd_20 AS bollinger_lower,
+        g.volume_sma_20, g.ratio - 1 AS daily_return, ln(g.ratio) AS log_return, g.rn
+    FROM fg g JOIN rec r ON r.symbol = g.symbol AND r.rn = g.rn
+    WHERE g.rn >= 50
+)
+"""
+
+
+def _with_features(body: str) -> str:
+    return "WITH RECURSIVE " + CLEAN_BARS_CTE + "," + FEATURES_CTE + body
+
+
+FEATURE_TABLE_SQL = _with_features(
+    " SELECT symbol, ts, open, high, low, close, volume, sma_20, sma_50, ema_12, ema_26, rsi_14, macd, macd_signal,"
+    " bollinger_upper, bollinger_lower, volume_sma_20, daily_return, log_return FROM features"
+)
+
+SIMPLE_RSI_SQL = _with_features(
+    """
+, rs AS (
+    SELECT symbol, ts, row_number() OVER w AS rn,
+        coalesce(close - lag(close) OVER w, 0.0) AS chg
+    FROM clean_bars WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+), rs2 AS (
+    SELECT symbol, ts, rn,
+        avg(greatest(chg, 0.0)) OVER w14 AS g, avg(greatest(-chg, 0.0)) OVER w14 AS l
+    FROM rs WINDOW w14 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, ts, CASE WHEN rn >= 14 AND g + l > 0 THEN 100.0 * g / (g + l) END AS rsi FROM rs2
+"""
+)

@@ -177,3 +177,40 @@ def dataset_fingerprints(bars: DataFrame, keys: Sequence[str] = ("symbol",)) ->
 def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """Order-independent version tag of each symbol's clean bars."""
     return dataset_fingerprints(daily_bars_load(spark, folder))
+
+
+# Reference SQL (DuckDB) for the scaling and persistence-loss queries.
+from tickweave.operators.indicators import _with_features  # noqa: E402
+
+_LONG_FEATURES = " UNION ALL ".join(f"SELECT symbol, ts, '{c}' AS feature, {c} AS value FROM features" for c in FEATURE_ORDER)
+
+STANDARD_SCALE_SQL = _with_features(
+    f", long AS ({_LONG_FEATURES})"
+    + """
+SELECT symbol, feature, avg(value) AS mean, stddev_pop(value) AS std,
+    CASE WHEN stddev_pop(value) = 0 THEN 1.0 ELSE 1.0 / stddev_pop(value) END AS scale,
+    -avg(value) * CASE WHEN stddev_pop(value) = 0 THEN 1.0 ELSE 1.0 / stddev_pop(value) END AS offset
+FROM long GROUP BY symbol, feature
+"""
+)
+
+SPLIT_LOSS_SQL = _with_features(
+    """
+, sc AS (
+    SELECT symbol, ts,
+        row_number() OVER (PARTITION BY symbol ORDER BY ts) AS i, count(*) OVER (PARTITION BY symbol) AS n,
+        CAST((close - min(close) OVER (PARTITION BY symbol)) /
+            CASE WHEN max(close) OVER (PARTITION BY symbol) = min(close) OVER (PARTITION BY symbol) THEN 1.0
+                 ELSE max(close) OVER (PARTITION BY symbol) - min(close) OVER (PARTITION BY symbol) END AS FLOAT) AS c
+    FROM features
+), smp AS (
+    SELECT symbol, i - 60 AS s, n - 64 AS m, CAST(c AS DOUBLE) AS pred,
+        CAST(lead(c, 5) OVER (PARTITION BY symbol ORDER BY i) AS DOUBLE) AS y, i, n
+    FROM sc
+), lab AS (
+    SELECT *, CASE WHEN s < floor(m * 0.8) THEN 'train' WHEN s < floor(m * (0.8 + 0.1)) THEN 'val' ELSE 'test' END AS split
+    FROM smp WHERE i >= 60 AND i + 5 <= n
+)
+SELECT symbol, split, count(*) AS n, avg((pred - y) * (pred - y)) AS mse FROM lab GROUP BY symbol, split
+"""
+)

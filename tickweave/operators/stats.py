@@ -474,3 +474,130 @@ def adf_tests(features: DataFrame, series: Sequence[str] = ADF_SERIES) -> DataFr
 def adf_test(spark: SparkSession, folder: str) -> DataFrame:
     """ADF unit-root test of close, return, RSI, MACD and volume per symbol."""
     return adf_tests(feature_rows(daily_bars_load(spark, folder)))
+
+
+# Reference SQL (DuckDB) for the per-symbol statistics, built on the feature-table SQL.
+from tickweave.operators.indicators import _with_features  # noqa: E402
+
+PROFILE_SQL = _with_features(
+    """
+, long AS (
+    SELECT symbol, ts, 'open' AS column_name, open AS value FROM clean_bars
+    UNION ALL SELECT symbol, ts, 'high', high FROM clean_bars
+    UNION ALL SELECT symbol, ts, 'low', low FROM clean_bars
+    UNION ALL SELECT symbol, ts, 'close', close FROM clean_bars
+    UNION ALL SELECT symbol, ts, 'volume', volume FROM clean_bars
+)
+SELECT symbol, column_name, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts, count(value) AS count,
+    avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+    quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max
+FROM long GROUP BY symbol, column_name
+"""
+)
+
+RETURN_MOMENTS_SQL = _with_features(
+    """
+, m AS (
+    SELECT f.symbol, count(*) AS n,
+        avg(power(daily_return - mu, 2)) AS m2, avg(power(daily_return - mu, 3)) AS m3, avg(power(daily_return - mu, 4)) AS m4
+    FROM features f JOIN (SELECT symbol, avg(daily_return) AS mu FROM features GROUP BY symbol) a USING (symbol)
+    GROUP BY f.symbol
+)
+SELECT symbol, n,
+    CASE WHEN n >= 3 AND m2 > 0 THEN (m3 / power(m2, 1.5)) * sqrt(n * (n - 1.0)) / (n - 2) END AS skewness,
+    CASE WHEN n >= 4 AND m2 > 0 THEN ((n + 1) * (m4 / (m2 * m2) - 3) + 6) * (n - 1.0) / ((n - 2.0) * (n - 3)) END AS kurtosis
+FROM m
+"""
+)
+
+IQR_OUTLIERS_SQL = _with_features(
+    """
+, long AS (
+    SELECT symbol, 'daily_return' AS column_name, daily_return AS value FROM features
+    UNION ALL SELECT symbol, 'volume', volume FROM features
+), q AS (
+    SELECT symbol, column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3 FROM long GROUP BY ALL
+), f AS (
+    SELECT q.*, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q
+)
+SELECT f.symbol, f.column_name, count(*) AS n, any_value(q1) AS q1, any_value(q3) AS q3, any_value(iqr) AS iqr,
+    any_value(lower_fence) AS lower_fence, any_value(upper_fence) AS upper_fence,
+    min(value) FILTER (WHERE value >= lower_fence AND value <= upper_fence) AS whisker_low,
+    max(value) FILTER (WHERE value >= lower_fence AND value <= upper_fence) AS whisker_high,
+    count(*) FILTER (WHERE value < lower_fence OR value > upper_fence) AS n_outliers,
+    100.0 * count(*) FILTER (WHERE value < lower_fence OR value > upper_fence) / count(*) AS pct_outliers
+FROM long JOIN f USING (symbol, column_name) GROUP BY f.symbol, f.column_name
+"""
+)
+
+_CORR_FEATURES = CORRELATION_FEATURES
+CORRELATION_MATRIX_SQL = _with_features(
+    ", long AS ("
+    + " UNION ALL ".join(f"SELECT symbol, ts, '{c}' AS feature, {c} AS value FROM features" for c in _CORR_FEATURES)
+    + """
+), pairs AS (
+    SELECT a.symbol, a.feature AS feature_a, b.feature AS feature_b, a.value AS x, b.value AS y
+    FROM long a JOIN long b ON a.symbol = b.symbol AND a.ts = b.ts
+)
+SELECT symbol, feature_a, feature_b,
+    CASE WHEN count(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+         THEN CASE WHEN feature_a = feature_b THEN 1.0 ELSE covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END END AS r
+FROM pairs GROUP BY symbol, feature_a, feature_b
+"""
+)
+
+CORRELATED_PAIRS_SQL = (
+    CORRELATION_MATRIX_SQL.replace("SELECT symbol, feature_a, feature_b,\n    CASE WHEN count(*)", ", mat AS (SELECT symbol, feature_a, feature_b,\n    CASE WHEN count(*)")
+    .rstrip()
+    + ")"
+    + ", ord AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS feature, {i} AS pos" for i, c in enumerate(_CORR_FEATURES))
+    + """
+)
+SELECT symbol, feature_a, feature_b, r,
+    CAST(row_number() OVER (PARTITION BY symbol ORDER BY abs(r) DESC, oa.pos, ob.pos) AS INTEGER) AS rank
+FROM mat JOIN ord oa ON oa.feature = feature_a JOIN ord ob ON ob.feature = feature_b
+WHERE oa.pos < ob.pos AND abs(r) > 0.95 AND abs(r) < 1
+"""
+)
+
+RETURN_HISTOGRAM_SQL = _with_features(
+    """
+, st AS (
+    SELECT symbol, count(*) AS n,
+        CASE WHEN min(daily_return) = max(daily_return) THEN min(daily_return) - 0.5 ELSE min(daily_return) END AS lo,
+        CASE WHEN min(daily_return) = max(daily_return) THEN max(daily_return) + 0.5 ELSE max(daily_return) END AS hi
+    FROM features GROUP BY symbol
+), bins AS (
+    SELECT symbol, n, lo, hi, (hi - lo) / 80 AS w, b AS bin FROM st, range(1, 81) t(b)
+), edges AS (
+    SELECT *, lo + (bin - 1) * w AS lower, CASE WHEN bin = 80 THEN hi ELSE lo + bin * w END AS upper FROM bins
+)
+SELECT e.symbol, CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper,
+    count(f.daily_return) AS count, count(f.daily_return) / (e.n * e.w) AS density
+FROM edges e LEFT JOIN features f
+    ON f.symbol = e.symbol AND f.daily_return >= e.lower AND (f.daily_return < e.upper OR (e.bin = 80 AND f.daily_return <= e.upper))
+GROUP BY e.symbol, e.bin, e.lower, e.upper, e.n, e.w
+"""
+)
+
+SEASONAL_DECOMPOSE_SQL = _with_features(
+    """
+, s AS (
+    SELECT symbol, ts, close, row_number() OVER w - 1 AS r, count(*) OVER (PARTITION BY symbol) AS n,
+        min(close) OVER (PARTITION BY symbol) AS mn,
+        sum(close) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 126 PRECEDING AND 126 FOLLOWING) AS s,
+        lag(close, 126) OVER w AS a, lead(close, 126) OVER w AS b
+    FROM clean_bars WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+), t AS (
+    SELECT *, CASE WHEN a IS NOT NULL AND b IS NOT NULL THEN (s - 0.5 * (a + b)) / 252.0 END AS trend, r % 252 AS phase
+    FROM s WHERE n >= 504 AND mn > 0
+), ph AS (
+    SELECT symbol, phase, avg(close / trend) AS raw FROM t GROUP BY symbol, phase
+), norm AS (
+    SELECT symbol, phase, raw / avg(raw) OVER (PARTITION BY symbol) AS seasonal FROM ph
+)
+SELECT t.symbol, t.ts, t.close, t.trend, norm.seasonal, t.close / (t.trend * norm.seasonal) AS resid
+FROM t JOIN norm USING (symbol, phase)
+"""
+)

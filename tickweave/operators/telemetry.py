@@ -186,3 +186,94 @@ def latest_gauge_values(samples: DataFrame) -> DataFrame:
 def latest_gauges(spark: SparkSession, folder: str) -> DataFrame:
     """Last scraped value of each gauge series with its dashboard colour."""
     return latest_gauge_values(read_table(spark, folder, "gauge_samples"))
+
+
+# Reference SQL (DuckDB) for the request metrics.
+from tickweave.sources.requests import REQUESTS_CTE  # noqa: E402
+
+REQUEST_VALIDATE_SQL = (
+    "WITH " + REQUESTS_CTE + """
+SELECT request_id,
+    CASE WHEN raw_ticker IS NULL OR regexp_full_match(raw_ticker, '\\s*') THEN 'QASGV3.SA' ELSE raw_ticker END AS ticker,
+    CAST(coalesce(raw_horizon, 5) AS INTEGER) AS horizon_days,
+    coalesce(raw_horizon, 5) BETWEEN 1 AND 30 AS valid,
+    CASE WHEN NOT (coalesce(raw_horizon, 5) BETWEEN 1 AND 30) THEN 'horizon_out_of_range' END AS reason
+FROM req WHERE endpoint = '/predict'
+"""
+)
+
+REQUEST_COUNTS_SQL = (
+    "WITH " + REQUESTS_CTE + """
+SELECT 'ticker_status' AS level, endpoint, ticker, status, count(*) AS requests FROM req WHERE endpoint = '/predict' GROUP BY ALL
+UNION ALL SELECT 'endpoint_status', endpoint, NULL, status, count(*) FROM req GROUP BY endpoint, status
+UNION ALL SELECT 'status', NULL, NULL, status, count(*) FROM req GROUP BY status
+"""
+)
+
+LATENCY_HISTOGRAM_SQL = (
+    "WITH " + REQUESTS_CTE + """
+, t AS (SELECT latency_s FROM req WHERE endpoint = '/predict' AND status = 'success' AND latency_s IS NOT NULL),
+b AS (SELECT * FROM (VALUES ('0.01', 0.01), ('0.025', 0.025), ('0.05', 0.05), ('0.1', 0.1), ('0.25', 0.25),
+    ('0.5', 0.5), ('1.0', 1.0), ('2.5', 2.5), ('5.0', 5.0), ('+Inf', 'inf'::DOUBLE)) v(le, bound))
+SELECT le, (SELECT count(*) FROM t WHERE latency_s <= bound) AS cumulative_count,
+    (SELECT coalesce(sum(latency_s), 0.0) FROM t) AS total_sum, (SELECT count(*) FROM t) AS total_count
+FROM b
+"""
+)
+
+SERVICE_METRICS_SQL = (
+    "WITH " + REQUESTS_CTE + """
+, w AS (
+    SELECT *, to_timestamp((epoch_us(ts) // 300000000) * 300) AS window_start,
+        endpoint = '/predict' AND status = 'success' AND latency_s IS NOT NULL AS timed
+    FROM req
+), a AS (
+    SELECT endpoint, window_start, count(*) AS requests, count(*) / 300.0 AS rate_per_s,
+        count(*) FILTER (WHERE status = 'error') AS errors, count(*) FILTER (WHERE timed) AS tot,
+        list_value(
+            count(*) FILTER (WHERE timed AND latency_s <= 0.01), count(*) FILTER (WHERE timed AND latency_s <= 0.025),
+            count(*) FILTER (WHERE timed AND latency_s <= 0.05), count(*) FILTER (WHERE timed AND latency_s <= 0.1),
+            count(*) FILTER (WHERE timed AND latency_s <= 0.25), count(*) FILTER (WHERE timed AND latency_s <= 0.5),
+            count(*) FILTER (WHERE timed AND latency_s <= 1.0), count(*) FILTER (WHERE timed AND latency_s <= 2.5),
+            count(*) FILTER (WHERE timed AND latency_s <= 5.0)) AS cum
+    FROM w GROUP BY endpoint, window_start
+), q AS (
+    SELECT a.*, qq.q, qq.q * tot AS rnk,
+        list_position(list_transform(cum, lambda c: c >= qq.q * tot), true) AS k
+    FROM a, (VALUES (0.5), (0.95), (0.99)) qq(q)
+), v AS (
+    SELECT endpoint, window_start, q,
+        CASE WHEN endpoint <> '/predict' OR tot = 0 THEN NULL
+             WHEN k IS NULL THEN 5.0
+             ELSE [0.0, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5][k]
+                + ([0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0][k] - [0.0, 0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5][k])
+                * (rnk - CASE WHEN k = 1 THEN 0 ELSE cum[k - 1] END) / (cum[k] - CASE WHEN k = 1 THEN 0 ELSE cum[k - 1] END)
+        END AS val
+    FROM q
+)
+SELECT a.endpoint, a.window_start, a.requests, a.rate_per_s, a.errors,
+    (SELECT val FROM v WHERE v.endpoint = a.endpoint AND v.window_start = a.window_start AND v.q = 0.5) AS p50,
+    (SELECT val FROM v WHERE v.endpoint = a.endpoint AND v.window_start = a.window_start AND v.q = 0.95) AS p95,
+    (SELECT val FROM v WHERE v.endpoint = a.endpoint AND v.window_start = a.window_start AND v.q = 0.99) AS p99
+FROM a
+"""
+)
+
+TOP_TICKERS_SQL = (
+    "WITH " + REQUESTS_CTE + """
+, c AS (SELECT day, ticker, count(*) AS requests FROM req WHERE endpoint = '/predict' GROUP BY ALL),
+r AS (SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY requests DESC, ticker) AS INTEGER) AS rank, ticker, requests,
+    requests / sum(requests) OVER (PARTITION BY day) AS share FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""
+)
+
+LATEST_GAUGES_SQL = """
+SELECT metric, label, arg_max(ts, (ts, sample_id)) AS ts, max(sample_id) FILTER (WHERE ts = mx) AS sample_id,
+    arg_max(value, (ts, sample_id)) AS value,
+    CASE WHEN isnan(arg_max(value, (ts, sample_id))) THEN NULL
+         WHEN metric = 'model_drift_psi' THEN CASE WHEN arg_max(value, (ts, sample_id)) >= 0.2 THEN 'red' WHEN arg_max(value, (ts, sample_id)) >= 0.1 THEN 'yellow' ELSE 'green' END
+         WHEN metric = 'prediction_error_absolute' THEN CASE WHEN arg_max(value, (ts, sample_id)) >= 3 THEN 'red' WHEN arg_max(value, (ts, sample_id)) >= 1 THEN 'yellow' ELSE 'green' END
+    END AS band
+FROM (SELECT *, max(ts) OVER (PARTITION BY metric, label) AS mx FROM gauge_samples) GROUP BY metric, label
+"""

@@ -266,3 +266,85 @@ def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine(raw: DataFrame) -> DataFrame:
     """Raw rows that break at least one rule, with the array of failed rule names."""
     return raw.withColumn("failed_rules", failed_rules()).where(F.size("failed_rules") > 0)
+
+
+# Reference SQL (DuckDB) for the clean-bar rules, used to check the Spark jobs.
+CLEAN_BARS_CTE = """
+clean_bars AS (
+    SELECT symbol, to_timestamp(day * 86400) AS ts, open, high, low, close, adj_close, volume, source, ingested_at
+    FROM (
+        SELECT *, epoch_us(ts) // 86400000000 AS day,
+            row_number() OVER (
+                PARTITION BY symbol, epoch_us(ts) // 86400000000
+                ORDER BY ingested_at DESC,
+                    (close IS NOT NULL AND NOT isnan(close)) DESC,
+                    CASE WHEN close IS NULL OR isnan(close) THEN 0 ELSE close END DESC,
+                    (volume IS NOT NULL AND NOT isnan(volume)) DESC,
+                    CASE WHEN volume IS NULL OR isnan(volume) THEN 0 ELSE volume END DESC,
+                    (open IS NOT NULL AND NOT isnan(open)) DESC,
+                    CASE WHEN open IS NULL OR isnan(open) THEN 0 ELSE open END DESC,
+                    (high IS NOT NULL AND NOT isnan(high)) DESC,
+                    CASE WHEN high IS NULL OR isnan(high) THEN 0 ELSE high END DESC,
+                    (low IS NOT NULL AND NOT isnan(low)) DESC,
+                    CASE WHEN low IS NULL OR isnan(low) THEN 0 ELSE low END DESC,
+                    (adj_close IS NOT NULL AND NOT isnan(adj_close)) DESC,
+                    CASE WHEN adj_close IS NULL OR isnan(adj_close) THEN 0 ELSE adj_close END DESC,
+                    source DESC, ts DESC
+            ) AS pick
+        FROM bars
+    )
+    WHERE pick = 1
+      AND open > 0 AND NOT isnan(open) AND high > 0 AND NOT isnan(high)
+      AND low > 0 AND NOT isnan(low) AND close > 0 AND NOT isnan(close)
+      AND volume >= 0 AND NOT isnan(volume)
+)
+"""
+
+CLEAN_DAILY_BARS_SQL = "WITH " + CLEAN_BARS_CTE + " SELECT * FROM clean_bars"
+
+BARS_SCAN_SQL = (
+    "WITH " + CLEAN_BARS_CTE + """
+SELECT symbol, ts, open, high, low, close, adj_close, volume FROM clean_bars
+WHERE symbol = 'QASGV3.SA' AND ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""
+)
+
+BARS_LOOKBACK_SQL = (
+    "WITH " + CLEAN_BARS_CTE + """
+, lim AS (SELECT symbol, max(ts) AS as_of FROM clean_bars GROUP BY symbol)
+SELECT c.symbol, c.ts, c.open, c.high, c.low, c.close, c.volume
+FROM clean_bars c JOIN lim USING (symbol)
+WHERE c.ts > to_timestamp(epoch(CAST(CAST(timezone('UTC', lim.as_of) AS DATE) - INTERVAL 6 MONTH AS TIMESTAMP)))
+"""
+)
+
+CONTRACT_VIOLATIONS_SQL = """
+WITH t AS (
+    SELECT count(*) AS n,
+        count(*) FILTER (WHERE NOT coalesce(open > 0 AND NOT isnan(open), false)) AS open_positive,
+        count(*) FILTER (WHERE NOT coalesce(high > 0 AND NOT isnan(high), false)) AS high_positive,
+        count(*) FILTER (WHERE NOT coalesce(low > 0 AND NOT isnan(low), false)) AS low_positive,
+        count(*) FILTER (WHERE NOT coalesce(close > 0 AND NOT isnan(close), false)) AS close_positive,
+        count(*) FILTER (WHERE NOT coalesce(volume >= 0 AND NOT isnan(volume), false)) AS volume_nonnegative
+    FROM bars
+)
+SELECT 'open_positive' AS rule, open_positive AS violations, n AS rows FROM t
+UNION ALL SELECT 'high_positive', high_positive, n FROM t
+UNION ALL SELECT 'low_positive', low_positive, n FROM t
+UNION ALL SELECT 'close_positive', close_positive, n FROM t
+UNION ALL SELECT 'volume_nonnegative', volume_nonnegative, n FROM t
+"""
+
+RESTATEMENT_AUDIT_SQL = """
+WITH v AS (
+    SELECT DISTINCT symbol, epoch_us(ts) // 86400000000 AS day, open, high, low, close, adj_close, volume, source, ingested_at
+    FROM bars
+), g AS (
+    SELECT symbol, day, count(*) AS n_versions, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at,
+        arg_min({'c': close}, (epoch_us(ingested_at), CASE WHEN close IS NULL OR isnan(close) THEN 1 ELSE 0 END, -CASE WHEN close IS NULL OR isnan(close) THEN 0 ELSE close END)).c AS first_close,
+        arg_max({'c': close}, (epoch_us(ingested_at), CASE WHEN close IS NULL OR isnan(close) THEN 0 ELSE 1 END, CASE WHEN close IS NULL OR isnan(close) THEN 0 ELSE close END)).c AS last_close
+    FROM v GROUP BY symbol, day
+)
+SELECT symbol, CAST(to_timestamp(day * 86400) AT TIME ZONE 'UTC' AS DATE) AS day, n_versions, first_ingested_at, last_ingested_at, first_close, last_close
+FROM g WHERE n_versions >= 2
+"""

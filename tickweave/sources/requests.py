@@ -89,3 +89,25 @@ def append_request_log(spark: SparkSession, raw: DataFrame, table_path: str) ->
         stored = spark.read.parquet(table_path).select("request_id")
         fresh = fresh.join(stored, "request_id", "left_anti")
     fresh.repartition("day").write.mode("append").partitionBy("day").parquet(table_path)
+
+
+# Reference SQL (DuckDB) for the request log rules.
+REQUESTS_CTE = """
+req AS (
+    SELECT request_id, ts, received_at, CAST(timezone('UTC', ts) AS DATE) AS day, endpoint,
+        CASE
+            WHEN ticker IS NULL OR regexp_full_match(ticker, '\\s*') THEN CASE WHEN endpoint = '/predict' THEN 'QASGV3.SA' END
+            WHEN contains(upper(trim(ticker)), '.') THEN upper(trim(ticker))
+            ELSE upper(trim(ticker)) || '.SA'
+        END AS ticker,
+        CAST(CASE WHEN horizon_days IS NULL AND endpoint = '/predict' THEN 5 ELSE horizon_days END AS INTEGER) AS horizon_days,
+        status, http_status, latency_s, model_version, raw_ticker, raw_horizon
+    FROM (SELECT *, ticker AS raw_ticker, horizon_days AS raw_horizon,
+            row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS k FROM requests) WHERE k = 1
+)
+"""
+
+REQUEST_LOG_SQL = (
+    "WITH " + REQUESTS_CTE + " SELECT request_id, ts, received_at, day, endpoint, ticker, horizon_days, status, "
+    "http_status, latency_s, model_version FROM req"
+)
