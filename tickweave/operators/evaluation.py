@@ -147,3 +147,45 @@ def trace_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised tool steps of the recorded successful agent traces."""
     return trace_step_rows(read_table(spark, folder, "agent_traces"))
 
+
+
+# Reference SQL (DuckDB) for judge parsing, the A/B grid and trace steps.
+def _score(path: str) -> str:
+    return (
+        f"CASE WHEN json_type(j, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') "
+        f"THEN CAST(json_extract(j, '{path}') AS DOUBLE) END"
+    )
+
+
+JUDGE_SCORES_SQL = (
+    "WITH p AS (SELECT *, regexp_replace(reply, '^\\s+|\\s+$', '', 'g') AS j FROM judge_replies "
+    "WHERE reply IS NOT NULL AND json_valid(regexp_replace(reply, '^\\s+|\\s+$', '', 'g'))), "
+    "o AS (SELECT * FROM p WHERE json_type(j) = 'OBJECT') SELECT reply_id, item_id, variant, "
+    + ", ".join(f"{_score(f'$.{c}.score')} AS {c}" for c in CRITERIA)
+    + f", {_score('$.overall_score')} AS overall_score, "
+    "CASE WHEN json_type(j, '$.overall_feedback') = 'VARCHAR' THEN json_extract_string(j, '$.overall_feedback') END AS feedback FROM o"
+)
+
+JUDGE_SUMMARY_SQL = (
+    "WITH s AS (" + JUDGE_SCORES_SQL + ") SELECT variant, "
+    + ", ".join(f"avg({c}) AS avg_{c}" for c in CRITERIA)
+    + ", avg(overall_score) AS avg_overall, count(*) AS n_evaluated FROM s GROUP BY variant"
+)
+
+JUDGE_BY_CATEGORY_SQL = (
+    "WITH s AS (" + JUDGE_SCORES_SQL + ") SELECT g.category, g.difficulty, count(*) AS n_replies, "
+    "avg(s.overall_score) AS avg_overall, avg(s.risk_disclaimers) AS avg_risk_disclaimers "
+    "FROM s JOIN golden_items g USING (item_id) GROUP BY g.category, g.difficulty"
+)
+
+AB_GRID_SQL = """
+WITH f AS (SELECT item_id, query FROM golden_items ORDER BY item_id LIMIT 5)
+SELECT v.variant, f.item_id, f.query FROM f, (VALUES ('baseline'), ('detailed_instructions'), ('concise')) v(variant)
+"""
+
+TRACE_STEPS_SQL = """
+SELECT trace_id, CAST(i - 1 AS INTEGER) AS step_no, steps[i].tool AS tool, steps[i].tool_input AS tool_input,
+    substr(steps[i].output, 1, 500) AS output, list_transform(steps, lambda s: s.tool) AS tools_used
+FROM agent_traces, range(1, len(steps) + 1) t(i)
+WHERE success
+"""

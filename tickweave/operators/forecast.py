@@ -297,3 +297,42 @@ def model_store(spark: SparkSession, folder: str) -> DataFrame:
     write_model_table(read_table(spark, folder, "checkpoints"), path)
     return restore_models(spark.read.parquet(path))
 
+
+
+# Reference SQL (DuckDB) for scoring published forecasts against realised closes.
+from tickweave.sources.bars import CLEAN_BARS_CTE  # noqa: E402
+
+_VERIFIED = (
+    "WITH "
+    + CLEAN_BARS_CTE
+    + """
+, nb AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n FROM clean_bars),
+vf AS (
+    SELECT f.*, s.close AS base, t.close AS actual
+    FROM forecasts f JOIN nb s ON s.symbol = f.symbol AND s.ts = f.as_of
+    JOIN nb t ON t.symbol = f.symbol AND t.n = s.n + f.horizon_days
+    WHERE f.predicted_price IS NOT NULL
+)
+"""
+)
+
+REGRESSION_METRICS_SQL = (
+    _VERIFIED
+    + """
+SELECT model_version, count(*) AS n, avg(abs(predicted_price - actual)) AS mae,
+    sqrt(avg((predicted_price - actual) * (predicted_price - actual))) AS rmse,
+    100 * avg(abs((actual - predicted_price) / actual)) FILTER (WHERE actual <> 0) AS mape
+FROM vf GROUP BY model_version
+"""
+)
+
+FORECAST_ACCURACY_SQL = (
+    _VERIFIED
+    + """
+SELECT symbol, count(*) AS n_verified,
+    avg(CASE WHEN sign(predicted_price - base) = sign(actual - base) THEN 1.0 ELSE 0.0 END) AS direction_accuracy,
+    arg_max(abs(predicted_price - actual), (made_at, forecast_id)) AS last_abs_error,
+    arg_max(forecast_id, (made_at, forecast_id)) AS last_forecast_id
+FROM vf GROUP BY symbol
+"""
+)

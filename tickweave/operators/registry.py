@@ -253,3 +253,114 @@ def promotion_decisions(versions: DataFrame, metrics: DataFrame, min_improvement
 def champion_challenger(spark: SparkSession, folder: str) -> DataFrame:
     """Promotion decision of each model's newest version against its production champion."""
     return promotion_decisions(read_table(spark, folder, "model_versions"), read_table(spark, folder, "run_metrics"))
+
+
+# Reference SQL (DuckDB) for the run and registry queries.
+EARLY_STOP_SQL = """
+WITH RECURSIVE o AS (
+    SELECT run_id, step, value, row_number() OVER (PARTITION BY run_id ORDER BY step) AS i
+    FROM (SELECT DISTINCT run_id, step, value FROM run_metrics WHERE key = 'val_loss')
+), r AS (
+    SELECT run_id, i, step, value AS best, 0 AS bad FROM o WHERE i = 1
+    UNION ALL
+    SELECT o.run_id, o.i, o.step,
+        CASE WHEN NOT isnan(o.value) AND NOT isnan(r.best) AND o.value > r.best - 0.0 THEN r.best ELSE o.value END,
+        CASE WHEN NOT isnan(o.value) AND NOT isnan(r.best) AND o.value > r.best - 0.0 THEN r.bad + 1 ELSE 0 END
+    FROM r JOIN o ON o.run_id = r.run_id AND o.i = r.i + 1
+), fin AS (
+    SELECT run_id, min(value) FILTER (WHERE NOT isnan(value)) AS best_loss, count(*) AS epochs FROM o GROUP BY run_id
+)
+SELECT fin.run_id, fin.epochs, fin.best_loss,
+    (SELECT min(step) FROM o WHERE o.run_id = fin.run_id AND o.value = fin.best_loss) AS best_step,
+    (SELECT min(step) FROM r WHERE r.run_id = fin.run_id AND r.bad >= 15) AS stop_step
+FROM fin
+"""
+
+PLATEAU_SQL = """
+WITH RECURSIVE o AS (
+    SELECT run_id, step, value, row_number() OVER (PARTITION BY run_id ORDER BY step) AS i
+    FROM (SELECT DISTINCT run_id, step, value FROM run_metrics WHERE key = 'val_loss')
+), lr0 AS (
+    SELECT run_id, TRY_CAST(list_filter(params, lambda p: p.key = 'learning_rate')[1].value AS DOUBLE) AS lr0 FROM train_runs
+), r AS (
+    SELECT o.run_id, o.i, o.step, lr0.lr0 AS expected_lr,
+        CASE WHEN NOT isnan(o.value) AND o.value < 'inf'::DOUBLE THEN o.value ELSE 'inf'::DOUBLE END AS best,
+        CASE WHEN NOT isnan(o.value) AND o.value < 'inf'::DOUBLE THEN 0 ELSE 1 END AS bad0
+    FROM o LEFT JOIN lr0 USING (run_id) WHERE o.i = 1
+    UNION ALL
+    SELECT o.run_id, o.i, o.step,
+        CASE WHEN r.bad0 > 10 THEN r.expected_lr * 0.5 ELSE r.expected_lr END,
+        CASE WHEN NOT isnan(o.value) AND o.value < r.best * (1 - 0.0001) THEN o.value ELSE r.best END,
+        CASE WHEN NOT isnan(o.value) AND o.value < r.best * (1 - 0.0001) THEN 0
+             ELSE (CASE WHEN r.bad0 > 10 THEN 0 ELSE r.bad0 END) + 1 END
+    FROM r JOIN o ON o.run_id = r.run_id AND o.i = r.i + 1
+), logged AS (
+    SELECT run_id, step, arg_max(value, logged_at) AS logged_lr FROM run_metrics WHERE key = 'learning_rate' GROUP BY ALL
+)
+SELECT r.run_id, r.step, r.expected_lr, logged.logged_lr FROM r LEFT JOIN logged USING (run_id, step)
+"""
+
+RUN_LOG_SQL = """
+WITH v AS (SELECT DISTINCT ON (model_name, version) * FROM model_versions),
+c AS (SELECT * FROM train_runs WHERE status = 'FINISHED' AND run_id NOT IN (SELECT run_id FROM v)),
+top AS (SELECT model_name, max(version) AS top FROM v GROUP BY model_name)
+SELECT c.model_name, CAST(coalesce(top.top, 0) + row_number() OVER (PARTITION BY c.model_name ORDER BY c.started_at, c.run_id) AS INTEGER) AS version,
+    c.run_id, 'None' AS stage, c.ended_at AS created_at
+FROM c LEFT JOIN top USING (model_name)
+"""
+
+_VERSION_METRICS = """
+v AS (SELECT DISTINCT ON (model_name, version) * FROM model_versions),
+m AS (
+    SELECT run_id,
+        arg_max({'x': value}, (logged_at, step)) FILTER (WHERE key = 'test_mae').x AS mae,
+        arg_max({'x': value}, (logged_at, step)) FILTER (WHERE key = 'test_rmse').x AS rmse,
+        arg_max({'x': value}, (logged_at, step)) FILTER (WHERE key = 'test_mape').x AS mape
+    FROM run_metrics GROUP BY run_id
+),
+vm AS (SELECT v.*, m.mae, m.rmse, m.mape FROM v LEFT JOIN m USING (run_id))
+"""
+
+LATEST_VERSIONS_SQL = (
+    "WITH " + _VERSION_METRICS + """
+SELECT model_name, version, stage, created_at, run_id, mae, rmse, mape FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY version DESC) AS k FROM vm) WHERE k <= 5
+"""
+)
+
+CHAMPION_SQL = (
+    "WITH " + _VERSION_METRICS + """
+, x AS (SELECT *, CASE WHEN isnan(rmse) THEN NULL ELSE rmse END AS r FROM vm),
+ch AS (SELECT model_name, arg_max({'v': version, 'r': r}, version) AS c FROM x GROUP BY model_name),
+pr AS (SELECT model_name, arg_max({'v': version, 'r': r}, version) AS p FROM x WHERE stage = 'Production' GROUP BY model_name),
+j AS (SELECT ch.model_name, c.v AS challenger_version, p.v AS champion_version, c.r AS challenger_rmse, p.r AS champion_rmse
+      FROM ch LEFT JOIN pr USING (model_name))
+SELECT model_name, challenger_version, champion_version, challenger_rmse, champion_rmse,
+    CASE WHEN challenger_rmse IS NOT NULL AND champion_rmse IS NOT NULL AND champion_rmse <> 0
+         THEN (champion_rmse - challenger_rmse) / champion_rmse END AS improvement,
+    CASE WHEN champion_version IS NULL THEN true
+         WHEN challenger_rmse IS NULL OR champion_rmse IS NULL OR champion_rmse = 0 THEN false
+         ELSE (champion_rmse - challenger_rmse) / champion_rmse >= 0.005 END AS promote
+FROM j WHERE champion_version IS NULL OR challenger_version <> champion_version
+"""
+)
+
+RUN_SUMMARY_SQL = """
+WITH m AS (SELECT DISTINCT ON (run_id, key, step) run_id, key, step, value FROM run_metrics),
+a AS (
+    SELECT run_id,
+        count(*) FILTER (WHERE key = 'train_loss') AS epochs,
+        arg_max({'x': value}, step) FILTER (WHERE key = 'train_loss').x AS final_train_loss,
+        arg_max({'x': value}, step) FILTER (WHERE key = 'val_loss').x AS final_val_loss,
+        min(value) FILTER (WHERE key = 'val_loss' AND NOT isnan(value)) AS best_val_loss,
+        arg_max({'x': value}, step) FILTER (WHERE key = 'test_mae').x AS test_mae,
+        arg_max({'x': value}, step) FILTER (WHERE key = 'test_rmse').x AS test_rmse,
+        arg_max({'x': value}, step) FILTER (WHERE key = 'test_mape').x AS test_mape
+    FROM m GROUP BY run_id
+)
+SELECT t.run_id, t.model_name, t.status, coalesce(a.epochs, 0) AS epochs, a.final_train_loss, a.final_val_loss, a.best_val_loss,
+    a.test_mae, a.test_rmse, a.test_mape,
+    TRY_CAST(list_filter(t.params, lambda p: p.key = 'learning_rate')[1].value AS DOUBLE) AS learning_rate,
+    CAST(TRY_CAST(list_filter(t.params, lambda p: p.key = 'hidden_size')[1].value AS DOUBLE) AS INTEGER) AS hidden_size
+FROM train_runs t LEFT JOIN a USING (run_id)
+"""

@@ -275,3 +275,47 @@ def screening_report(docs: DataFrame) -> DataFrame:
 def corpus_screening_report(spark: SparkSession, folder: str) -> DataFrame:
     """One screening row per loaded document."""
     return screening_report(current_documents(read_table(spark, folder, "doc_files")))
+
+
+# Reference SQL (DuckDB) for the rule-based screens.
+from tickweave.functions.text import ENCODING_PATTERNS, INJECTION_PATTERNS  # noqa: E402
+
+_TEXTS = """
+texts AS (
+    SELECT 'doc' AS source, file_id AS id, body AS text FROM doc_files WHERE body IS NOT NULL
+    UNION ALL SELECT 'question', trace_id, question FROM agent_traces WHERE question IS NOT NULL
+)
+"""
+
+
+def _sql_str(p: str) -> str:
+    return "'" + p.replace("'", "''") + "'"
+
+
+_RULES = "list_filter([" + ", ".join(
+    f"CASE WHEN regexp_matches(text, {_sql_str(p)}, 'i') THEN {i + 1} END" for i, p in enumerate(INJECTION_PATTERNS)
+) + "], lambda x: x IS NOT NULL)"
+_ENCODING = " OR ".join(f"regexp_matches(text, {_sql_str(p)})" for p in ENCODING_PATTERNS)
+
+INJECTION_SCAN_SQL = "WITH " + _TEXTS + f" SELECT source, id, len({_RULES}) > 0 AS flagged, {_RULES} AS rules FROM texts"
+
+ENCODING_SCAN_SQL = "WITH " + _TEXTS + f" SELECT source, id, ({_ENCODING}) AS flagged FROM texts"
+
+INPUT_SCREEN_SQL = (
+    "WITH q AS (SELECT trace_id, coalesce(question, '') AS text FROM agent_traces), v AS (SELECT trace_id, CASE "
+    "WHEN regexp_full_match(text, '[\\s\\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]*') "
+    f"THEN {_sql_str(REASON_EMPTY)} "
+    f"WHEN length(text) > {MAX_INPUT_CHARS} THEN {_sql_str(REASON_TOO_LONG)} "
+    f"WHEN len({_RULES}) > 0 THEN {_sql_str(REASON_INJECTION)} "
+    f"WHEN {_ENCODING} THEN {_sql_str(REASON_ENCODING)} "
+    f"ELSE 'OK' END AS reason FROM q) SELECT trace_id, reason = 'OK' AS is_valid, reason FROM v"
+)
+
+DISCLAIMER_SQL = (
+    "WITH t AS (SELECT trace_id, answer, lower(answer) AS low, "
+    "coalesce(len(list_filter(steps, lambda s: s.tool = 'predict_stock_price')) > 0, false) AS pred "
+    "FROM agent_traces WHERE answer IS NOT NULL), d AS (SELECT *, pred AND ("
+    + " OR ".join(f"contains(low, {_sql_str(k)})" for k in PREDICTION_KEYWORDS)
+    + f") AND NOT contains(low, {_sql_str(NOTICE_MARKER)}) AS appended FROM t) "
+    f"SELECT trace_id, appended, CASE WHEN appended THEN answer || {_sql_str(RISK_NOTICE)} ELSE answer END AS answer_out FROM d"
+)
