@@ -72,7 +72,7 @@ def weights_from_rows(rows) -> dict[str, np.ndarray]:
 # ---------------------------------------------------------------- training
 
 
-def init_weights(n_in: int, hidden: int, num_layers: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
+def init_weights(n_in: int, hidden: int, num_layers: int, rng: np.random.Generator, dtype=np.float64) -> dict[str, np.ndarray]:
     """Uniform(-1/sqrt(H), 1/sqrt(H)) initialisation for every LSTM and head parameter."""
     k = 1.0 / np.sqrt(hidden)
     w: dict[str, np.ndarray] = {}
@@ -84,7 +84,7 @@ def init_weights(n_in: int, hidden: int, num_layers: int, rng: np.random.Generat
         w[f"lstm.bias_hh_l{layer}"] = rng.uniform(-k, k, 4 * hidden)
     w["fc.weight"] = rng.uniform(-k, k, (1, hidden))
     w["fc.bias"] = rng.uniform(-k, k, 1)
-    return w
+    return {name: v.astype(dtype) for name, v in w.items()}
 
 
 def loss_and_grads(
@@ -101,15 +101,16 @@ def loss_and_grads(
     an ``rng`` is given, as in training mode.
     """
     n, steps, _ = x.shape
-    seq = x.astype(np.float64)
+    dtype = next(iter(w.values())).dtype
+    seq = x.astype(dtype)
     caches = []
     masks = []
     for layer in range(num_layers):
         w_ih, w_hh = w[f"lstm.weight_ih_l{layer}"], w[f"lstm.weight_hh_l{layer}"]
         b = w[f"lstm.bias_ih_l{layer}"] + w[f"lstm.bias_hh_l{layer}"]
         hidden = w_hh.shape[1]
-        h = np.zeros((n, hidden))
-        c = np.zeros((n, hidden))
+        h = np.zeros((n, hidden), dtype=dtype)
+        c = np.zeros((n, hidden), dtype=dtype)
         hs, cs, gates = [h], [c], []
         proj = seq @ w_ih.T + b
         for t in range(steps):
@@ -127,7 +128,7 @@ def loss_and_grads(
         caches.append((seq, hs, cs, gates))
         mask = None
         if rng is not None and dropout > 0:
-            mask = (rng.random(out.shape) >= dropout) / (1.0 - dropout)
+            mask = ((rng.random(out.shape) >= dropout) / (1.0 - dropout)).astype(dtype)
             out = out * mask
         masks.append(mask)
         seq = out
@@ -137,7 +138,7 @@ def loss_and_grads(
     loss = float(np.mean(err * err))
 
     grads = {k: np.zeros_like(v) for k, v in w.items()}
-    d_pred = 2.0 * err / n
+    d_pred = (2.0 * err / n).astype(dtype)
     grads["fc.weight"] = (d_pred @ last)[None, :]
     grads["fc.bias"] = np.array([d_pred.sum()])
     d_seq = np.zeros_like(seq)
@@ -148,9 +149,9 @@ def loss_and_grads(
         inp, hs, cs, gates = caches[layer]
         w_ih, w_hh = w[f"lstm.weight_ih_l{layer}"], w[f"lstm.weight_hh_l{layer}"]
         hidden = w_hh.shape[1]
-        dh_next = np.zeros((n, hidden))
-        dc_next = np.zeros((n, hidden))
-        d_z_all = np.empty((n, steps, 4 * hidden))
+        dh_next = np.zeros((n, hidden), dtype=dtype)
+        dc_next = np.zeros((n, hidden), dtype=dtype)
+        d_z_all = np.empty((n, steps, 4 * hidden), dtype=dtype)
         for t in reversed(range(steps)):
             i, f, g, o = gates[t]
             c, c_prev = cs[t + 1], cs[t]
@@ -166,8 +167,9 @@ def loss_and_grads(
             d_z_all[:, t, :] = dz
             dh_next = dz @ w_hh
         h_prev = np.stack(hs[:-1], axis=1)
-        grads[f"lstm.weight_ih_l{layer}"] = np.einsum("ntz,nti->zi", d_z_all, inp)
-        grads[f"lstm.weight_hh_l{layer}"] = np.einsum("ntz,nth->zh", d_z_all, h_prev)
+        flat_dz = d_z_all.reshape(-1, 4 * hidden)
+        grads[f"lstm.weight_ih_l{layer}"] = flat_dz.T @ inp.reshape(-1, inp.shape[2])
+        grads[f"lstm.weight_hh_l{layer}"] = flat_dz.T @ h_prev.reshape(-1, hidden)
         db = d_z_all.sum(axis=(0, 1))
         grads[f"lstm.bias_ih_l{layer}"] = db
         grads[f"lstm.bias_hh_l{layer}"] = db.copy()
@@ -190,7 +192,7 @@ class Adam:
     def step(self, params: dict[str, np.ndarray], grads: dict[str, np.ndarray]) -> None:
         self.t += 1
         for k in params:
-            g = grads[k] + self.wd * params[k]
+            g = grads[k].astype(params[k].dtype) + self.wd * params[k]
             self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
             self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
             m_hat = self.m[k] / (1 - self.b1**self.t)

@@ -21,6 +21,7 @@ from tickweave.functions.lstm import lstm_forward, weights_from_rows
 from tickweave.operators.indicators import FEATURE_ORDER, feature_rows
 from tickweave.sources.bars import daily_bars_load, trailing_period
 from tickweave.sources.tables import read_table, scratch_path
+from tickweave.sources.bars import CLEAN_BARS_CTE
 
 CHUNK_ROWS = 4096
 DISCLAIMER = "Esta predição NÃO constitui recomendação de investimento."
@@ -300,7 +301,6 @@ def model_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for scoring published forecasts against realised closes.
-from tickweave.sources.bars import CLEAN_BARS_CTE  # noqa: E402
 
 _VERIFIED = (
     "WITH "

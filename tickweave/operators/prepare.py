@@ -16,6 +16,7 @@ from pyspark.sql.types import FloatType
 
 from tickweave.operators.indicators import FEATURE_ORDER, feature_rows
 from tickweave.sources.bars import daily_bars_load
+from tickweave.operators.indicators import _with_features
 
 SEQUENCE_LENGTH = 60
 HORIZON = 5
@@ -180,7 +181,6 @@ def dataset_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the scaling and persistence-loss queries.
-from tickweave.operators.indicators import _with_features  # noqa: E402
 
 _LONG_FEATURES = " UNION ALL ".join(f"SELECT symbol, ts, '{c}' AS feature, {c} AS value FROM features" for c in FEATURE_ORDER)
 

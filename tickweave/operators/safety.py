@@ -28,6 +28,7 @@ from tickweave.functions.text import (
 )
 from tickweave.sources.documents import current_documents
 from tickweave.sources.tables import read_table
+from tickweave.functions.text import ENCODING_PATTERNS, INJECTION_PATTERNS
 
 MAX_INPUT_CHARS = 4096
 
@@ -278,7 +279,6 @@ def corpus_screening_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the rule-based screens.
-from tickweave.functions.text import ENCODING_PATTERNS, INJECTION_PATTERNS  # noqa: E402
 
 _TEXTS = """
 texts AS (

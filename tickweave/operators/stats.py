@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, St
 from tickweave.functions.normal import normal_quantile
 from tickweave.operators.indicators import FEATURE_ORDER, feature_rows
 from tickweave.sources.bars import daily_bars_load
+from tickweave.operators.indicators import _with_features
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "volume")
 
@@ -477,7 +478,6 @@ def adf_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the per-symbol statistics, built on the feature-table SQL.
-from tickweave.operators.indicators import _with_features  # noqa: E402
 
 PROFILE_SQL = _with_features(
     """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickweave.sources.requests import PREDICT, load_requests
 from tickweave.sources.tables import read_table
+from tickweave.sources.requests import REQUESTS_CTE
 
 # Forecast latency histogram upper bounds in seconds (the service's nine buckets, then +Inf).
 LATENCY_BOUNDS = (0.01, 0.025, 0.05, 0.1, 0.25, 0.5, 1.0, 2.5, 5.0)
@@ -189,7 +190,6 @@ def latest_gauges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the request metrics.
-from tickweave.sources.requests import REQUESTS_CTE  # noqa: E402
 
 REQUEST_VALIDATE_SQL = (
     "WITH " + REQUESTS_CTE + """

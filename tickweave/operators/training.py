@@ -1,0 +1,307 @@
+"""Training one LSTM forecaster per symbol, then logging, saving and registering it.
+
+Feature rows are grouped by symbol and each group trains in its own task with the NumPy
+kernel of :mod:`tickweave.functions.lstm`: scaling, sliding windows and the ordered
+split are formed inside the task from the symbol's feature rows, so the (L-fold larger)
+sample table is never shuffled. A symbol's daily series is bounded by its calendar
+length, which bounds every group. Training uses unshuffled mini-batches, MSE, Adam with
+weight decay, gradient-norm clipping, a reduce-on-plateau learning rate and early
+stopping; the weights kept are those of the best validation epoch. The rich per-symbol
+result (weights, loss history, scaler) is written once to the shared folder and every
+output - summary, run log, metrics, checkpoints, registry rows - is read from there.
+"""
+
+from __future__ import annotations
+
+import copy
+import hashlib
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from tickweave.functions.lstm import Adam, clip_grad_norm, init_weights, loss_and_grads, lstm_forward
+from tickweave.operators.indicators import FEATURE_ORDER, feature_rows
+from tickweave.operators.registry import distinct_versions
+from tickweave.sources.bars import daily_bars_load
+from tickweave.sources.schemas import SCALER_ENTRY, WEIGHT
+from tickweave.sources.tables import read_table, scratch_path
+
+
+@dataclass(frozen=True)
+class TrainConfig:
+    """Model and optimiser settings (the defaults are the service's configuration)."""
+
+    hidden_size: int = 128
+    num_layers: int = 2
+    dropout: float = 0.2
+    sequence_length: int = 60
+    horizon: int = 5
+    batch_size: int = 32
+    max_epochs: int = 100
+    learning_rate: float = 0.001
+    weight_decay: float = 0.0001
+    clip_norm: float = 1.0
+    lr_factor: float = 0.5
+    lr_patience: int = 10
+    lr_threshold: float = 1e-4
+    stop_patience: int = 15
+    min_delta: float = 0.0
+    train_ratio: float = 0.8
+    val_ratio: float = 0.1
+
+
+RESULT_SCHEMA = StructType(
+    [
+        StructField("symbol", StringType()),
+        StructField("status", StringType()),
+        StructField("run_id", StringType()),
+        StructField("n_samples", IntegerType()),
+        StructField("epochs", IntegerType()),
+        StructField("best_epoch", IntegerType()),
+        StructField("best_val_loss", DoubleType()),
+        StructField("test_mse", DoubleType()),
+        StructField("test_mae", DoubleType()),
+        StructField("test_rmse", DoubleType()),
+        StructField("test_mape", DoubleType()),
+        StructField("baseline_mse", DoubleType()),
+        StructField("train_losses", ArrayType(DoubleType())),
+        StructField("val_losses", ArrayType(DoubleType())),
+        StructField("learning_rates", ArrayType(DoubleType())),
+        StructField("scaler", ArrayType(SCALER_ENTRY)),
+        StructField("weights", ArrayType(WEIGHT)),
+        StructField("stopped_early", BooleanType()),
+    ]
+)
+
+
+def _windows(feats: pd.DataFrame, cfg: TrainConfig):
+    vals = feats[list(FEATURE_ORDER)].to_numpy(dtype=np.float64)
+    lo, hi = vals.min(axis=0), vals.max(axis=0)
+    rng = np.where(hi - lo == 0, 1.0, hi - lo)
+    scaled = ((vals - lo) / rng).astype(np.float32).astype(np.float64)
+    n = len(vals) - cfg.sequence_length - cfg.horizon + 1
+    if n <= 0:
+        return None
+    idx = np.arange(n)[:, None] + np.arange(cfg.sequence_length)[None, :]
+    x = scaled[idx]
+    y = scaled[np.arange(n) + cfg.sequence_length + cfg.horizon - 1, 0]
+    cut_train = math.floor(n * float(cfg.train_ratio))
+    cut_val = math.floor(n * (float(cfg.train_ratio) + float(cfg.val_ratio)))
+    scaler = [
+        {"feature": f, "data_min": float(lo[i]), "data_max": float(hi[i]), "scale": float(1.0 / rng[i]), "offset": float(-lo[i] / rng[i])}
+        for i, f in enumerate(FEATURE_ORDER)
+    ]
+    return x, y, cut_train, cut_val, scaler
+
+
+def _mse(x, y, w, layers) -> float:
+    if len(y) == 0:
+        return float("nan")
+    pred = lstm_forward(x, w, layers)
+    return float(np.mean((pred - y) ** 2))
+
+
+def fit_symbol(symbol: str, feats: pd.DataFrame, cfg: TrainConfig) -> dict:
+    """Train one symbol's forecaster; returns the result row (status explains a skip)."""
+    base = {f.name: None for f in RESULT_SCHEMA.fields}
+    base.update(symbol=symbol)
+    feats = feats.sort_values("ts")
+    made = _windows(feats, cfg)
+    if made is None:
+        return {**base, "status": "insufficient_data", "n_samples": 0}
+    x, y, cut_train, cut_val, scaler = made
+    n = len(y)
+    if not (0 < cut_train < cut_val < n):
+        return {**base, "status": "insufficient_data", "n_samples": n}
+    y = y.astype(np.float32)
+    xt, yt = x[:cut_train], y[:cut_train]
+    xv, yv = x[cut_train:cut_val], y[cut_train:cut_val]
+    xs, ys = x[cut_val:], y[cut_val:]
+    seed = int(hashlib.md5(symbol.encode("utf-8")).hexdigest()[:8], 16)
+    rng = np.random.default_rng(seed)
+    w = init_weights(len(FEATURE_ORDER), cfg.hidden_size, cfg.num_layers, rng, dtype=np.float32)
+    x = x.astype(np.float32)
+    opt = Adam(w, cfg.learning_rate, cfg.weight_decay)
+    best_w, best_loss, best_epoch = copy.deepcopy(w), math.inf, 0
+    stop_best, stop_bad = None, 0
+    plateau_best, plateau_bad = math.inf, 0
+    train_losses, val_losses, lrs = [], [], []
+    stopped = False
+    for epoch in range(cfg.max_epochs):
+        lrs.append(opt.lr)
+        total = 0.0
+        for start in range(0, len(yt), cfg.batch_size):
+            xb, yb = xt[start : start + cfg.batch_size], yt[start : start + cfg.batch_size]
+            loss, grads = loss_and_grads(xb, yb, w, cfg.num_layers, cfg.dropout, rng)
+            clip_grad_norm(grads, cfg.clip_norm)
+            opt.step(w, grads)
+            total += loss * len(yb)
+        train_losses.append(total / len(yt))
+        val = _mse(xv, yv, w, cfg.num_layers)
+        val_losses.append(val)
+        if val < best_loss:
+            best_loss, best_epoch, best_w = val, epoch, copy.deepcopy(w)
+        if not math.isnan(val) and val < plateau_best * (1 - cfg.lr_threshold):
+            plateau_best, plateau_bad = val, 0
+        else:
+            plateau_bad += 1
+        if plateau_bad > cfg.lr_patience:
+            opt.lr *= cfg.lr_factor
+            plateau_bad = 0
+        if stop_best is None or not (val > stop_best - cfg.min_delta):
+            stop_best, stop_bad = val, 0
+        else:
+            stop_bad += 1
+        if stop_bad >= cfg.stop_patience:
+            stopped = True
+            break
+    pred = lstm_forward(xs, best_w, cfg.num_layers)
+    test_mse = float(np.mean((pred - ys) ** 2))
+    close = scaler[0]
+    p = (pred - close["offset"]) / close["scale"]
+    t = (ys - close["offset"]) / close["scale"]
+    nz = t != 0
+    run_id = hashlib.md5(f"{symbol}|{n}|{feats['ts'].iloc[0]}|{feats['ts'].iloc[-1]}".encode()).hexdigest()
+    weights = [
+        {"name": k, "shape": [int(s) for s in v.shape], "values": v.astype(np.float32).ravel().tolist()} for k, v in best_w.items()
+    ]
+    return {
+        **base,
+        "status": "trained",
+        "run_id": run_id,
+        "n_samples": n,
+        "epochs": len(val_losses),
+        "best_epoch": best_epoch,
+        "best_val_loss": best_loss,
+        "test_mse": test_mse,
+        "test_mae": float(np.mean(np.abs(p - t))),
+        "test_rmse": float(np.sqrt(np.mean((p - t) ** 2))),
+        "test_mape": float(100 * np.mean(np.abs((t[nz] - p[nz]) / t[nz]))) if nz.any() else None,
+        "baseline_mse": float(np.mean((ys - yt.mean()) ** 2)),
+        "train_losses": train_losses,
+        "val_losses": val_losses,
+        "learning_rates": lrs,
+        "scaler": scaler,
+        "weights": weights,
+        "stopped_early": stopped,
+    }
+
+
+def train_all(features: DataFrame, cfg: TrainConfig = TrainConfig()) -> DataFrame:
+    """One result row per symbol: trained models, or a status for series too short to train."""
+    cols = ["symbol", "ts", *FEATURE_ORDER]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        row = fit_symbol(pdf["symbol"].iloc[0], pdf, cfg)
+        return pd.DataFrame([row], columns=[f.name for f in RESULT_SCHEMA.fields])
+
+    return features.select(*cols).groupBy("symbol").applyInPandas(run, RESULT_SCHEMA)
+
+
+def model_name(symbol: Column) -> Column:
+    return F.concat(F.lit("lstm-"), F.lower(F.substring_index(symbol, ".", 1)))
+
+
+def train_and_register(spark: SparkSession, features: DataFrame, versions: DataFrame, out: str, cfg: TrainConfig = TrainConfig()) -> dict[str, DataFrame]:
+    """Train every symbol, then write the run log, metrics, checkpoints and new registry rows.
+
+    The training result is written once to ``{out}/results`` and read back, so nothing
+    downstream retrains. Returns the written tables.
+    """
+    train_all(features, cfg).write.mode("overwrite").parquet(f"{out}/results")
+    res = spark.read.parquet(f"{out}/results")
+    trained = res.where(F.col("status") == "trained").withColumn("model_name", model_name(F.col("symbol")))
+    top = distinct_versions(versions).groupBy("model_name").agg(F.max("version").alias("_top"))
+    registered = trained.join(top, "model_name", "left").withColumn("version", (F.coalesce("_top", F.lit(0)) + 1).cast("int"))
+    params = F.array(
+        *[
+            F.struct(F.lit(k).alias("key"), F.lit(str(v)).alias("value"))
+            for k, v in (
+                ("sequence_length", cfg.sequence_length),
+                ("prediction_horizon", cfg.horizon),
+                ("hidden_size", cfg.hidden_size),
+                ("num_layers", cfg.num_layers),
+                ("dropout", cfg.dropout),
+                ("learning_rate", cfg.learning_rate),
+                ("batch_size", cfg.batch_size),
+                ("epochs", cfg.max_epochs),
+            )
+        ]
+    )
+    tags = F.array(
+        F.struct(F.lit("model_type").alias("key"), F.lit("regression").alias("value")),
+        F.struct(F.lit("ticker").alias("key"), F.col("symbol").alias("value")),
+    )
+    runs = res.select(
+        F.coalesce("run_id", F.md5(F.concat(F.col("symbol"), F.lit("|skipped")))).alias("run_id"),
+        model_name(F.col("symbol")).alias("model_name"),
+        "symbol",
+        F.when(F.col("status") == "trained", F.lit("FINISHED")).otherwise(F.lit("FAILED")).alias("status"),
+        F.col("status").alias("detail"),
+        params.alias("params"),
+        tags.alias("tags"),
+    )
+    per_epoch = trained.select(
+        "run_id",
+        F.posexplode(F.arrays_zip("train_losses", "val_losses", "learning_rates")).alias("step", "m"),
+    )
+    metrics = per_epoch.select(
+        "run_id",
+        F.col("step").cast("long").alias("step"),
+        F.inline(
+            F.array(
+                F.struct(F.lit("train_loss").alias("key"), F.col("m.train_losses").alias("value")),
+                F.struct(F.lit("val_loss").alias("key"), F.col("m.val_losses").alias("value")),
+                F.struct(F.lit("learning_rate").alias("key"), F.col("m.learning_rates").alias("value")),
+            )
+        ),
+    )
+    finals = trained.select(
+        "run_id",
+        (F.col("epochs") - 1).cast("long").alias("step"),
+        F.inline(
+            F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).alias("value")) for k in ("test_mse", "test_mae", "test_rmse", "test_mape")])
+        ),
+    )
+    checkpoints = registered.select(
+        "symbol",
+        "version",
+        F.lit(cfg.hidden_size).alias("hidden_size"),
+        F.lit(cfg.num_layers).alias("num_layers"),
+        F.lit(False).alias("bidirectional"),
+        F.lit(cfg.sequence_length).alias("sequence_length"),
+        F.lit(cfg.horizon).alias("prediction_horizon"),
+        F.array(*[F.lit(c) for c in FEATURE_ORDER]).alias("feature_columns"),
+        "scaler",
+        "weights",
+    )
+    new_versions = registered.select("model_name", "version", "run_id", F.lit("None").alias("stage"))
+    runs.write.mode("overwrite").parquet(f"{out}/runs")
+    metrics.unionByName(finals).write.mode("overwrite").parquet(f"{out}/metrics")
+    checkpoints.write.mode("overwrite").parquet(f"{out}/checkpoints")
+    new_versions.write.mode("overwrite").parquet(f"{out}/versions")
+    summary = registered.select(
+        "symbol", "run_id", "version", "epochs", "best_epoch", "best_val_loss", "test_mse", "test_mae", "test_rmse", "test_mape"
+    )
+    return {"summary": summary, "runs": spark.read.parquet(f"{out}/runs"), "results": res}
+
+
+def forecaster_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, log, save and register one forecaster per symbol; one summary row per trained symbol."""
+    features = feature_rows(daily_bars_load(spark, folder))
+    out = scratch_path(spark, "forecaster-training")
+    return train_and_register(spark, features, read_table(spark, folder, "model_versions"), out)["summary"]
+
