@@ -23,3 +23,15 @@ def halo_chunks(df: DataFrame, keys: Sequence[str], rn: str, chunk: int, halo: i
     copies = F.when(pos >= F.lit(chunk - halo), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     exploded = df.withColumn("_own", own).withColumn("_halo", F.explode(copies))
     return exploded.withColumn("_chunk", F.col("_own") + F.col("_halo").cast("long")).drop("_own")
+
+
+def spread_groups(df: DataFrame, keys: Sequence[str], per_core: int = 8) -> DataFrame:
+    """Hash-partition by the group keys into a fixed, generous number of partitions.
+
+    Python group stages are compute-heavy on little data, so adaptive execution would
+    otherwise coalesce their input into a few partitions and run the groups one after
+    another. An explicit partition count is kept as is, and the hash on the group keys
+    already satisfies the grouping, so no further exchange is added.
+    """
+    n = max(64, df.sparkSession.sparkContext.defaultParallelism * per_core)
+    return df.repartition(n, *keys)

@@ -27,8 +27,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 _MAX_BLOCK = 256
 _NEGLIGIBLE = 1e-20
@@ -52,6 +51,58 @@ def carry_blocks(alpha: float, block: int) -> int:
     return max(1, math.ceil(-math.log(_NEGLIGIBLE) / per_block))
 
 
+def _part(keys: Sequence[str], extra: str = "") -> str:
+    cols = ", ".join([f"`{k}`" for k in keys] + ([extra] if extra else []))
+    return f"PARTITION BY {cols}"
+
+
+def smoothing_sql(
+    source: str,
+    columns: Sequence[str],
+    specs: Sequence[tuple[str, float, str]],
+    keys: Sequence[str],
+    rn: str = "rn",
+    anchors: dict[str, str] | None = None,
+) -> str:
+    """SQL that adds one smoothed column per ``(input, alpha, output)`` spec to ``source``.
+
+    ``source`` is a table expression (a view name or ``{df}`` placeholder) whose columns
+    are ``columns``; the result has those columns plus the outputs. See the module notes
+    for the blocked scan. ``anchors`` maps an input to a column holding its series' first
+    value: the recurrence then runs on ``x - x[1]`` and adds ``x[1]`` back (smoothing
+    commutes with a constant shift), which keeps a flat series exactly flat.
+    """
+    anchors = anchors or {}
+    block = min(block_size(a) for _, a, _ in specs)
+    staged = [f"floor((`{rn}` - 1) / {block}) AS _ema_blk", f"(`{rn}` - 1) - floor((`{rn}` - 1) / {block}) * {block} AS _ema_pos"]
+    for src, _, out in specs:
+        dev = f"`{src}` - `{anchors[src]}`" if src in anchors else f"`{src}`"
+        staged.append(f"({dev}) AS _dev_{out}")
+    in_block = f"OVER ({_part(keys, '_ema_blk')} ORDER BY `{rn}`"
+    local = []
+    for _, alpha, out in specs:
+        q = 1.0 - alpha
+        term = f"({alpha!r} * _dev_{out} * power({q!r}, -_ema_pos))"
+        local.append(f"power({q!r}, _ema_pos) * sum({term}) {in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _loc_{out}")
+        local.append(f"{q ** (block - 1)!r} * sum({term}) {in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _end_{out}")
+    series = f"OVER ({_part(keys)} ORDER BY `{rn}`"
+    finals = []
+    for src, alpha, out in specs:
+        q = 1.0 - alpha
+        carry = [f"power({q!r}, {block} * _ema_blk) * first(_dev_{out}) {series} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"]
+        for k in range(1, carry_blocks(alpha, block) + 1):
+            carry.append(f"{q ** (block * (k - 1))!r} * coalesce(lag(_end_{out}, {k * block}) {series}), 0.0)")
+        value = f"power({q!r}, _ema_pos + 1) * ({' + '.join(carry)}) + _loc_{out}"
+        if src in anchors:
+            value = f"`{anchors[src]}` + ({value})"
+        finals.append(f"{value} AS `{out}`")
+    cols = ", ".join(f"`{c}`" for c in columns)
+    return (
+        f"SELECT {cols}, {', '.join(finals)} FROM ("
+        f"SELECT *, {', '.join(local)} FROM (SELECT *, {', '.join(staged)} FROM {source}))"
+    )
+
+
 def exponential_smoothing(
     df: DataFrame,
     specs: Sequence[tuple[str, float, str]],
@@ -63,55 +114,8 @@ def exponential_smoothing(
 
     ``rn`` must be the 1-based row number of each row within its series (``keys``),
     and the inputs must be non-null. The first row of a series seeds the recurrence.
-
-    ``anchors`` maps an input column to a column holding its series' first value. The
-    recurrence is then run on ``x - x[1]`` and ``x[1]`` added back (smoothing commutes
-    with a constant shift), which keeps magnitudes small and makes a flat series come
-    out exactly flat.
+    The plan is generated as one SQL statement (see :func:`smoothing_sql`).
     """
     if not specs:
         return df
-    anchors = anchors or {}
-    shifted = []
-    for src, alpha, out in specs:
-        if src in anchors:
-            df = df.withColumn(f"_dev_{out}", F.col(src) - F.col(anchors[src]))
-            shifted.append((f"_dev_{out}", alpha, out, anchors[src]))
-        else:
-            shifted.append((src, alpha, out, None))
-    specs = [(s, a, o) for s, a, o, _ in shifted]
-    block = min(block_size(a) for _, a, _ in specs)
-    blk = F.floor((F.col(rn) - 1) / F.lit(block))
-    pos = (F.col(rn) - 1) - F.col("_ema_blk") * F.lit(block)
-
-    staged = df.withColumn("_ema_blk", blk).withColumn("_ema_pos", pos)
-    in_block = Window.partitionBy(*keys, "_ema_blk").orderBy(rn)
-    running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    local_cols = []
-    for src, alpha, out in specs:
-        q = 1.0 - alpha
-        term = F.lit(alpha) * F.col(src) * F.pow(F.lit(q), -F.col("_ema_pos"))
-        local_cols.append((F.pow(F.lit(q), F.col("_ema_pos")) * F.sum(term).over(running)).alias(f"_loc_{out}"))
-        local_cols.append((F.lit(q ** (block - 1)) * F.sum(term).over(whole)).alias(f"_end_{out}"))
-    staged = staged.select("*", *local_cols)
-
-    series = Window.partitionBy(*keys).orderBy(rn)
-    to_here = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out_cols: list[Column] = []
-    for src, alpha, out in specs:
-        q = 1.0 - alpha
-        k_max = carry_blocks(alpha, block)
-        carry = F.pow(F.lit(q), F.lit(block) * F.col("_ema_blk")) * F.first(F.col(src)).over(to_here)
-        for k in range(1, k_max + 1):
-            prev_end = F.coalesce(F.lag(F.col(f"_end_{out}"), k * block).over(series), F.lit(0.0))
-            carry = carry + F.lit(q ** (block * (k - 1))) * prev_end
-        value = F.pow(F.lit(q), F.col("_ema_pos") + 1) * carry + F.col(f"_loc_{out}")
-        anchor = next(a for s, _, o, a in shifted if o == out)
-        if anchor is not None:
-            value = F.col(anchor) + value
-        out_cols.append(value.alias(out))
-    helper = ["_ema_blk", "_ema_pos"] + [c for _, _, o in specs for c in (f"_loc_{o}", f"_end_{o}")]
-    helper += [s for s, _, _, a in shifted if a is not None]
-    return staged.select("*", *out_cols).drop(*helper)
+    return df.sparkSession.sql(smoothing_sql("{src}", df.columns, specs, keys, rn, anchors), src=df)

@@ -46,31 +46,37 @@ def _frame(w: Window, n: int) -> Window:
     return w.rowsBetween(-(n - 1), 0)
 
 
+def _frame_sql(keys: Sequence[str], rows: int | None = None) -> str:
+    part = ", ".join(f"`{k}`" for k in keys)
+    frame = f" ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW" if rows else ""
+    return f"OVER (PARTITION BY {part} ORDER BY ts{frame})"
+
+
 def technical_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",), rn: str = "rn") -> DataFrame:
     """All twelve indicators on every bar, plus the 1-based row number ``rn`` per series.
 
-    Rows before a frame is full carry partial values; callers keep ``rn >= 50``.
+    Rows before a frame is full carry partial values; callers keep ``rn >= 50``. The
+    plan is one Spark SQL statement: finite frames over the series window, then the
+    blocked smoothing scans for the EMAs, the RSI averages and the MACD signal.
     """
-    w = Window.partitionBy(*keys).orderBy("ts")
-    prev_close = F.lag("close").over(w)
-    change = F.col("close") - prev_close
-    sma20 = F.avg("close").over(_frame(w, 20))
-    sd20 = F.stddev_pop("close").over(_frame(w, 20))
-    base = bars.select(
-        "*",
-        F.row_number().over(w).alias(rn),
-        F.first("close").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_close_1"),
-        sma20.alias("sma_20"),
-        F.avg("close").over(_frame(w, 50)).alias("sma_50"),
-        (sma20 + 2 * sd20).alias("bollinger_upper"),
-        (sma20 - 2 * sd20).alias("bollinger_lower"),
-        F.avg("volume").over(_frame(w, 20)).alias("volume_sma_20"),
-        F.try_divide(F.col("close"), prev_close).alias("_ratio"),
-        F.coalesce(F.greatest(change, F.lit(0.0)), F.lit(0.0)).alias("_gain"),
-        F.coalesce(F.greatest(-change, F.lit(0.0)), F.lit(0.0)).alias("_loss"),
-    )
+    spark = bars.sparkSession
+    w = _frame_sql(keys)
+    prev = f"lag(close) {w}"
+    base = f"""
+        SELECT *,
+            row_number() {w} AS `{rn}`,
+            first(close) {_frame_sql(keys).replace("ORDER BY ts", "ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")} AS _close_1,
+            avg(close) {_frame_sql(keys, 20)} AS sma_20,
+            stddev_pop(close) {_frame_sql(keys, 20)} AS _sd_20,
+            avg(close) {_frame_sql(keys, 50)} AS sma_50,
+            avg(volume) {_frame_sql(keys, 20)} AS volume_sma_20,
+            try_divide(close, {prev}) AS _ratio,
+            coalesce(greatest(close - {prev}, 0.0), 0.0) AS _gain,
+            coalesce(greatest({prev} - close, 0.0), 0.0) AS _loss
+        FROM {{bars}}"""
+    staged = spark.sql(base, bars=bars)
     smoothed = exponential_smoothing(
-        base,
+        staged,
         [
             ("close", 2.0 / 13.0, "ema_12"),
             ("close", 2.0 / 27.0, "ema_26"),
@@ -80,26 +86,25 @@ def technical_indicators(bars: DataFrame, keys: Sequence[str] = ("symbol",), rn:
         keys,
         rn,
         anchors={"close": "_close_1"},
-    ).withColumn("macd", F.col("ema_12") - F.col("ema_26"))
-    signal = exponential_smoothing(smoothed, [("macd", 0.2, "macd_signal")], keys, rn)
-    rsi = F.when(F.col("_avg_loss") == 0, F.lit(100.0)).otherwise(
-        100.0 - 100.0 / (1.0 + F.col("_avg_gain") / F.col("_avg_loss"))
     )
-    return signal.select(
-        "*",
-        rsi.alias("rsi_14"),
-        (F.col("_ratio") - 1.0).alias("daily_return"),
-        F.ln(F.col("_ratio")).alias("log_return"),
-    ).drop("_ratio", "_gain", "_loss", "_avg_gain", "_avg_loss", "_close_1")
+    with_macd = spark.sql("SELECT *, ema_12 - ema_26 AS macd FROM {s}", s=smoothed)
+    signal = exponential_smoothing(with_macd, [("macd", 0.2, "macd_signal")], keys, rn)
+    original = ", ".join(f"`{c}`" for c in bars.columns)
+    final = f"""
+        SELECT {original}, `{rn}`, sma_20, sma_50, ema_12, ema_26,
+            CASE WHEN _avg_loss = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1.0 + _avg_gain / _avg_loss) END AS rsi_14,
+            macd, macd_signal,
+            sma_20 + 2 * _sd_20 AS bollinger_upper, sma_20 - 2 * _sd_20 AS bollinger_lower,
+            volume_sma_20, _ratio - 1.0 AS daily_return, ln(_ratio) AS log_return
+        FROM {{s}}"""
+    return spark.sql(final, s=signal)
 
 
 def feature_rows(bars: DataFrame, keys: Sequence[str] = ("symbol",), keep_rn: bool = False) -> DataFrame:
     """The warm-up-free feature table: one row per bar from the 50th bar of its series on."""
-    full = technical_indicators(bars, keys).where(F.col("rn") >= WARMUP)
-    cols: list[str | Column] = [*keys, *FEATURE_COLUMNS[1:]]
-    if keep_rn:
-        cols.append("rn")
-    return full.select(*cols)
+    cols = [*keys, *FEATURE_COLUMNS[1:]] + (["rn"] if keep_rn else [])
+    listed = ", ".join(f"`{c}`" for c in cols)
+    return bars.sparkSession.sql(f"SELECT {listed} FROM {{t}} WHERE rn >= {WARMUP}", t=technical_indicators(bars, keys))
 
 
 def feature_store_build(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from tickweave.functions.chunks import spread_groups
 from tickweave.functions.normal import normal_quantile
 from tickweave.operators.indicators import FEATURE_ORDER, feature_rows
 from tickweave.sources.bars import daily_bars_load
@@ -469,7 +470,7 @@ def adf_tests(features: DataFrame, series: Sequence[str] = ADF_SERIES) -> DataFr
     NumPy inside its task; Spark spreads the groups over executors.
     """
     long = _long(features, ["symbol"], series, name="series", extra=("ts",))
-    return long.groupBy("symbol", "series").applyInPandas(_adf_group, _ADF_SCHEMA)
+    return spread_groups(long, ["symbol", "series"]).groupBy("symbol", "series").applyInPandas(_adf_group, _ADF_SCHEMA)
 
 
 def adf_test(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tickweave.functions.chunks import spread_groups
 from tickweave.functions.lstm import Adam, clip_grad_norm, init_weights, loss_and_grads, lstm_forward
 from tickweave.operators.indicators import FEATURE_ORDER, feature_rows
 from tickweave.operators.registry import distinct_versions
@@ -208,7 +209,7 @@ def train_all(features: DataFrame, cfg: TrainConfig = TrainConfig()) -> DataFram
         row = fit_symbol(pdf["symbol"].iloc[0], pdf, cfg)
         return pd.DataFrame([row], columns=[f.name for f in RESULT_SCHEMA.fields])
 
-    return features.select(*cols).groupBy("symbol").applyInPandas(run, RESULT_SCHEMA)
+    return spread_groups(features.select(*cols), ["symbol"]).groupBy("symbol").applyInPandas(run, RESULT_SCHEMA)
 
 
 def model_name(symbol: Column) -> Column:

@@ -78,6 +78,11 @@ def _rank_value(c: str) -> Column:
     )
 
 
+def _rank_sql(c: str) -> str:
+    ok = f"({c} IS NOT NULL AND NOT isnan({c}))"
+    return f"struct(CASE WHEN {ok} THEN 1 ELSE 0 END AS ok, CASE WHEN {ok} THEN {c} ELSE 0.0 END AS v)"
+
+
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per (symbol, UTC day): the version with the latest ``ingested_at``.
 
@@ -85,25 +90,24 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     NaN lowest); remaining ties are broken on the other columns so reruns agree.
     ``ts`` becomes 00:00 UTC of the day. No row is dropped here.
     """
-    day = utc_day_number(F.col("ts")).alias("_day")
-    order_key = F.struct(
-        F.col("ingested_at"),
-        _rank_value("close").alias("c"),
-        _rank_value("volume").alias("v"),
-        _rank_value("open").alias("o"),
-        _rank_value("high").alias("h"),
-        _rank_value("low").alias("l"),
-        _rank_value("adj_close").alias("a"),
-        F.col("source"),
-        F.col("ts"),
-    )
-    payload = F.struct(*[F.col(c) for c in BAR_COLUMNS if c != "symbol"])
-    picked = raw.groupBy("symbol", day).agg(F.max_by(payload, order_key).alias("_row"))
-    return picked.select(
-        "symbol",
-        F.timestamp_micros(F.col("_day") * F.lit(MICROS_PER_DAY)).alias("ts"),
-        *[F.col(f"_row.{c}").alias(c) for c in BAR_COLUMNS if c not in ("symbol", "ts")],
+    payload = ", ".join(c for c in BAR_COLUMNS if c != "symbol")
+    order = ", ".join(
+        ["ingested_at"] + [f"{_rank_sql(c)} AS {c[0]}" for c in ("close", "volume", "open", "high", "low", "adj_close")] + ["source", "ts"]
     )
+    rest = ", ".join(f"_row.{c} AS {c}" for c in BAR_COLUMNS if c not in ("symbol", "ts"))
+    sql = f"""
+        SELECT symbol, timestamp_micros(_day * {MICROS_PER_DAY}) AS ts, {rest}
+        FROM (
+            SELECT symbol, _day, max_by(struct({payload}), struct({order})) AS _row
+            FROM (SELECT *, floor(unix_micros(ts) / {MICROS_PER_DAY}) AS _day FROM {{raw}})
+            GROUP BY symbol, _day
+        )"""
+    return raw.sparkSession.sql(sql, raw=raw)
+
+
+RULES_SQL = " AND ".join(
+    f"coalesce({col} {'>=' if inclusive else '>'} {bound} AND NOT isnan({col}), false)" for _, col, bound, inclusive in RAW_CONTRACT
+)
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 
     A dropped latest version does not bring back an older one. High below low is kept.
     """
-    return latest_versions(raw).where(passes_rules())
+    return latest_versions(raw).where(RULES_SQL)
 
 
 def rejected_bars(raw: DataFrame) -> DataFrame:
