@@ -7,6 +7,8 @@ import sys
 import tempfile
 
 import pytest
+
+os.environ.setdefault("PYSPARK_PIN_THREAD", "false")
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))

@@ -196,33 +196,36 @@ CORRELATION_FEATURES = FEATURE_ORDER[:-1]
 def pearson_matrix(features: DataFrame, columns: Sequence[str] = CORRELATION_FEATURES, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """All ordered feature pairs' Pearson r per symbol from one aggregate.
 
-    ``r = covar_samp / (stddev_samp * stddev_samp)``; null for a constant feature or fewer
-    than two rows. Each unordered pair is computed once and mirrored, and the diagonal is
-    exactly 1 where defined, so the matrix is symmetric by construction.
+    Two-pass form: values are centred on their symbol mean (a whole-partition window on
+    the same exchange), then one aggregate sums every cross product, so
+    ``r = sum(a*b) / sqrt(sum(a*a) * sum(b*b))``. A feature is constant when its min
+    equals its max, which gives a null r, as does a symbol with fewer than two rows. Each
+    unordered pair is computed once and mirrored, and the diagonal is exactly 1 where
+    defined, so the matrix is symmetric by construction.
     """
     cols = list(columns)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.stddev_samp(c).alias(f"_sd_{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_samp(cols[i], cols[j]).alias(f"_cv_{i}_{j}"))
-    agg = features.groupBy(*keys).agg(*aggs)
-
-    def r(i: int, j: int) -> Column:
-        ok = (F.col("_n") >= 2) & (F.col(f"_sd_{i}") > 0) & (F.col(f"_sd_{j}") > 0)
-        if i == j:
-            return F.when(ok, F.lit(1.0))
+    part = ", ".join(f"`{k}`" for k in keys)
+    centred = ", ".join(f"`{c}` - avg(`{c}`) OVER (PARTITION BY {part}) AS _c{i}, `{c}` AS _x{i}" for i, c in enumerate(cols))
+    sums = ", ".join(f"sum(_c{i} * _c{j}) AS _s{i}_{j}" for i in range(len(cols)) for j in range(i, len(cols)))
+    flat = ", ".join(f"min(_x{i}) = max(_x{i}) AS _k{i}" for i in range(len(cols)))
+
+    def r(i: int, j: int) -> str:
         a, b = min(i, j), max(i, j)
-        return F.when(ok, F.col(f"_cv_{a}_{b}") / (F.col(f"_sd_{a}") * F.col(f"_sd_{b}")))
-
-    entries = F.array(
-        *[
-            F.struct(F.lit(cols[i]).alias("feature_a"), F.lit(cols[j]).alias("feature_b"), r(i, j).alias("r"))
-            for i in range(len(cols))
-            for j in range(len(cols))
-        ]
+        ok = f"_n >= 2 AND NOT _k{a} AND NOT _k{b}"
+        value = "1.0D" if a == b else f"_s{a}_{b} / sqrt(_s{a}_{a} * _s{b}_{b})"
+        return f"CASE WHEN {ok} THEN {value} END"
+
+    entries = ", ".join(
+        f"struct('{cols[i]}' AS feature_a, '{cols[j]}' AS feature_b, {r(i, j)} AS r)" for i in range(len(cols)) for j in range(len(cols))
     )
-    return agg.select(*keys, F.inline(entries))
+    sql = f"""
+        SELECT {part}, inline(array({entries}))
+        FROM (
+            SELECT {part}, count(*) AS _n, {sums}, {flat}
+            FROM (SELECT {part}, {centred} FROM {{features}})
+            GROUP BY {part}
+        )"""
+    return features.sparkSession.sql(sql, features=features)
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
