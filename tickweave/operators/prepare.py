@@ -24,15 +24,15 @@ TRAIN_RATIO = 0.8
 VAL_RATIO = 0.1
 
 
-def _stack(df: DataFrame, keys: Sequence[str], features: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Turn per-feature columns ``{feature}__{field}`` into one row per (keys, feature)."""
-    entries = F.array(
-        *[
-            F.struct(F.lit(f).alias("feature"), *[F.col(f"{f}__{fld}").alias(fld) for fld in fields])
-            for f in features
-        ]
+def _per_feature_sql(features: DataFrame, columns: Sequence[str], keys: Sequence[str], stats: dict[str, str], tail: str) -> DataFrame:
+    """One grouped aggregate of ``stats`` per column, stacked to one row per (keys, feature)."""
+    part = ", ".join(f"`{k}`" for k in keys)
+    aggs = ", ".join(f"{fn.format(c=f'`{c}`')} AS `{c}__{name}`" for c in columns for name, fn in stats.items())
+    entries = ", ".join(
+        "struct('{f}' AS feature, {vals})".format(f=c, vals=", ".join(f"`{c}__{name}` AS {name}" for name in stats)) for c in columns
     )
-    return df.select(*keys, F.inline(entries))
+    sql = f"SELECT {part}, feature, {tail} FROM (SELECT {part}, inline(array({entries})) FROM (SELECT {part}, {aggs} FROM {{f}} GROUP BY {part}))"
+    return features.sparkSession.sql(sql, f=features)
 
 
 def minmax_scaler(features: DataFrame, columns: Sequence[str] = FEATURE_ORDER, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -40,28 +40,19 @@ def minmax_scaler(features: DataFrame, columns: Sequence[str] = FEATURE_ORDER, k
 
     A zero range counts as 1. All features are fitted in one aggregate pass.
     """
-    aggs = []
-    for c in columns:
-        aggs += [F.min(c).alias(f"{c}__data_min"), F.max(c).alias(f"{c}__data_max")]
-    stats = features.groupBy(*keys).agg(*aggs)
-    long = _stack(stats, keys, columns, ("data_min", "data_max"))
-    rng = F.col("data_max") - F.col("data_min")
-    scale = F.lit(1.0) / F.when(rng == 0, F.lit(1.0)).otherwise(rng)
-    return long.select(*keys, "feature", "data_min", "data_max", scale.alias("scale")).withColumn(
-        "offset", -F.col("data_min") * F.col("scale")
+    scale = "1.0D / CASE WHEN data_max - data_min = 0 THEN 1.0D ELSE data_max - data_min END"
+    return _per_feature_sql(
+        features, columns, keys, {"data_min": "min({c})", "data_max": "max({c})"},
+        f"data_min, data_max, {scale} AS scale, -data_min * ({scale}) AS offset",
     )
 
 
 def standard_scaler(features: DataFrame, columns: Sequence[str] = FEATURE_ORDER, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Z-score scaler per symbol and feature in scale/offset form (population std; 1 when std is 0)."""
-    aggs = []
-    for c in columns:
-        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__std")]
-    stats = features.groupBy(*keys).agg(*aggs)
-    long = _stack(stats, keys, columns, ("mean", "std"))
-    scale = F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.lit(1.0) / F.col("std"))
-    return long.select(*keys, "feature", "mean", "std", scale.alias("scale")).withColumn(
-        "offset", -F.col("mean") * F.col("scale")
+    scale = "CASE WHEN std = 0 THEN 1.0D ELSE 1.0D / std END"
+    return _per_feature_sql(
+        features, columns, keys, {"mean": "avg({c})", "std": "stddev_pop({c})"},
+        f"mean, std, {scale} AS scale, -mean * ({scale}) AS offset",
     )
 
 

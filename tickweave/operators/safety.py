@@ -319,3 +319,9 @@ DISCLAIMER_SQL = (
     + f") AND NOT contains(low, {_sql_str(NOTICE_MARKER)}) AS appended FROM t) "
     f"SELECT trace_id, appended, CASE WHEN appended THEN answer || {_sql_str(RISK_NOTICE)} ELSE answer END AS answer_out FROM d"
 )
+
+
+def output_sanitize(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded answer with e-mail, phone, card and IBAN values replaced by type tags."""
+    traces = read_table(spark, folder, "agent_traces").where(F.col("answer").isNotNull())
+    return traces.select("trace_id", sanitize_text(F.col("answer")).alias("answer_out"))
