@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.functions.timecols import utc_date, utc_ts_literal
+from tickweave.functions.timecols import date_to_utc_ts, utc_date, utc_ts_literal
 from tickweave.operators.drift import BINS, CRITICAL, MIN_VALUES, WARNING
 from tickweave.operators.telemetry import LATENCY_BOUNDS, WINDOW, WINDOW_SECONDS, finish_window_metrics, timed_forecasts
 from tickweave.sources.requests import PREDICT, load_requests, normalise_ticker
@@ -141,34 +141,61 @@ def _day_counts(df: DataFrame, edges: list[float]) -> DataFrame:
     )
 
 
+DAY_SCHEMA = "day date, psi double, severity string, n_current bigint"
+GAUGE_METRIC = "forecast_latency_psi"
+
+
+def psi_gauge_samples(days: DataFrame) -> DataFrame:
+    """One gauge sample per scored day: the day's PSI, stamped with the day's start."""
+    return days.where(F.col("n_current") >= MIN_VALUES).select(
+        date_to_utc_ts(F.col("day")).alias("ts"),
+        F.lit(PREDICT).alias("instance"),
+        F.lit(GAUGE_METRIC).alias("metric"),
+        F.col("day").cast("string").alias("label"),
+        F.col("psi").alias("value"),
+    )
+
+
 def latency_drift_stream(spark: SparkSession, source: str, work: str, baseline_end: str = BASELINE_END) -> DataFrame:
-    """Daily PSI of forecast latency against a fixed first-week baseline, as the log streams in."""
+    """Daily PSI of forecast latency against a fixed first-week baseline, as the log streams in.
+
+    Each micro-batch writes the days the watermark closed to ``{work}/days`` and their
+    PSI gauge samples to ``{work}/psi_gauge``, both under the batch id with overwrite,
+    so a batch replayed after a restart rewrites its own rows. The checkpoint lives in
+    ``{work}/checkpoint``. Returns every scored day: the closed ones plus those the end
+    of the input left open (whose gauge samples go to ``{work}/psi_gauge/final``).
+    """
     static = spark.read.schema(REQUESTS).parquet(source)
     edges, base_counts, n_base = baseline_edges(static, baseline_end)
     if n_base < MIN_VALUES or not edges:
-        return spark.createDataFrame([], "day date, psi double, severity string, n_current bigint")
+        return spark.createDataFrame([], DAY_SCHEMA)
     stream = spark.readStream.schema(REQUESTS).option("maxFilesPerTrigger", 1).parquet(source)
     rows = (
         stream.withWatermark("ts", DRIFT_WATERMARK)
         .dropDuplicates(["request_id", "ts"])
         .where(_timed(stream) & (F.col("ts") >= utc_ts_literal(baseline_end)))
     )
-    agg = _day_counts(rows, edges)
-    query = (
-        agg.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{work}/days")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    days = _day_psi(_day_counts(rows, edges), base_counts, n_base)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        path = f"{work}/days/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        psi_gauge_samples(batch.sparkSession.read.schema(DAY_SCHEMA).parquet(path)).write.mode("overwrite").parquet(
+            f"{work}/psi_gauge/batch={batch_id}"
+        )
+
+    query = days.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
     _run(query)
-    closed = spark.read.schema(agg.schema).parquet(f"{work}/days")
+    if query.recentProgress:
+        closed = spark.read.schema(DAY_SCHEMA).parquet(f"{work}/days/batch=*")
+    else:
+        closed = spark.createDataFrame([], DAY_SCHEMA)
     wm = _final_watermark(query)
     tail_rows = load_requests(static).where(_timed(static) & (F.col("ts") >= utc_ts_literal(baseline_end)))
     if wm is not None:
         tail_rows = tail_rows.where(F.window("ts", "1 day")["end"] > F.to_timestamp(F.lit(wm)))
-    every = closed.unionByName(_day_counts(tail_rows, edges))
-    out = _day_psi(every, base_counts, n_base)
-    return out.where(F.col("n_current") >= MIN_VALUES)
-
+    tail = _day_psi(_day_counts(tail_rows, edges), base_counts, n_base)
+    tail.write.mode("overwrite").parquet(f"{work}/days_open")
+    tail = spark.read.schema(DAY_SCHEMA).parquet(f"{work}/days_open")
+    psi_gauge_samples(tail).write.mode("overwrite").parquet(f"{work}/psi_gauge/final")
+    return closed.unionByName(tail).where(F.col("n_current") >= MIN_VALUES)
