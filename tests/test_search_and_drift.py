@@ -63,3 +63,28 @@ def test_two_sample_statistics(spark):
     assert got["small"].drifted and got["small"].p_value < 0.05
     assert got["big"].method == "wasserstein" and got["big"].p_value is None
     assert abs(got["big"].statistic - _w1(big_ref, big_cur) / np.std(big_ref)) < 1e-9
+
+
+def test_approximate_search_recall(spark, data_root):
+    import os
+
+    from tickweave.operators.retrieval import retrieve_topk, retrieve_topk_approx
+
+    folder = os.path.join(data_root, "sf0.01")
+    exact = retrieve_topk(spark, folder).toPandas()
+    approx = retrieve_topk_approx(spark, folder).toPandas()
+    assert set(approx.item_id) <= set(exact.item_id)
+    assert approx.groupby("item_id")["rank"].apply(lambda r: sorted(r) == list(range(1, len(r) + 1))).all()
+    recalls = []
+    for item, want in exact.groupby("item_id"):
+        got = approx[approx.item_id == item]
+        third = want.distance.max()
+        found = set(zip(got.file_id, got.chunk_no))
+        exact_keys = set(zip(want.file_id, want.chunk_no))
+        # A chunk tied with the exact third distance may stand in for the exact third chunk.
+        tied = set(zip(got.file_id[np.isclose(got.distance, third, rtol=1e-12)], got.chunk_no[np.isclose(got.distance, third, rtol=1e-12)]))
+        hits = len(found & exact_keys) + min(len(tied - exact_keys), len(exact_keys - found))
+        recalls.append(hits / len(want))
+        # Every returned distance is exact, so none can beat the exact k-th distance it missed.
+        assert (got.distance >= want.distance.min() - 1e-12).all()
+    assert np.mean(recalls) >= 0.9
