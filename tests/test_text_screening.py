@@ -16,6 +16,7 @@ from tickweave.operators.safety import (
     redact_pii,
     sanitize_text,
     screen_verdict,
+    screening_report,
 )
 
 
@@ -92,3 +93,13 @@ def test_sanitize_tags_contacts(spark):
     df = spark.createDataFrame([("mail ana@example.com card 4111 1111 1111 1111 iban GB82 WEST 1234 5698 7654 32 fim",)], "t string")
     out = df.select(sanitize_text(F.col("t")).alias("o")).first().o
     assert out == "mail <EMAIL_ADDRESS> card <CREDIT_CARD> iban <IBAN_CODE> fim"
+
+
+def test_exact_copies_against_brute_force(spark):
+    # Made-up documents: one text copied many times, a near copy differing by a space, a pair and a single.
+    texts = {7: "alpha", 3: "alpha", 9: "alpha", 11: "alpha", 4: "alpha", 5: "alpha ", 20: "beta", 2: "beta", 8: "gamma"}
+    texts.update({100 + i: "alpha" for i in range(40)})
+    docs = spark.createDataFrame([(i, f"/d/{i}.md", t) for i, t in texts.items()], "file_id long, path string, text string")
+    got = {r.file_id: r.duplicate_of for r in screening_report(docs).collect()}
+    want = {i: min((j for j, u in texts.items() if u == t and j != i), default=None) for i, t in texts.items()}
+    assert got == want

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import (
@@ -251,25 +251,44 @@ def guarded_exchanges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def screening_report(docs: DataFrame) -> DataFrame:
-    """Per loaded document: injection rule count, encoding flag, PII counts, size, exact copy."""
+    """Per loaded document: injection rule count, encoding flag, PII counts, size, exact copy.
+
+    ``duplicate_of`` is the least file_id of another document with byte-equal text. It
+    comes from two ``min`` aggregates keyed by the text (and its SHA-256), which combine
+    map-side, and equi-joins on that key, so a text copied into a large share of the
+    corpus ships one partial row per task and its join partition is split by adaptive
+    execution's skew handling rather than sorted whole in one task, as a window would.
+    """
     spans = pii_span_array(F.col("text"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter(spans, lambda s: s["type"] == kind))
 
-    by_text = Window.partitionBy(F.sha2(F.col("text"), 256), F.col("text"))
-    least = F.min("file_id").over(by_text)
-    second = F.min(F.when(F.col("file_id") != least, F.col("file_id"))).over(by_text)
-    return docs.select(
+    key = ["_digest", "text"]
+    screened = docs.select(
         "file_id",
         "path",
+        "text",
+        F.sha2(F.col("text"), 256).alias("_digest"),
         F.length("text").cast("long").alias("n_chars"),
         F.size(injection_rules(F.col("text"))).alias("injection_rules"),
         has_encoding_trick(F.col("text")).alias("encoding"),
         count("BR_CPF").alias("n_cpf"),
         count("BR_CNPJ").alias("n_cnpj"),
         count("BR_PHONE").alias("n_phone"),
-        F.when(F.col("file_id") == least, second).otherwise(least).alias("duplicate_of"),
+    )
+    out = ["file_id", "path", "n_chars", "injection_rules", "encoding", "n_cpf", "n_cnpj", "n_phone", "duplicate_of"]
+    least = screened.groupBy(*key).agg(F.min("file_id").alias("_least"))
+    tagged = screened.join(least, key)
+    copies = tagged.where(F.col("file_id") != F.col("_least"))
+    second = copies.groupBy(*key).agg(F.min("file_id").alias("duplicate_of"))
+    firsts = tagged.where(F.col("file_id") == F.col("_least")).join(second, key, "left")
+    no_text = screened.where(F.col("text").isNull()).withColumn("duplicate_of", F.lit(None).cast("long"))
+    return (
+        copies.withColumn("duplicate_of", F.col("_least"))
+        .select(*out)
+        .unionByName(firsts.select(*out))
+        .unionByName(no_text.select(*out))
     )
 
 
