@@ -128,6 +128,89 @@ def eval_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return assemble_eval_set(items, hits, chunks, read_table(spark, folder, "agent_traces"))
 
 
+# ---------------------------------------------------------------- retrieval metrics
+
+SUPPORT_SHARE = 0.5
+_NOT_TOKEN = r"[^\p{L}\p{Nd}]+"
+_STATEMENT_END = r"[.!?]+\s+"
+
+
+def text_tokens(text: Column) -> Column:
+    """Distinct lower-cased tokens (runs of letters or decimal digits), as the encoder cuts them."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), _NOT_TOKEN), lambda t: F.length(t) > 0))
+
+
+def statements(text: Column) -> Column:
+    """Sentences of ``text`` (cut after ``.``, ``!`` or ``?`` and white space) that hold a token."""
+    return F.filter(F.split(F.trim(text), _STATEMENT_END), lambda s: F.size(text_tokens(s)) > 0)
+
+
+def supported(statement: Column, reference_tokens: Column, share: float = SUPPORT_SHARE) -> Column:
+    """Offline verdict: at least ``share`` of the statement's tokens occur in the reference."""
+    toks = text_tokens(statement)
+    return F.size(F.array_intersect(toks, reference_tokens)) >= F.lit(share) * F.size(toks)
+
+
+def _supported_share(stmts: Column, reference_tokens: Column) -> Column:
+    hits = F.aggregate(F.transform(stmts, lambda s: supported(s, reference_tokens).cast("double")), F.lit(0.0), lambda a, x: a + x)
+    return F.when(F.size(stmts) > 0, hits / F.size(stmts))
+
+
+def _context_precision(relevant: Column) -> Column:
+    """Mean of precision@k over the relevant ranks k; 0 when no context is relevant."""
+    at_k = F.transform(
+        relevant,
+        lambda r, i: F.when(r, F.size(F.filter(F.slice(relevant, 1, i + 1), lambda x: x)) / (i + 1)).otherwise(F.lit(0.0)),
+    )
+    n_rel = F.size(F.filter(relevant, lambda x: x))
+    total = F.aggregate(at_k, F.lit(0.0), lambda a, x: a + x)
+    return F.when(relevant.isNull() | (F.size(relevant) == 0), F.lit(None)).when(n_rel == 0, F.lit(0.0)).otherwise(total / n_rel)
+
+
+def retrieval_scores(eval_set: DataFrame, encoder=None) -> DataFrame:
+    """Per evaluation item: faithfulness, answer relevancy, context precision and recall.
+
+    Verdicts are token overlap, not a judge model: a statement is supported when at
+    least half of its tokens occur in the reference text.
+
+    - faithfulness: share of answer statements supported by all retrieved contexts;
+    - context_recall: share of ground-truth statements supported by all contexts;
+    - context_precision: a context is relevant when it alone supports a ground-truth
+      statement; the mean of precision@k over the relevant ranks (0 if none);
+    - answer_relevancy: cosine of the question's and the answer's encoder vectors.
+
+    All four are per-row array expressions, so the job is one map stage plus the encoder.
+    """
+    from tickweave.functions.encoder import hashed_counts
+
+    enc = encoder or hashed_counts
+    ctx_tokens = F.array_distinct(F.flatten(F.transform("contexts", text_tokens)))
+    truth = statements(F.col("ground_truth"))
+    relevant = F.transform("contexts", lambda c: F.exists(truth, lambda s: supported(s, text_tokens(c))))
+    scored = eval_set.select(
+        "item_id",
+        "question",
+        "answer",
+        _supported_share(statements(F.col("answer")), ctx_tokens).alias("faithfulness"),
+        _context_precision(F.when(F.size(truth) > 0, relevant)).alias("context_precision"),
+        _supported_share(truth, ctx_tokens).alias("context_recall"),
+    )
+    vecs = embed(embed(scored, "question", "_qv", enc, single=False), "answer", "_av", enc, single=False)
+    cosine = F.aggregate(F.zip_with("_qv", "_av", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    return vecs.select("item_id", "faithfulness", cosine.alias("answer_relevancy"), "context_precision", "context_recall")
+
+
+def summarise_retrieval(scores: DataFrame) -> DataFrame:
+    """Mean of each metric over the items that have it, with the number of items."""
+    metrics = ("faithfulness", "answer_relevancy", "context_precision", "context_recall")
+    return scores.agg(F.count(F.lit(1)).alias("n_samples"), *[F.avg(m).alias(m) for m in metrics])
+
+
+def rag_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Offline retrieval metrics of the evaluation set, averaged over its items."""
+    return summarise_retrieval(retrieval_scores(eval_dataset(spark, folder)))
+
+
 def trace_step_rows(traces: DataFrame) -> DataFrame:
     """One row per tool step of successful traces: tool, input, output cut to 500 characters."""
     ok = traces.where(F.col("success") == F.lit(True))
