@@ -88,3 +88,22 @@ def test_approximate_search_recall(spark, data_root):
         # Every returned distance is exact, so none can beat the exact k-th distance it missed.
         assert (got.distance >= want.distance.min() - 1e-12).all()
     assert np.mean(recalls) >= 0.9
+
+
+def test_salted_ivf_probing_every_list_is_exact(spark):
+    from tickweave.operators.retrieval import approximate_nearest_chunks
+
+    # Random made-up vectors; small sub-lists force every list to be salted.
+    rng = np.random.default_rng(3)
+    cv = rng.normal(size=(120, 6))
+    qv = rng.normal(size=(9, 6))
+    cdf = spark.createDataFrame([(i // 4, i % 4, v.tolist()) for i, v in enumerate(cv)], "file_id long, chunk_no int, vec array<double>")
+    qdf = spark.createDataFrame([(f"q{i}", v.tolist()) for i, v in enumerate(qv)], "item_id string, vec array<double>")
+    got = approximate_nearest_chunks(qdf, cdf, k=3, n_lists=4, n_probe=4, max_list_rows=7).orderBy("item_id", "rank").collect()
+    want = []
+    for qi, q in enumerate(qv):
+        d = ((cv - q) ** 2).sum(1)
+        for r, j in enumerate(sorted(range(len(cv)), key=lambda j: (d[j], j // 4, j % 4))[:3], start=1):
+            want.append((f"q{qi}", r, j // 4, j % 4, d[j]))
+    assert [(g.item_id, g.rank, g.file_id, g.chunk_no) for g in got] == [w[:4] for w in want]
+    np.testing.assert_allclose([g.distance for g in got], [w[4] for w in want], rtol=1e-12)
