@@ -132,7 +132,7 @@ def eval_dataset(spark: SparkSession, folder: str) -> DataFrame:
 
 SUPPORT_SHARE = 0.5
 _NOT_TOKEN = r"[^\p{L}\p{Nd}]+"
-_STATEMENT_END = r"[.!?]+\s+"
+_STATEMENT_END = r"[.!?]+[ \t\n\x0B\f\r]+"
 
 
 def text_tokens(text: Column) -> Column:
@@ -141,7 +141,7 @@ def text_tokens(text: Column) -> Column:
 
 
 def statements(text: Column) -> Column:
-    """Sentences of ``text`` (cut after ``.``, ``!`` or ``?`` and white space) that hold a token."""
+    """Sentences of ``text`` (cut after ``.``, ``!`` or ``?`` and ASCII white space) that hold a token."""
     return F.filter(F.split(F.trim(text), _STATEMENT_END), lambda s: F.size(text_tokens(s)) > 0)
 
 
