@@ -30,6 +30,9 @@ def test_jobs_write_and_rerun_idempotently(spark, data_root):
     summary = jobs.run_judge_evaluation(spark, folder, out)
     assert summary.count() == spark.read.json(f"{out}/judge_summary").count()
 
+    metrics = jobs.run_retrieval_evaluation(spark, folder, out).first()
+    assert metrics.n_samples == spark.read.json(f"{out}/retrieval_scores").count() > 0
+
     grid = jobs.run_prompt_ab_test(spark, folder, out)
     counts = {r.variant: r.n_samples for r in spark.read.json(f"{out}/ab_counts").collect()}
     assert sum(counts.values()) == grid.count()

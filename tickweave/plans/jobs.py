@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.operators.drift import drift_flags, drift_report
-from tickweave.operators.evaluation import ab_grid, grid_counts, parse_replies, summarise_scores
+from tickweave.operators.evaluation import ab_grid, eval_dataset, grid_counts, parse_replies, retrieval_scores, summarise_retrieval, summarise_scores
 from tickweave.operators.forecast import append_forecast_log, publish_forecasts, write_model_table
 from tickweave.operators.indicators import feature_rows, write_feature_table
 from tickweave.operators.prepare import write_training_data
@@ -90,6 +90,15 @@ def run_judge_evaluation(spark: SparkSession, folder: str, out: str) -> DataFram
     return summary
 
 
+def run_retrieval_evaluation(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Offline retrieval metrics per evaluation item and their means, both written as JSON."""
+    scores = retrieval_scores(eval_dataset(spark, folder))
+    scores.write.mode("overwrite").json(f"{out}/retrieval_scores")
+    summary = summarise_retrieval(spark.read.json(f"{out}/retrieval_scores", schema=scores.schema))
+    summary.coalesce(1).write.mode("overwrite").json(f"{out}/retrieval_summary")
+    return spark.read.json(f"{out}/retrieval_summary", schema=summary.schema)
+
+
 def run_prompt_ab_test(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """The A/B grid at ``{out}/ab_grid`` and its per-variant sample counts as JSON."""
     grid = ab_grid(read_table(spark, folder, "golden_items"))
