@@ -23,15 +23,10 @@ END_ID = 2
 WINDOW_TOKENS = 4096
 PIECE_TOKENS = 512
 GROUP_TOKENS = 1 << 21
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 1_000_000
 BATCH_TEXTS = 256
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
-
-
 class WordEncoder:
     """Token ids of whole texts, from remembered ids of their parts between spaces and line feeds.
 
@@ -44,48 +39,50 @@ class WordEncoder:
     _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
     def __init__(self, definition: str):
-        self.tokenizer = _tokenizer(definition)
+        self.tokenizer = Tokenizer.from_str(definition)
         self.words = Tokenizer(self.tokenizer.model)
         self.words.pre_tokenizer = WhitespaceSplit()
         bytes_of = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.letters = {c: bytes_of(chr(c))[0][0] for c in range(0xDF, 0x100)}
         self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word
         self.last[[n for word, n in self.tokenizer.get_vocab().items() if word.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
-        self.known: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+        #: Ids by part; those of Latin runs as the model reads them stand behind a line feed.
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""}
         known = self.known
-        new = set().union(*split).difference(known) if len(known) < REMEMBERED_WORDS else None
-        if new is None:
-            known.clear()
-            self.runs.clear()
-            new = set().union(*split)
-        self._learn(new)
+        self._learn(set().union(*split).difference(known))
         return [b"".join([known[p] for p in parts]) for parts in split]
 
     def _learn(self, parts: set[str]) -> None:
-        runs, pairs = self.runs, []
+        known, pairs = self.known, []
         for part in parts:
             word = part.rstrip(".,!?;:|")
             if word.isascii() and word.isalpha():
                 pairs.append((part, word.lower(), part[len(word) :]))
             elif self._LATIN.fullmatch(word):
-                pairs.append((part, word.lower().translate(self.letters), part[len(word) :]))
+                pairs.append((part, "\n" + word.lower().translate(self.letters), part[len(word) :]))
             else:
-                self.known[part] = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
-        new = list({run for _, word, tail in pairs for run in (word, tail) if run and run not in runs})
+                known[part] = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+        new = list({run for _, word, tail in pairs for run in (word, tail) if run not in known})
         lines = [new[a : a + 200] for a in range(0, len(new), 200)]
-        for line, found in zip(lines, self.words.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)):
+        for line, found in zip(lines, self.words.encode_batch_fast([" ".join([x.lstrip("\n") for x in line]) for line in lines], add_special_tokens=False)):
             ids, at = np.array(found.ids, "<u4"), 0
             packed = ids.tobytes()
             for run, stop in zip(line, (4 * np.flatnonzero(self.last[ids]) + 4).tolist(), strict=True):
-                runs[run], at = packed[at:stop], stop
-        runs[""] = b""
+                known[run], at = packed[at:stop], stop
         for part, word, tail in pairs:
-            self.known[part] = runs[word] + runs[tail]
+            known[part] = known[word] + known[tail]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, so that its tasks share what it remembers."""
+    return WordEncoder(definition)
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
@@ -97,13 +94,13 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Dat
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(definition.value), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(definition.value), np.array([end_id], "<u4").tobytes()
         for part in parts:
-            texts, ids = part.column("text"), []
-            for at in range(0, len(texts), BATCH_TEXTS):
-                ids += [x + end for x in encoder.encode_all([t or "" for t in texts[at : at + BATCH_TEXTS].to_pylist()])]
-            columns = [part.column("row"), part.column("doc_id"), part.column("source"), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "source", "ids", "tokens"])
+            for at in range(0, part.num_rows, BATCH_TEXTS):
+                rows = part.slice(at, BATCH_TEXTS)
+                ids = [x + end for x in encoder.encode_all([t or "" for t in rows.column("text").to_pylist()])]
+                columns = [rows.column("row"), rows.column("doc_id"), rows.column("source"), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "source", "ids", "tokens"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
     return rows.mapInArrow(batches, "row long, doc_id long, source string, ids binary, tokens long")
