@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.sources.tables import scratch_path
 
 
+_written = threading.local()
+
+
 def read_folder_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``{folder}/{name}.parquet`` with all its columns."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -19,5 +24,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     nothing with it.
     """
     path = scratch_path(df.sparkSession, purpose)
+    _written.paths = [*getattr(_written, "paths", []), path]
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard_stored(spark: SparkSession) -> None:
+    """Delete the tables that ``stored`` wrote in this thread so far, and nothing else.
+
+    For jobs of several steps, once the result of a step is written: no table derived from
+    earlier ones can be read afterwards.
+    """
+    for name in getattr(_written, "paths", []):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    _written.paths = []
