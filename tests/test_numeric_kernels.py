@@ -7,9 +7,10 @@ import statistics
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from tickweave.functions.lstm import init_weights, loss_and_grads, lstm_forward
+from tickweave.functions.lstm import lstm_forward
 from tickweave.functions.normal import normal_quantile
 from tickweave.functions.recurrence import exponential_smoothing
 from tickweave.functions.splitter import split_text
@@ -61,22 +62,42 @@ def test_splitter_bounds_and_overlap():
         assert word in joined
 
 
-def test_lstm_gradient_matches_finite_differences():
+def test_splitter_gives_exact_chunks():
+    assert split_text("aa bb cc dd", 5, 2) == ["aa bb", "cc", "dd"]
+    assert split_text("a b c d e f", 5, 2) == ["a b c", "c d", "d e", "e f"]
+    assert split_text("x" * 12, 5, 2) == ["xxxxx", "xxxxx", "xxxxx", "xxx"]
+    assert split_text("one. two\n\nthree four", 10, 0) == ["one. two", "three", "four"]
+
+
+def test_lstm_forward_matches_a_step_by_step_cell():
     rng = np.random.default_rng(0)
-    w = init_weights(3, 5, 2, rng)
-    x, y = rng.normal(size=(4, 6, 3)), rng.normal(size=4)
-    _, g = loss_and_grads(x, y, w, 2)
-    for k in ("lstm.weight_ih_l0", "lstm.weight_hh_l1", "fc.weight", "lstm.bias_ih_l1"):
-        idx = tuple(0 for _ in w[k].shape)
-        old = w[k][idx]
-        w[k][idx] = old + 1e-6
-        lp, _ = loss_and_grads(x, y, w, 2)
-        w[k][idx] = old - 1e-6
-        lm, _ = loss_and_grads(x, y, w, 2)
-        w[k][idx] = old
-        assert abs((lp - lm) / 2e-6 - g[k][idx]) < 1e-7
-    pred = lstm_forward(x, w, 2)
-    assert pred.shape == (4,)
+    shapes = {"lstm.weight_ih_l0": (8, 3), "lstm.weight_hh_l0": (8, 2), "lstm.bias_ih_l0": (8,), "lstm.bias_hh_l0": (8,), "fc.weight": (1, 2), "fc.bias": (1,)}
+    w = {k: rng.normal(size=shape) for k, shape in shapes.items()}
+    x = rng.normal(size=(4, 6, 3))
+    h, c = np.zeros((4, 2)), np.zeros((4, 2))
+    for t in range(6):
+        gates = x[:, t] @ w["lstm.weight_ih_l0"].T + h @ w["lstm.weight_hh_l0"].T + w["lstm.bias_ih_l0"] + w["lstm.bias_hh_l0"]
+        i, f, o = (1 / (1 + np.exp(-gates[:, a : a + 2])) for a in (0, 2, 6))
+        c = f * c + i * np.tanh(gates[:, 4:6])
+        h = o * np.tanh(c)
+    np.testing.assert_allclose(lstm_forward(x, w, 1), h @ w["fc.weight"][0] + w["fc.bias"][0], rtol=1e-12)
+
+
+def test_smoothed_ratio_survives_a_long_flat_stretch(spark):
+    moves = np.concatenate([np.random.default_rng(5).normal(size=300), np.zeros(1300)])
+    gain, loss = np.maximum(moves, 0), np.maximum(-moves, 0)
+    rows = [("s", n + 1, float(g), float(v)) for n, (g, v) in enumerate(zip(gain, loss))]
+    df = spark.createDataFrame(rows, "symbol string, rn long, gain double, loss double")
+    out = exponential_smoothing(df, [("gain", 1 / 14, "up"), ("loss", 1 / 14, "down")], ["symbol"]).toPandas().sort_values("rn")
+    up, down = _direct_ema(gain, 1 / 14), _direct_ema(loss, 1 / 14)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        np.testing.assert_allclose(out.up / (out.up + out.down), up / (up + down), rtol=1e-9)
+
+
+def test_adf_does_not_depend_on_the_scale():
+    volumes = np.random.default_rng(1).normal(5, 2, 400)
+    assert adf(volumes * 1e8)[0] == pytest.approx(adf(volumes)[0], rel=1e-6)
+    assert adf(np.full(50, 3.0)) is None
 
 
 def test_adf_separates_random_walk_and_noise():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tickweave.operators.evaluation import parse_replies
 from tickweave.operators.safety import (
     REASON_EMPTY,
     REASON_ENCODING,
@@ -95,6 +96,21 @@ def test_sanitize_tags_contacts(spark):
     assert out == "mail <EMAIL_ADDRESS> card <CREDIT_CARD> iban <IBAN_CODE> fim"
 
 
+def test_sanitize_tells_phones_from_plain_numbers(spark):
+    # Made-up numbers: the first text has market figures, the others phone numbers.
+    plain = "Volume médio de 23456789 ações em 2018-2025; data 20250630."
+    phones = ["+55 11 98765-4321", "(11) 98765-4321", "11987654321", "98765-4321", "11 3456-7890"]
+    df = spark.createDataFrame([(n, t) for n, t in enumerate([plain, *phones])], "n int, t string")
+    assert [r.o for r in df.orderBy("n").select(sanitize_text(F.col("t")).alias("o")).collect()] == [plain, *["<PHONE_NUMBER>"] * 5]
+
+
+def test_judge_reply_must_be_one_json_object(spark):
+    # Made-up judge replies; only the first and the last are one object.
+    replies = ['{"overall_score": 4}', '{"overall_score": 4} Hope this helps.', '{"overall_score": 4} {"a": 1}', '{"overall_score": 4}, "end"', "[1]", None, ' {"overall_score": 3}\n']
+    df = spark.createDataFrame([(n, "i", "v", r) for n, r in enumerate(replies)], "reply_id long, item_id string, variant string, reply string")
+    assert [(r.reply_id, r.overall_score) for r in parse_replies(df).orderBy("reply_id").collect()] == [(0, 4.0), (6, 3.0)]
+
+
 def test_exact_copies_against_brute_force(spark):
     # Made-up documents: one text copied many times, a near copy differing by a space, a pair and a single.
     texts = {7: "alpha", 3: "alpha", 9: "alpha", 11: "alpha", 4: "alpha", 5: "alpha ", 20: "beta", 2: "beta", 8: "gamma"}

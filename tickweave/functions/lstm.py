@@ -1,4 +1,4 @@
-"""A NumPy LSTM regressor: forward pass for scoring and a full training step for fitting.
+"""A NumPy LSTM regressor: the forward pass, for scoring stored models.
 
 Weights use the common layout: per layer ``weight_ih_l{k}`` (4H x in), ``weight_hh_l{k}``
 (4H x H), ``bias_ih_l{k}``, ``bias_hh_l{k}`` with gate blocks ordered i, f, g, o, a
@@ -67,142 +67,3 @@ def weights_from_rows(rows) -> dict[str, np.ndarray]:
         shape = tuple(int(s) for s in w["shape"])
         out[w["name"]] = np.asarray(w["values"], dtype=np.float32).astype(np.float64).reshape(shape)
     return out
-
-
-# ---------------------------------------------------------------- training
-
-
-def init_weights(n_in: int, hidden: int, num_layers: int, rng: np.random.Generator, dtype=np.float64) -> dict[str, np.ndarray]:
-    """Uniform(-1/sqrt(H), 1/sqrt(H)) initialisation for every LSTM and head parameter."""
-    k = 1.0 / np.sqrt(hidden)
-    w: dict[str, np.ndarray] = {}
-    for layer in range(num_layers):
-        inp = n_in if layer == 0 else hidden
-        w[f"lstm.weight_ih_l{layer}"] = rng.uniform(-k, k, (4 * hidden, inp))
-        w[f"lstm.weight_hh_l{layer}"] = rng.uniform(-k, k, (4 * hidden, hidden))
-        w[f"lstm.bias_ih_l{layer}"] = rng.uniform(-k, k, 4 * hidden)
-        w[f"lstm.bias_hh_l{layer}"] = rng.uniform(-k, k, 4 * hidden)
-    w["fc.weight"] = rng.uniform(-k, k, (1, hidden))
-    w["fc.bias"] = rng.uniform(-k, k, 1)
-    return {name: v.astype(dtype) for name, v in w.items()}
-
-
-def loss_and_grads(
-    x: np.ndarray,
-    y: np.ndarray,
-    w: dict[str, np.ndarray],
-    num_layers: int,
-    dropout: float = 0.0,
-    rng: np.random.Generator | None = None,
-) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean squared error of a batch and its gradients by backpropagation through time.
-
-    Dropout (inverted, rate ``dropout``) applies between layers and before the head when
-    an ``rng`` is given, as in training mode.
-    """
-    n, steps, _ = x.shape
-    dtype = next(iter(w.values())).dtype
-    seq = x.astype(dtype)
-    caches = []
-    masks = []
-    for layer in range(num_layers):
-        w_ih, w_hh = w[f"lstm.weight_ih_l{layer}"], w[f"lstm.weight_hh_l{layer}"]
-        b = w[f"lstm.bias_ih_l{layer}"] + w[f"lstm.bias_hh_l{layer}"]
-        hidden = w_hh.shape[1]
-        h = np.zeros((n, hidden), dtype=dtype)
-        c = np.zeros((n, hidden), dtype=dtype)
-        hs, cs, gates = [h], [c], []
-        proj = seq @ w_ih.T + b
-        for t in range(steps):
-            z = proj[:, t, :] + h @ w_hh.T
-            i = _sigmoid(z[:, :hidden])
-            f = _sigmoid(z[:, hidden : 2 * hidden])
-            g = np.tanh(z[:, 2 * hidden : 3 * hidden])
-            o = _sigmoid(z[:, 3 * hidden :])
-            c = f * c + i * g
-            h = o * np.tanh(c)
-            hs.append(h)
-            cs.append(c)
-            gates.append((i, f, g, o))
-        out = np.stack(hs[1:], axis=1)
-        caches.append((seq, hs, cs, gates))
-        mask = None
-        if rng is not None and dropout > 0:
-            mask = ((rng.random(out.shape) >= dropout) / (1.0 - dropout)).astype(dtype)
-            out = out * mask
-        masks.append(mask)
-        seq = out
-    last = seq[:, -1, :]
-    pred = last @ w["fc.weight"].T[:, 0] + w["fc.bias"][0]
-    err = pred - y
-    loss = float(np.mean(err * err))
-
-    grads = {k: np.zeros_like(v) for k, v in w.items()}
-    d_pred = (2.0 * err / n).astype(dtype)
-    grads["fc.weight"] = (d_pred @ last)[None, :]
-    grads["fc.bias"] = np.array([d_pred.sum()])
-    d_seq = np.zeros_like(seq)
-    d_seq[:, -1, :] = d_pred[:, None] * w["fc.weight"][0][None, :]
-    for layer in reversed(range(num_layers)):
-        if masks[layer] is not None:
-            d_seq = d_seq * masks[layer]
-        inp, hs, cs, gates = caches[layer]
-        w_ih, w_hh = w[f"lstm.weight_ih_l{layer}"], w[f"lstm.weight_hh_l{layer}"]
-        hidden = w_hh.shape[1]
-        dh_next = np.zeros((n, hidden), dtype=dtype)
-        dc_next = np.zeros((n, hidden), dtype=dtype)
-        d_z_all = np.empty((n, steps, 4 * hidden), dtype=dtype)
-        for t in reversed(range(steps)):
-            i, f, g, o = gates[t]
-            c, c_prev = cs[t + 1], cs[t]
-            dh = d_seq[:, t, :] + dh_next
-            tc = np.tanh(c)
-            do = dh * tc
-            dc = dh * o * (1 - tc * tc) + dc_next
-            di = dc * g
-            dg = dc * i
-            df = dc * c_prev
-            dc_next = dc * f
-            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
-            d_z_all[:, t, :] = dz
-            dh_next = dz @ w_hh
-        h_prev = np.stack(hs[:-1], axis=1)
-        flat_dz = d_z_all.reshape(-1, 4 * hidden)
-        grads[f"lstm.weight_ih_l{layer}"] = flat_dz.T @ inp.reshape(-1, inp.shape[2])
-        grads[f"lstm.weight_hh_l{layer}"] = flat_dz.T @ h_prev.reshape(-1, hidden)
-        db = d_z_all.sum(axis=(0, 1))
-        grads[f"lstm.bias_ih_l{layer}"] = db
-        grads[f"lstm.bias_hh_l{layer}"] = db.copy()
-        d_seq = d_z_all @ w_ih
-    return loss, grads
-
-
-class Adam:
-    """Adam with L2 weight decay added to the gradient (after clipping)."""
-
-    def __init__(self, params: dict[str, np.ndarray], lr: float, weight_decay: float = 0.0, betas=(0.9, 0.999), eps: float = 1e-8):
-        self.lr = lr
-        self.wd = weight_decay
-        self.b1, self.b2 = betas
-        self.eps = eps
-        self.t = 0
-        self.m = {k: np.zeros_like(v) for k, v in params.items()}
-        self.v = {k: np.zeros_like(v) for k, v in params.items()}
-
-    def step(self, params: dict[str, np.ndarray], grads: dict[str, np.ndarray]) -> None:
-        self.t += 1
-        for k in params:
-            g = grads[k].astype(params[k].dtype) + self.wd * params[k]
-            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
-            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
-            m_hat = self.m[k] / (1 - self.b1**self.t)
-            v_hat = self.v[k] / (1 - self.b2**self.t)
-            params[k] -= self.lr * m_hat / (np.sqrt(v_hat) + self.eps)
-
-
-def clip_grad_norm(grads: dict[str, np.ndarray], max_norm: float) -> None:
-    total = float(np.sqrt(sum(float(np.sum(g * g)) for g in grads.values())))
-    if total > max_norm:
-        scale = max_norm / (total + 1e-6)
-        for k in grads:
-            grads[k] *= scale

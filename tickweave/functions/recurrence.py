@@ -9,17 +9,17 @@ is evaluated as a blocked affine scan. Rows of a series are cut into blocks of `
 consecutive row numbers. Inside a block the smoothed value with a zero carry-in is a
 running sum of ``a * x[i] * q**-(pos_i)`` rescaled by ``q**pos_t`` (``pos`` is the position
 within the block, so the exponents stay small). Each block's end value ``F_b`` is the
-same sum over the whole block. The carry into block ``b`` is
+same sum over the whole block.
+The carry into a block folds
+the end values of all blocks before it, oldest first:
 
-    E[b-1] = sum_{k>=1} q**(B*(k-1)) * F[b-k]  +  q**(B*b) * x[1]
+    E[0] = x[1],  E[b] = q**B * E[b-1] + F_b
 
-and because ``q**B`` is tiny for the block sizes used, only the ``K`` previous blocks
-contribute anything representable in double precision; ``K`` is chosen so the dropped
-weight is below 1e-20. ``F[b-k]`` is read with ``lag(F, k*B)``: every block but the last
-is full, so the row ``k*B`` places back sits at the same position ``k`` blocks earlier.
+No history is dropped, however small its weight: a ratio of two smoothed values depends on
+it after a long flat stretch. A series has one end value per ``B`` rows to fold.
 
-All of it is ``sum``/``lag``/``first`` over windows partitioned by the series key, so the
-plan stays in whole-stage-codegen'd JVM operators and shares the series' exchange.
+All of it is aggregates over windows partitioned by the series key, so the plan stays in
+the JVM and shares the series' exchange.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 _MAX_BLOCK = 256
-_NEGLIGIBLE = 1e-20
 
 
 def block_size(alpha: float) -> int:
@@ -42,15 +41,6 @@ def block_size(alpha: float) -> int:
     return max(1, min(_MAX_BLOCK, bound))
 
 
-def carry_blocks(alpha: float, block: int) -> int:
-    """How many previous blocks still carry a weight above 1e-20 into the current one."""
-    q = 1.0 - alpha
-    if q <= 0.0:
-        return 1
-    per_block = -block * math.log(q)
-    return max(1, math.ceil(-math.log(_NEGLIGIBLE) / per_block))
-
-
 def _part(keys: Sequence[str], extra: str = "") -> str:
     cols = ", ".join([f"`{k}`" for k in keys] + ([extra] if extra else []))
     return f"PARTITION BY {cols}"
@@ -84,15 +74,14 @@ def smoothing_sql(
         q = 1.0 - alpha
         term = f"({alpha!r} * _dev_{out} * power({q!r}, -_ema_pos))"
         local.append(f"power({q!r}, _ema_pos) * sum({term}) {in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _loc_{out}")
-        local.append(f"{q ** (block - 1)!r} * sum({term}) {in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _end_{out}")
     series = f"OVER ({_part(keys)} ORDER BY `{rn}`"
     finals = []
     for src, alpha, out in specs:
         q = 1.0 - alpha
-        carry = [f"power({q!r}, {block} * _ema_blk) * first(_dev_{out}) {series} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"]
-        for k in range(1, carry_blocks(alpha, block) + 1):
-            carry.append(f"{q ** (block * (k - 1))!r} * coalesce(lag(_end_{out}, {k * block}) {series}), 0.0)")
-        value = f"power({q!r}, _ema_pos + 1) * ({' + '.join(carry)}) + _loc_{out}"
+        ends = f"collect_list(CASE WHEN _ema_pos = {block - 1} THEN _loc_{out} END) {series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        first = f"first(_dev_{out}) {series} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        carry = f"aggregate({ends}, cast({first} AS double), (e, f) -> {q**block!r} * e + f)"
+        value = f"power({q!r}, _ema_pos + 1) * {carry} + _loc_{out}"
         if src in anchors:
             value = f"`{anchors[src]}` + ({value})"
         finals.append(f"{value} AS `{out}`")

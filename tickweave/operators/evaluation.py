@@ -37,8 +37,14 @@ def _json_string(v: Column, path: str) -> Column:
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Parsed judge replies: five criterion scores, the overall score and the feedback text."""
-    v = F.try_parse_json(strip_ws(F.col("reply")))
+    """Parsed judge replies: five criterion scores, the overall score and the feedback text.
+
+    A reply counts only if its whole text is one JSON object. JSON parsing stops after the
+    first value, so the text is read as the first of two array elements with nothing between.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), strip_ws(F.col("reply")), F.lit(',"end"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    v = F.when(whole, F.try_variant_get(framed, "$[0]", "variant"))
     staged = replies.withColumn("_v", v).where(F.col("_v").isNotNull() & F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
     return staged.select(
         "reply_id",

@@ -393,13 +393,16 @@ def mackinnon_p(tau: float) -> float:
 
 
 def _ols(y: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, float, np.ndarray] | None:
-    xtx = x.T @ x
-    if np.linalg.matrix_rank(xtx) < x.shape[1]:
+    lengths = np.sqrt((x**2).sum(0))
+    if not lengths.all():
         return None
-    inv = np.linalg.inv(xtx)
-    beta = inv @ (x.T @ y)
+    q, r = np.linalg.qr(x / lengths)  # columns of one length: series of any magnitude are alike
+    if np.linalg.matrix_rank(r) < x.shape[1]:
+        return None
+    back = np.linalg.inv(r) / lengths[:, None]
+    beta = back @ (q.T @ y)
     resid = y - x @ beta
-    return beta, float(resid @ resid), inv
+    return beta, float(resid @ resid), back @ back.T
 
 
 def _design(x: np.ndarray, lag: int) -> tuple[np.ndarray, np.ndarray]:

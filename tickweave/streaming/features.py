@@ -39,6 +39,7 @@ from tickweave.functions.lstm import lstm_forward, weights_from_rows
 from tickweave.functions.timecols import utc_day_number
 from tickweave.operators.indicators import FEATURE_ORDER, WARMUP
 from tickweave.sources.schemas import BARS
+from tickweave.streaming.files import file_stream, run_to_end
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -205,28 +206,18 @@ def _make_updater(model_table: str | None):
     return update
 
 
-def feature_stream(spark: SparkSession, source: str, work: str, model_table: str | None = None) -> dict[str, DataFrame]:
+def feature_stream(spark: SparkSession, source: str, work: str, model_table: str | None = None, files_per_batch: int | None = None) -> dict[str, DataFrame]:
     """Run the bar stream in ``source`` to the end and return its side outputs.
 
-    Returns ``{"feature": ..., "rejected": ..., "forecast": ...}`` read back from
-    ``{work}/out``. Each micro-batch is written under its batch id with overwrite, so a
-    replayed batch after a restart rewrites the same files instead of adding rows.
+    Returns ``{"feature": ..., "rejected": ..., "forecast": ...}`` read back from the table at
+    ``{work}/out``, which is partitioned by kind. Restarts neither lose nor repeat rows.
     """
-    raw = spark.readStream.schema(BARS).option("maxFilesPerTrigger", 1).parquet(source)
-    stream = raw.withColumn("_day", utc_day_number(F.col("ts")))
+    stream = file_stream(spark, BARS, source, files_per_batch).withColumn("_day", utc_day_number(F.col("ts")))
     out = stream.groupBy("symbol").applyInPandasWithState(
         _make_updater(model_table), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("kind").parquet(f"{work}/out/batch={batch_id}")
-
-    query = out.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    stored = StructType(OUTPUT_SCHEMA.fields + [StructField("batch", LongType())])
-    every = spark.read.schema(stored).option("basePath", f"{work}/out").parquet(f"{work}/out/batch=*")
+    run_to_end(out, f"{work}/out", f"{work}/checkpoint", ("kind",))
+    every = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{work}/out")
     every = every.withColumn("ts", F.timestamp_micros(F.col("day") * F.lit(MICROS_PER_DAY)))
     return {k: every.where(F.col("kind") == k) for k in ("feature", "rejected", "forecast")}
 

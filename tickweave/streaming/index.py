@@ -1,28 +1,27 @@
 """Streaming additions to the chunk index as document files arrive.
 
-Each micro-batch of listed files is chunked and anti-joined against the stored index on
-the chunk key (path, chunk_no, text) before being appended with its embeddings, so a
-replayed batch, a re-listed file or a restart after a stop adds nothing twice.
+Listed files are chunked, embedded and appended by the file sink, which together with the
+checkpoint writes every micro-batch once. Files that were listed again give the same chunk keys
+(path, chunk_no, text); reading the index keeps one row per key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickweave.operators.retrieval import append_to_index
+from tickweave.operators.retrieval import chunk_documents, chunk_key_cols, embed
+from tickweave.sources.documents import readable_rows
 from tickweave.sources.schemas import DOC_FILES
+from tickweave.streaming.files import file_stream, run_to_end
 
 
-def index_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
-    """Stream the file listings in ``source`` into the index at ``{work}/index``; return the index."""
-    stream = spark.readStream.schema(DOC_FILES).option("maxFilesPerTrigger", 1).parquet(source)
-    index_path = f"{work}/index"
+def index_stream(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the file listings in ``source`` into the index at ``{work}/index``; return the index.
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append_to_index(batch, index_path, batch.sparkSession)
-
-    query = stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return spark.read.parquet(index_path)
+    A chunk that several files produced keeps the least of their ids.
+    """
+    chunks = embed(chunk_documents(readable_rows(file_stream(spark, DOC_FILES, source, files_per_batch))))
+    run_to_end(chunks, f"{work}/index", f"{work}/checkpoint")
+    index = spark.read.schema(chunks.schema).parquet(f"{work}/index")
+    return index.groupBy(*chunk_key_cols()).agg(F.min("file_id").alias("file_id"), F.min_by("embedding", "file_id").alias("embedding"))

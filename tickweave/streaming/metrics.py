@@ -18,6 +18,7 @@ from tickweave.operators.drift import BINS, CRITICAL, MIN_VALUES, WARNING
 from tickweave.operators.telemetry import LATENCY_BOUNDS, WINDOW, WINDOW_SECONDS, finish_window_metrics, timed_forecasts
 from tickweave.sources.requests import PREDICT, load_requests, normalise_ticker
 from tickweave.sources.schemas import REQUESTS
+from tickweave.streaming.files import file_stream, run_to_end
 
 METRICS_WATERMARK = "10 minutes"
 DRIFT_WATERMARK = "1 day"
@@ -47,55 +48,31 @@ def _window_aggregate(df: DataFrame) -> DataFrame:
     )
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-    exc = query.exception()
-    if exc is not None:
-        raise RuntimeError(str(exc))
+def _after(closed: DataFrame, start: str, length: str) -> Column | None:
+    """The condition on ``ts`` for rows after the last stored window, or None if none is stored."""
+    last = closed.agg((F.max(start).cast("timestamp") + F.expr(f"INTERVAL {length}")).alias("end")).first()["end"]
+    return None if last is None else F.col("ts") >= F.lit(last)
 
 
-def _final_watermark(query) -> str | None:
-    for p in reversed(query.recentProgress):
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            return wm
-    return None
-
-
-def request_metrics_stream(spark: SparkSession, source: str, work: str) -> DataFrame:
+def request_metrics_stream(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep five-minute request metrics current from the log files in ``source``.
 
     Closed windows are appended to ``{work}/windows``; the checkpoint lives in
     ``{work}/checkpoint``. Returns every window: the appended ones plus those the end of
-    the input left open.
+    the input left open. Running it again without new files returns the same rows.
     """
-    stream = spark.readStream.schema(REQUESTS).option("maxFilesPerTrigger", 1).parquet(source)
-    deduped = stream.withWatermark("ts", METRICS_WATERMARK).dropDuplicates(["request_id", "ts"])
-    agg = finish_window_metrics(_window_aggregate(_normalised(deduped)), WINDOW_SECONDS)
-    query = (
-        agg.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{work}/windows")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    closed = spark.read.schema(agg.schema).parquet(f"{work}/windows")
-    return finish(closed, spark.read.schema(REQUESTS).parquet(source), _final_watermark(query))
+    deduped = file_stream(spark, REQUESTS, source, files_per_batch).withWatermark("ts", METRICS_WATERMARK).dropDuplicates(["request_id", "ts"])
+    windows = finish_window_metrics(_window_aggregate(_normalised(deduped)), WINDOW_SECONDS)
+    run_to_end(windows, f"{work}/windows", f"{work}/checkpoint")
+    closed = spark.read.schema(windows.schema).parquet(f"{work}/windows")
+    return finish(closed, spark.read.schema(REQUESTS).parquet(source))
 
 
-def finish(closed: DataFrame, source: DataFrame, watermark: str | None) -> DataFrame:
-    """Closed windows plus the windows still open at the final watermark, computed from the source."""
-    if watermark is None:
-        open_rows = load_requests(source)
-    else:
-        wm = F.to_timestamp(F.lit(watermark))
-        open_rows = load_requests(source).where(F.window("ts", WINDOW)["end"] > wm)
-    tail = finish_window_metrics(_window_aggregate(open_rows), WINDOW_SECONDS)
-    if watermark is not None:
-        tail = tail.where(F.col("window_start") + F.expr(f"INTERVAL {WINDOW_SECONDS} SECONDS") > F.to_timestamp(F.lit(watermark)))
-    return closed.unionByName(tail)
+def finish(closed: DataFrame, source: DataFrame) -> DataFrame:
+    """The stored windows plus the later ones, still open, computed from the source."""
+    later = _after(closed, "window_start", f"{WINDOW_SECONDS} SECONDS")
+    rows = load_requests(source if later is None else source.where(later))
+    return closed.unionByName(finish_window_metrics(_window_aggregate(rows), WINDOW_SECONDS))
 
 
 # ---------------------------------------------------------------- latency drift
@@ -141,6 +118,7 @@ def _day_counts(df: DataFrame, edges: list[float]) -> DataFrame:
     )
 
 
+BASELINE_SCHEMA = "edges array<double>, counts array<bigint>, n bigint"
 DAY_SCHEMA = "day date, psi double, severity string, n_current bigint"
 GAUGE_METRIC = "forecast_latency_psi"
 
@@ -156,46 +134,35 @@ def psi_gauge_samples(days: DataFrame) -> DataFrame:
     )
 
 
-def latency_drift_stream(spark: SparkSession, source: str, work: str, baseline_end: str = BASELINE_END) -> DataFrame:
+def _stored_baseline(spark: SparkSession, source: str, path: str, end: str) -> tuple[list[float], list[int], int]:
+    """The baseline of the first run, kept at ``path``, so that later arrivals don't change it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
+        summary = baseline_edges(spark.read.schema(REQUESTS).parquet(source), end)
+        spark.createDataFrame([summary], BASELINE_SCHEMA).write.mode("overwrite").parquet(path)
+    row = spark.read.schema(BASELINE_SCHEMA).parquet(path).first()
+    return list(row["edges"]), list(row["counts"]), row["n"]
+
+
+def latency_drift_stream(spark: SparkSession, source: str, work: str, baseline_end: str = BASELINE_END, files_per_batch: int | None = None) -> DataFrame:
     """Daily PSI of forecast latency against a fixed first-week baseline, as the log streams in.
 
-    Each micro-batch writes the days the watermark closed to ``{work}/days`` and their
-    PSI gauge samples to ``{work}/psi_gauge``, both under the batch id with overwrite,
-    so a batch replayed after a restart rewrites its own rows. The checkpoint lives in
-    ``{work}/checkpoint``. Returns every scored day: the closed ones plus those the end
-    of the input left open (whose gauge samples go to ``{work}/psi_gauge/final``).
+    The baseline is computed once and kept in ``{work}/baseline``. Days that the watermark
+    closed are appended to ``{work}/days``. Returns every scored day: the closed ones plus
+    those the end of the input left open. Their gauge samples are written to
+    ``{work}/psi_gauge``. Running it again without new files returns the same rows.
     """
-    static = spark.read.schema(REQUESTS).parquet(source)
-    edges, base_counts, n_base = baseline_edges(static, baseline_end)
+    edges, base_counts, n_base = _stored_baseline(spark, source, f"{work}/baseline", baseline_end)
     if n_base < MIN_VALUES or not edges:
         return spark.createDataFrame([], DAY_SCHEMA)
-    stream = spark.readStream.schema(REQUESTS).option("maxFilesPerTrigger", 1).parquet(source)
-    rows = (
-        stream.withWatermark("ts", DRIFT_WATERMARK)
-        .dropDuplicates(["request_id", "ts"])
-        .where(_timed(stream) & (F.col("ts") >= utc_ts_literal(baseline_end)))
-    )
-    days = _day_psi(_day_counts(rows, edges), base_counts, n_base)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        path = f"{work}/days/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        psi_gauge_samples(batch.sparkSession.read.schema(DAY_SCHEMA).parquet(path)).write.mode("overwrite").parquet(
-            f"{work}/psi_gauge/batch={batch_id}"
-        )
-
-    query = days.writeStream.foreachBatch(sink).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start()
-    _run(query)
-    if query.recentProgress:
-        closed = spark.read.schema(DAY_SCHEMA).parquet(f"{work}/days/batch=*")
-    else:
-        closed = spark.createDataFrame([], DAY_SCHEMA)
-    wm = _final_watermark(query)
-    tail_rows = load_requests(static).where(_timed(static) & (F.col("ts") >= utc_ts_literal(baseline_end)))
-    if wm is not None:
-        tail_rows = tail_rows.where(F.window("ts", "1 day")["end"] > F.to_timestamp(F.lit(wm)))
-    tail = _day_psi(_day_counts(tail_rows, edges), base_counts, n_base)
-    tail.write.mode("overwrite").parquet(f"{work}/days_open")
-    tail = spark.read.schema(DAY_SCHEMA).parquet(f"{work}/days_open")
-    psi_gauge_samples(tail).write.mode("overwrite").parquet(f"{work}/psi_gauge/final")
-    return closed.unionByName(tail).where(F.col("n_current") >= MIN_VALUES)
+    stream = file_stream(spark, REQUESTS, source, files_per_batch)
+    scored = F.col("ts") >= utc_ts_literal(baseline_end)
+    rows = stream.withWatermark("ts", DRIFT_WATERMARK).dropDuplicates(["request_id", "ts"]).where(_timed(stream) & scored)
+    run_to_end(_day_psi(_day_counts(rows, edges), base_counts, n_base), f"{work}/days", f"{work}/checkpoint")
+    closed = spark.read.schema(DAY_SCHEMA).parquet(f"{work}/days")
+    later = _after(closed, "day", "1 DAY")
+    static = spark.read.schema(REQUESTS).parquet(source).where(scored if later is None else scored & later)
+    days = closed.unionByName(_day_psi(_day_counts(load_requests(static).where(_timed(static)), edges), base_counts, n_base))
+    days = days.where(F.col("n_current") >= MIN_VALUES)
+    psi_gauge_samples(days).write.mode("overwrite").parquet(f"{work}/psi_gauge")
+    return days
