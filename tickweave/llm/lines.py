@@ -13,8 +13,19 @@ MIN_DOCUMENTS = 5
 MIN_SPREAD = 0.5
 
 
+def _parsed_lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank, with its leaf in the tree and hashes of itself and its neighbours."""
+    masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")
+    spaced = F.regexp_replace(masked, r"[^\S\r\n]{2,}|[^\S\r\n ]", " ")
+    lines = F.transform(F.split(spaced, r"\r\n|\n|\r"), lambda x: F.trim(x))
+    around = F.transform(F.array(lines), lambda every: F.transform(every, lambda x, i: F.struct(x.alias("line"), F.xxhash64(F.get(every, i - 1), F.get(every, i + 1)).alias("around"))))[0]
+    # The outer form keeps Spark from computing the lines twice, once to filter empty arrays.
+    rows = docs.select("id", "mark", F.posexplode_outer(around).alias("place", "found")).select("id", "mark", "place", "found.around", "found.line")
+    return rows.where("line <> ''").withColumns({"words": F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1, "kind": F.xxhash64("line")})
+
+
 def line_templates(docs: DataFrame, leading_words: int = LEADING_WORDS, min_likeness: float = MIN_LIKENESS) -> DataFrame:
-    """The lines of ``docs(row, text)`` with their templates: ``(row, place, template, around)``.
+    """The lines of ``docs(id, mark, text)`` with their templates: ``(id, mark, place, template, around)``.
 
     A fixed tree sorts lines by their number of words, then by their first ``leading_words``.
     Words with a digit are variable and read ``<*>`` everywhere. In each leaf, the most frequent
@@ -22,20 +33,19 @@ def line_templates(docs: DataFrame, leading_words: int = LEADING_WORDS, min_like
     differ in variable words; any other line is its own template. ``around`` marks the
     neighbouring lines. Blank lines have no template.
     """
-    lines = F.transform(F.split("text", r"\r\n|\n|\r"), lambda x: F.regexp_replace(F.trim(F.regexp_replace(x, r"\s+", " ")), r"\S*[0-9]\S*", "<*>"))
-    marks = F.transform("lines", lambda x: F.xxhash64(x))
-    rows = docs.select("row", lines.alias("lines")).select("row", "lines", marks.alias("marks")).select("row", "marks", F.posexplode("lines").alias("place", "line"))
-    words = F.split("line", " ")
-    leaf = F.xxhash64(F.size(words), F.slice(words, 1, leading_words))
-    around = F.xxhash64(F.get("marks", F.col("place") - 1), F.get("marks", F.col("place") + 1))
-    rows = rows.where("line <> ''").select("row", "place", leaf.alias("leaf"), F.xxhash64("line").alias("mark"), around.alias("around"), "line")
-    rows = stored(rows, "lines")
-    kinds = rows.groupBy("leaf", "mark").agg(F.first("line").alias("line"), F.count("*").alias("seen"))
-    kinds = stored(kinds, "line-kinds")
-    top = kinds.where("seen > 1").groupBy("leaf").agg(F.max_by(F.struct("mark", "line"), F.struct("seen", "mark")).alias("top"))
-    same = F.size(F.filter(F.zip_with(F.split("line", " "), F.split("top.line", " "), lambda a, b: a == b), lambda x: x))
-    moved = kinds.join(top, "leaf").where((F.col("mark") != F.col("top.mark")) & (same >= min_likeness * F.size(F.split("line", " ")))).select("leaf", "mark", F.col("top.mark").alias("template"))
-    return rows.select("row", "place", "leaf", "mark", "around").join(moved, ["leaf", "mark"], "left").select("row", "place", F.coalesce("template", "mark").alias("template"), "around")
+    rows = _parsed_lines(docs)
+    leaf = F.xxhash64("words", F.substring_index("line", " ", leading_words))
+    rows = stored(rows.select("id", "mark", "place", "around", leaf.alias("leaf"), "kind", "line"), "lines")
+    kinds = rows.groupBy("leaf", "kind").agg(F.count("*").alias("seen"))
+    leaves = kinds.groupBy("leaf").agg(F.max_by("kind", F.struct("seen", "kind")).alias("top"), F.max("seen").alias("seen"), F.count("*").alias("kinds"))
+    leaves = stored(leaves.where("seen > 1 AND kinds > 1").select("leaf", "top"), "line-leaves")
+    # Only leaves with a repeated line and others beside it need the words of their lines.
+    near = stored(rows.join(leaves, "leaf").groupBy("leaf", "top", "kind").agg(F.first("line").alias("line")), "line-kinds")
+    tops = near.where("kind = top").select("leaf", F.col("line").alias("model"))
+    same = F.size(F.filter(F.zip_with(F.split("line", " "), F.split("model", " "), lambda a, b: a == b), lambda x: x))
+    moved = near.where("kind <> top").join(tops, "leaf").where(same >= min_likeness * F.size(F.split("line", " ")))
+    moved = stored(moved.select("leaf", "kind", F.col("top").alias("template")), "moved-lines")
+    return rows.drop("line").join(moved, ["leaf", "kind"], "left").select("id", "mark", "place", F.coalesce("template", "kind").alias("template"), "around")
 
 
 def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_spread: float = MIN_SPREAD, leading_words: int = LEADING_WORDS, min_likeness: float = MIN_LIKENESS) -> DataFrame:
@@ -48,18 +58,21 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, mi
     Returns all columns, with the shorter ``text``, its length in ``n_chars`` if there is such
     a column, and the new ``n_lines`` and ``n_dropped`` (existing ones are replaced). Rows
     never disappear: a text of boilerplate alone becomes empty. Null texts stay null, with no
-    lines. Repeated rows are treated alike. An empty table gives an empty result.
+    lines. Repeated rows are treated alike. An empty table gives an empty result. ``docs`` is
+    read twice and must give the same rows each time.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "text", F.struct(*[F.col(f"`{c}`") for c in kept if c != "text"], F.lit(0).alias("_end")).alias("rest")), "line-documents")
-    lines = stored(line_templates(rows.select("row", "text"), leading_words, min_likeness), "line-templates")
+    key = [F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("mark")]
+    lines = stored(line_templates(docs.select(*key, "text"), leading_words, min_likeness), "line-templates")
     places = lines.groupBy("template", "around").agg(F.count("*").alias("n"))
     recurring = places.groupBy("template").agg(F.count("*").alias("settings"), F.sum("n").alias("n")).where((F.col("settings") >= min_documents) & (F.col("settings") >= min_spread * F.col("n")))
-    dropped = lines.join(recurring.select("template"), "template", "left_semi").groupBy("row").agg(F.collect_list("place").alias("dropped"))
+    recurring = stored(recurring.select("template"), "recurring-templates")
+    dropped = stored(lines.join(recurring, "template", "left_semi").groupBy("id", "mark").agg(F.collect_set("place").alias("dropped")), "dropped-lines")
     parts = F.regexp_extract_all("text", F.lit(r"[^\r\n]*(?:\r\n|\n|\r)|[^\r\n]+$"), F.lit(0))
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(F.filter(parts, lambda x, i: ~F.array_contains("dropped", i)), ""))
     n_lines = F.when(F.length("text") > 0, F.regexp_count("text", F.lit(r"\r\n|\n|\r")) + 1).otherwise(0)
-    cut = rows.join(dropped, "row", "left").select("rest", text.alias("text"), n_lines.cast("long").alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+    rows = docs.select(*key, "text", F.struct(*[F.col(f"`{c}`") for c in kept if c != "text"], F.lit(0).alias("_end")).alias("rest"))
+    cut = rows.join(dropped, ["id", "mark"], "left").select("rest", text.alias("text"), n_lines.cast("long").alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
     return cut.select(*[{"text": F.col("text"), "n_chars": F.length("text").cast("long")}.get(c, F.col(f"rest.`{c}`")).alias(c) for c in kept], "n_lines", "n_dropped")
 
 

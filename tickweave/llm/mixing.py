@@ -156,13 +156,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 
     ``text`` holds the words with the white space after them and ``n_chars``, if there, its length.
     """
-    rows = docs.select(F.struct("*").alias("_doc"), "doc_id", "text", "source", F.monotonically_increasing_id().alias("row"))
-    rows = stored(rows, "mix-input")
-    _, pieces = mix_sources(rows, row_col="row")
+    rows = stored(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("row")), "mix-input")
+    _, pieces = mix_sources(rows.select("row", "_doc.doc_id", "_doc.text", "_doc.source"), row_col="row")
     taken = pieces.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("slot", "first_word", "words"))).alias("_taken"))
-    rows = rows.select("_doc", "row", F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0)).alias("_words"))
-    texts = F.transform("_taken", lambda t: F.array_join(F.slice("_words", (t["first_word"] + 1).cast("int"), t["words"].cast("int")), ""))
-    cut = rows.join(taken, "row").select("_doc", F.explode(texts).alias("_text"))
+    words = F.regexp_extract_all("_doc.text", F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    # The words are bound once for all the runs taken from a document.
+    texts = F.transform(F.array(words), lambda w: F.transform("_taken", lambda t: F.array_join(F.slice(w, (t["first_word"] + 1).cast("int"), t["words"].cast("int")), "")))[0]
+    cut = rows.join(taken, "row").select("_doc", F.explode_outer(texts).alias("_text"))
     return cut.select(*[{"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}.get(c, F.col(f"_doc.`{c}`")).alias(c) for c in docs.columns])
 
 
