@@ -15,9 +15,9 @@ MIN_SPREAD = 0.5
 
 def _parsed_lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its leaf in the tree and hashes of itself and its neighbours."""
-    masked = F.regexp_replace("text", r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")
-    spaced = F.regexp_replace(masked, r"[^\S\r\n]{2,}|[^\S\r\n ]", " ")
-    lines = F.transform(F.split(spaced, r"\r\n|\n|\r"), lambda x: F.trim(x))
+    spaced = F.regexp_replace("text", r"[ \t\x0B\f]{2,}|[\t\x0B\f]", " ")
+    masked = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+    lines = F.transform(F.split(spaced, r"\r\n|\n|\r"), lambda x: F.trim(F.when(x.rlike("[0-9]"), F.regexp_replace(x, masked, "<*>")).otherwise(x)))
     around = F.transform(F.array(lines), lambda every: F.transform(every, lambda x, i: F.struct(x.alias("line"), F.xxhash64(F.get(every, i - 1), F.get(every, i + 1)).alias("around"))))[0]
     # The outer form keeps Spark from computing the lines twice, once to filter empty arrays.
     rows = docs.select("id", "mark", F.posexplode_outer(around).alias("place", "found")).select("id", "mark", "place", "found.around", "found.line")
