@@ -70,9 +70,14 @@ def latency_buckets(requests: DataFrame) -> DataFrame:
     return agg.select(F.inline(entries), F.coalesce(F.col("total_sum"), F.lit(0.0)).alias("total_sum"), "total_count")
 
 
+def forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw forecast requests. Copies are identical, so the filter can reach the scan before they are merged."""
+    return read_table(spark, folder, "requests").where(F.col("endpoint") == PREDICT)
+
+
 def latency_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative latency histogram of successful forecast requests."""
-    return latency_buckets(load_requests(read_table(spark, folder, "requests")))
+    return latency_buckets(load_requests(forecast_requests(spark, folder)))
 
 
 def bucket_quantile(q: float, cumulative: Sequence[Column], total: Column, bounds: Sequence[float] = LATENCY_BOUNDS) -> Column:
@@ -140,7 +145,7 @@ def ticker_ranking(requests: DataFrame, top: int = 10) -> DataFrame:
 
 def top_tickers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Ten most requested forecast tickers per day."""
-    return ticker_ranking(load_requests(read_table(spark, folder, "requests")))
+    return ticker_ranking(load_requests(forecast_requests(spark, folder)))
 
 
 def request_validation(raw: DataFrame) -> DataFrame:

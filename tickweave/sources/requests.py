@@ -88,7 +88,8 @@ def append_request_log(spark: SparkSession, raw: DataFrame, table_path: str) ->
     if fs.exists(hpath):
         stored = spark.read.parquet(table_path).select("request_id")
         fresh = fresh.join(stored, "request_id", "left_anti")
-    fresh.repartition("day").write.mode("append").partitionBy("day").parquet(table_path)
+    # Rebalancing gathers each day's rows and splits a busy day over several tasks by size.
+    fresh.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table_path)
 
 
 # Reference SQL (DuckDB) for the request log rules.
