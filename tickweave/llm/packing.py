@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,60 +22,68 @@ END_ID = 2
 WINDOW_TOKENS = 4096
 PIECE_TOKENS = 512
 GROUP_TOKENS = 1 << 21
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_RUNS = 1_000_000
 BATCH_TEXTS = 256
 
 
 class WordEncoder:
-    """Token ids of whole texts, from remembered ids of their parts between spaces and line feeds.
+    """Token ids of whole texts, from remembered ids of their runs of letters and of signs.
 
-    For tokenizers that drop white space, lower the case, encode each run of letters by itself
-    and map other bytes to characters (byte level). Latin words with plain punctuation behind
-    them go straight to the tokenizer's model, many at a time; all else goes through the whole
-    tokenizer.
+    For tokenizers that lower the case, encode each run of letters, each digit and each run of
+    other signs by itself, drop white space and map bytes to characters. Parts between spaces
+    that hold more than ASCII and accented Latin letters go through the whole tokenizer.
+    Ids are little-endian integers of type ``id_type``: 16 bits where the vocabulary fits.
     """
 
-    _LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    _RUN = re.compile(r"[a-zß-öø-ÿ]+|'(?:s|t|re|ve|m|ll|d)|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+    _OTHER = re.compile(r"[^\t\n\r -~À-ÖØ-öø-ÿ]")
+    _OTHER_PART = re.compile(r"((?<![^ \n])[\t\r!-~À-ÖØ-öø-ÿ]*+[^\t\n\r -~À-ÖØ-öø-ÿ][^ \n]*+)")
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = Tokenizer(self.tokenizer.model)
-        self.words.pre_tokenizer = WhitespaceSplit()
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.runs = Tokenizer(self.tokenizer.model)
+        self.runs.pre_tokenizer = WhitespaceSplit()
         bytes_of = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.letters = {c: bytes_of(chr(c))[0][0] for c in range(0xDF, 0x100)}
-        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a word
-        self.last[[n for word, n in self.tokenizer.get_vocab().items() if word.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
-        #: Ids by part; those of Latin runs as the model reads them stand behind a line feed.
-        self.known: dict[str, bytes] = {"": b""}
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that end a run
+        self.last[[n for run, n in self.tokenizer.get_vocab().items() if run.endswith(self.tokenizer.model.end_of_word_suffix)]] = True
+        self.id_type = "<u2" if len(self.last) <= 1 << 16 else "<u4"
+        #: Ids by run; what the whole tokenizer reads stands behind a line feed.
+        self.known: dict[str, bytes] = {}
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        self._learn(set().union(*split).difference(known))
-        return [b"".join([known[p] for p in parts]) for parts in split]
-
-    def _learn(self, parts: set[str]) -> None:
-        known, pairs = self.known, []
-        for part in parts:
-            word = part.rstrip(".,!?;:|")
-            if word.isascii() and word.isalpha():
-                pairs.append((part, word.lower(), part[len(word) :]))
-            elif self._LATIN.fullmatch(word):
-                pairs.append((part, "\n" + word.lower().translate(self.letters), part[len(word) :]))
-            else:
-                known[part] = array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
-        new = list({run for _, word, tail in pairs for run in (word, tail) if run not in known})
-        lines = [new[a : a + 200] for a in range(0, len(new), 200)]
-        for line, found in zip(lines, self.words.encode_batch_fast([" ".join([x.lstrip("\n") for x in line]) for line in lines], add_special_tokens=False)):
-            ids, at = np.array(found.ids, "<u4"), 0
+        """The ids of each text."""
+        if len(self.known) > REMEMBERED_RUNS:
+            self.known = {}
+        split = [self._split(text) for text in texts]
+        found = [list(map(self.known.get, runs)) for runs in split]
+        gaps = [[i for i, ids in enumerate(line) if ids is None] if None in line else [] for line in found]
+        self._learn(list({runs[i] for runs, at in zip(split, gaps) for i in at}))
+        for runs, line, at in zip(split, found, gaps):
+            for i in at:
+                line[i] = self.known[runs[i]]
+        return [b"".join(line) for line in found]
+
+    def _split(self, text: str) -> list[str]:
+        if any(token in text for token in self.special):
+            return ["\n" + text]
+        if not self._OTHER.search(text):
+            return self._RUN.findall(text.lower())
+        return [run for n, part in enumerate(self._OTHER_PART.split(text)) for run in (["\n" + part] if n % 2 else self._RUN.findall(part.lower()))]
+
+    def _learn(self, runs: list[str]) -> None:
+        width = np.dtype(self.id_type).itemsize
+        for run in runs:
+            if run[0] == "\n":
+                self.known[run] = np.array(self.tokenizer.encode(run[1:], add_special_tokens=False).ids, self.id_type).tobytes()
+        runs = [run for run in runs if run[0] != "\n"]
+        lines = [runs[a : a + 200] for a in range(0, len(runs), 200)]
+        for line, found in zip(lines, self.runs.encode_batch_fast([" ".join(line).translate(self.letters) for line in lines], add_special_tokens=False)):
+            ids, at = np.array(found.ids, self.id_type), 0
             packed = ids.tobytes()
-            for run, stop in zip(line, (4 * np.flatnonzero(self.last[ids]) + 4).tolist(), strict=True):
-                known[run], at = packed[at:stop], stop
-        for part, word, tail in pairs:
-            known[part] = known[word] + known[tail]
+            for run, stop in zip(line, (width * np.flatnonzero(self.last[ids]) + width).tolist(), strict=True):
+                self.known[run], at = packed[at:stop], stop
 
 
 @lru_cache(maxsize=1)
@@ -88,18 +95,20 @@ def _encoder(definition: str) -> WordEncoder:
 def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
     """``(row, doc_id, source, ids, tokens)``: the ids of each whole text and ``end_id`` behind it.
 
-    A null text has only the end id. ``ids`` holds little-endian 32-bit integers.
+    A null text has only the end id. ``ids`` holds little-endian integers of
+    ``len(ids) / tokens`` bytes.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(definition.value), np.array([end_id], "<u4").tobytes()
+        encoder = _encoder(definition.value)
+        end = np.array([end_id], encoder.id_type).tobytes()
         for part in parts:
             for at in range(0, part.num_rows, BATCH_TEXTS):
                 rows = part.slice(at, BATCH_TEXTS)
                 ids = [x + end for x in encoder.encode_all([t or "" for t in rows.column("text").to_pylist()])]
-                columns = [rows.column("row"), rows.column("doc_id"), rows.column("source"), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64())]
+                columns = [rows.column("row"), rows.column("doc_id"), rows.column("source"), pa.array(ids, pa.binary()), pa.array([len(x) // len(end) for x in ids], pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "source", "ids", "tokens"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
@@ -194,6 +203,7 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TO
         documents = documents.sort_by("row")
         named = account["source"].to_pylist()
         lengths, ids = documents["tokens"].to_pylist(), documents["ids"]
+        width = len(ids[0].as_buffer()) // lengths[0]
         cut = fill_windows(lengths, documents["source"].to_pylist(), dict(zip(named, account["share"].to_pylist())), dict(zip(named, account["carried"].to_pylist())), window, piece)
         at = pa.array([c[0] for c in cut], pa.int64())
         first = documents["group"][0].as_py() << 32
@@ -201,7 +211,7 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, window: int = WINDOW_TO
             "doc_id": documents["doc_id"].take(at),
             "start": pa.array([c[1] for c in cut], pa.int64()),
             "length": pa.array([c[2] for c in cut], pa.int64()),
-            "ids": pa.array([ids[c[0]].as_buffer()[4 * c[1] : 4 * (c[1] + c[2])].to_pybytes() for c in cut], pa.binary()),
+            "ids": pa.array([np.frombuffer(ids[c[0]].as_buffer(), f"<u{width}", c[2], width * c[1]).astype("<u4").tobytes() for c in cut], pa.binary()),
             "doc_tokens": documents["tokens"].take(at),
             "sequence_id": pa.array([first + c[3] for c in cut], pa.int64()),
             "offset": pa.array([c[4] for c in cut], pa.int64()),
