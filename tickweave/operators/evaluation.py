@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import strip_ws
+from tickweave.functions.timecols import utc_date
 from tickweave.operators.retrieval import current_chunks, embed, nearest_chunks, question_vectors
 from tickweave.sources.tables import read_table
 
@@ -237,6 +238,22 @@ def trace_steps(spark: SparkSession, folder: str) -> DataFrame:
     return trace_step_rows(read_table(spark, folder, "agent_traces"))
 
 
+def daily_tool_usage(traces: DataFrame) -> DataFrame:
+    """Calls of each tool per UTC day of successful traces, the traces that made them, and their share of the day.
+
+    Calls are counted per trace first, so no distinct count is needed.
+    """
+    ok = traces.where(F.col("success") == F.lit(True))
+    steps = ok.select("trace_id", utc_date(F.col("started_at")).alias("day"), F.explode("steps.tool").alias("tool"))
+    per_trace = steps.groupBy("day", "tool", "trace_id").agg(F.count(F.lit(1)).alias("n"))
+    usage = per_trace.groupBy("day", "tool").agg(F.sum("n").alias("calls"), F.count(F.lit(1)).alias("traces"))
+    return usage.withColumn("share", F.col("calls") / F.sum("calls").over(Window.partitionBy("day")))
+
+
+def agent_tool_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily use of each tool by the recorded successful agent runs."""
+    return daily_tool_usage(read_table(spark, folder, "agent_traces"))
+
 
 # Reference SQL (DuckDB) for judge parsing, the A/B grid and trace steps.
 def _score(path: str) -> str:
@@ -278,3 +295,13 @@ SELECT trace_id, CAST(i - 1 AS INTEGER) AS step_no, steps[i].tool AS tool, steps
 FROM agent_traces, range(1, len(steps) + 1) t(i)
 WHERE success
 """
+
+TOOL_USAGE_SQL = """
+WITH s AS (
+    SELECT trace_id, CAST(make_timestamp(epoch_us(started_at)) AS DATE) AS day, unnest(list_transform(steps, lambda x: x.tool)) AS tool
+    FROM agent_traces WHERE success
+)
+SELECT day, tool, count(*) AS calls, count(DISTINCT trace_id) AS traces,
+    count(*) / CAST(sum(count(*)) OVER (PARTITION BY day) AS DOUBLE) AS share
+FROM s GROUP BY day, tool
+"""

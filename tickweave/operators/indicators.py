@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.recurrence import exponential_smoothing
-from tickweave.sources.bars import CLEAN_BARS_CTE, daily_bars_load, trailing_period, validate_bars
+from tickweave.sources.bars import CLEAN_BARS_CTE, daily_bars_load, latest_versions, trailing_period, validate_bars
+from tickweave.sources.tables import read_table
 
 # Model input features, in the model's column order (position 0 is the target).
 FEATURE_ORDER = (
@@ -112,6 +113,44 @@ def feature_store_build(spark: SparkSession, folder: str) -> DataFrame:
     return feature_rows(daily_bars_load(spark, folder))
 
 
+#: Rules of the feature contract: a row breaks one whose condition is not true.
+FEATURE_CONTRACT = {
+    "close_positive": "coalesce(close > 0 AND NOT isnan(close), false)",
+    "volume_nonnegative": "coalesce(volume >= 0 AND NOT isnan(volume), false)",
+    "rsi_range": "rsi_14 IS NULL OR isnan(rsi_14) OR rsi_14 BETWEEN 0 AND 100",
+}
+RSI_BARS = 14
+
+
+def unscreened_features(raw: DataFrame) -> DataFrame:
+    """Each day's bar as landed, whatever its values, with the RSI over the bars that have a close.
+
+    Bars without a close form a series of their own, so one pass gives all rows.
+    """
+    bars = latest_versions(raw).withColumn("_priced", F.col("close").isNotNull() & ~F.isnan("close"))
+    rows = technical_indicators(bars, ["symbol", "_priced"])
+    rsi = F.when(F.col("_priced") & (F.col("rn") >= RSI_BARS), F.col("rsi_14"))
+    return rows.select(*bars.columns, rsi.alias("rsi_14")).drop("_priced")
+
+
+def feature_violation_counts(rows: DataFrame) -> DataFrame:
+    """Feature rows that break each rule of the feature contract; all rules are listed."""
+    totals = rows.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(~F.expr(ok)).alias(name) for name, ok in FEATURE_CONTRACT.items()])
+    stacked = F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("violations")) for n in FEATURE_CONTRACT])
+    return totals.select(F.inline(stacked), "rows").select("rule", "violations", "rows")
+
+
+def feature_quarantine(rows: DataFrame) -> DataFrame:
+    """Feature rows that break a rule, with the names of all rules they break."""
+    failed = F.array_compact(F.array(*[F.when(~F.expr(ok), F.lit(name)) for name, ok in FEATURE_CONTRACT.items()]))
+    return rows.withColumn("failed_rules", failed).where(F.size("failed_rules") > 0)
+
+
+def feature_contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the feature rows of unscreened bars that break each rule of the feature contract."""
+    return feature_violation_counts(unscreened_features(read_table(spark, folder, "bars")))
+
+
 def write_feature_table(bars: DataFrame, out_path: str) -> None:
     """Validate bars, compute the feature table and overwrite it at ``out_path``.
 

@@ -22,6 +22,8 @@ SEQUENCE_LENGTH = 60
 HORIZON = 5
 TRAIN_RATIO = 0.8
 VAL_RATIO = 0.1
+#: Spread up to which values count as equal, relative to the larger of them or to 1.
+ROUNDING = 1e-12
 
 
 def _per_feature_sql(features: DataFrame, columns: Sequence[str], keys: Sequence[str], stats: dict[str, str], tail: str) -> DataFrame:
@@ -47,6 +49,30 @@ def minmax_scaler(features: DataFrame, columns: Sequence[str] = FEATURE_ORDER, k
     )
 
 
+def training_row_scaler(
+    features: DataFrame, length: int = SEQUENCE_LENGTH, horizon: int = HORIZON, columns: Sequence[str] = FEATURE_ORDER, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """Min-max scaler fitted on training rows alone, so later prices don't leak into the input.
+
+    Training rows reach up to the target of the last training sample. A range that is only
+    rounding noise counts as 1. Series without a training sample have no scaler.
+    """
+    samples = F.greatest(F.col("_n") - (length + horizon - 1), F.lit(0)).cast("double")
+    train = F.floor(samples * F.lit(TRAIN_RATIO))
+    rows = _indexed(features, keys).where((train >= 1) & (F.col("_i") <= train + length + horizon - 1))
+    noise = f"{ROUNDING} * greatest(1.0D, abs(data_min), abs(data_max))"
+    scale = f"1.0D / CASE WHEN data_max - data_min <= {noise} THEN 1.0D ELSE data_max - data_min END"
+    return _per_feature_sql(
+        rows, columns, keys, {"data_min": "min({c})", "data_max": "max({c})", "n_rows": "count(*)"},
+        f"data_min, data_max, {scale} AS scale, -data_min * ({scale}) AS offset, n_rows",
+    )
+
+
+def train_only_scaler(spark: SparkSession, folder: str) -> DataFrame:
+    """Min-max scaling fitted per symbol on the training part of the feature table."""
+    return training_row_scaler(feature_rows(daily_bars_load(spark, folder)))
+
+
 def standard_scaler(features: DataFrame, columns: Sequence[str] = FEATURE_ORDER, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Z-score scaler per symbol and feature in scale/offset form (population std; 1 when std is 0)."""
     scale = "CASE WHEN std = 0 THEN 1.0D ELSE 1.0D / std END"
@@ -185,6 +211,20 @@ FROM long GROUP BY symbol, feature
 """
 )
 
+TRAIN_ONLY_SCALER_SQL = _with_features(
+    f", long AS ({_LONG_FEATURES})"
+    + """
+, i AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, feature ORDER BY ts) AS i,
+        floor((count(*) OVER (PARTITION BY symbol, feature) - 64) * 0.8) AS k
+    FROM long
+), s AS (
+    SELECT symbol, feature, min(value) AS lo, max(value) AS hi, count(*) AS n FROM i WHERE k >= 1 AND i <= k + 64 GROUP BY symbol, feature
+), r AS (SELECT *, CASE WHEN hi - lo <= 1e-12 * greatest(1.0, abs(lo), abs(hi)) THEN 1.0 ELSE 1.0 / (hi - lo) END AS scale FROM s)
+SELECT symbol, feature, lo AS data_min, hi AS data_max, scale, -lo * scale AS offset, n AS n_rows FROM r
+"""
+)
+
 SPLIT_LOSS_SQL = _with_features(
     """
 , sc AS (

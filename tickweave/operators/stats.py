@@ -130,6 +130,27 @@ def return_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return density_histogram(feature_rows(daily_bars_load(spark, folder)))
 
 
+CURVE_POINTS = 200
+
+
+def normal_curve(values: DataFrame, value: str = "daily_return", points: int = CURVE_POINTS, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Density of the normal curve fitted to each group, at evenly spaced points over its range.
+
+    Groups with fewer than two values or with equal values only have no curve.
+    """
+    v = values.where(F.col(value).isNotNull() & ~F.isnan(value))
+    fit = v.groupBy(*keys).agg(F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_std"), F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    at = fit.where("_lo < _hi AND _std > 0").withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
+    at = at.withColumn("x", F.when(F.col("point") == points, F.col("_hi")).otherwise(F.col("_lo") + (F.col("point") - 1) * (F.col("_hi") - F.col("_lo")) / (points - 1)))
+    z = (F.col("x") - F.col("_mean")) / F.col("_std")
+    return at.select(*keys, "point", "x", (F.exp(-z * z / 2) / (F.col("_std") * math.sqrt(2 * math.pi))).alias("density"))
+
+
+def return_normal_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Normal curve fitted to each symbol's daily returns, to lay over their histogram."""
+    return normal_curve(feature_rows(daily_bars_load(spark, folder)))
+
+
 # ---------------------------------------------------------------- Q-Q
 
 
@@ -517,6 +538,16 @@ FROM m
 """
 )
 
+NORMAL_CURVE_SQL = _with_features(
+    """
+, f AS (
+    SELECT symbol, avg(daily_return) AS mu, stddev_samp(daily_return) AS sd, min(daily_return) AS lo, max(daily_return) AS hi
+    FROM features GROUP BY symbol HAVING count(*) > 1 AND min(daily_return) < max(daily_return)
+), g AS (SELECT *, lo + (i - 1) * (hi - lo) / 199 AS x FROM f, range(1, 201) t(i))
+SELECT symbol, CAST(i AS INTEGER) AS point, x, exp(-0.5 * power((x - mu) / sd, 2)) / (sd * sqrt(2 * pi())) AS density FROM g
+"""
+)
+
 IQR_OUTLIERS_SQL = _with_features(
     """
 , long AS (

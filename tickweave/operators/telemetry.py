@@ -172,6 +172,25 @@ def request_validate(spark: SparkSession, folder: str) -> DataFrame:
     return request_validation(read_table(spark, folder, "requests"))
 
 
+QUESTION_CHARS = (3, 4096)
+
+
+def question_validation(traces: DataFrame, bounds: tuple[int, int] = QUESTION_CHARS) -> DataFrame:
+    """Agent requests with the length of their question and whether the service accepts it.
+
+    Only the length counts here, white space included; ``input_screen`` judges the content.
+    """
+    chars = F.length("question")
+    valid = F.coalesce(chars.between(*bounds), F.lit(False))
+    reason = F.when(chars.isNull(), F.lit("question_missing")).when(~valid, F.lit("question_length"))
+    return traces.where(F.col("run_kind") == "api").select("trace_id", chars.alias("n_chars"), valid.alias("valid"), reason.alias("reason"))
+
+
+def agent_request_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Length check of the question of every recorded agent request."""
+    return question_validation(read_table(spark, folder, "agent_traces"))
+
+
 # Gauge colour bands: metric -> (yellow from, red from).
 GAUGE_BANDS = {"model_drift_psi": (0.1, 0.2), "prediction_error_absolute": (1.0, 3.0)}
 
@@ -207,6 +226,14 @@ FROM req WHERE endpoint = '/predict'
 """
 )
 
+QUESTION_VALIDATE_SQL = """
+SELECT trace_id, CAST(length(question) AS INTEGER) AS n_chars,
+    question IS NOT NULL AND length(question) >= 3 AND length(question) <= 4096 AS valid,
+    CASE WHEN question IS NULL THEN 'question_missing'
+         WHEN length(question) < 3 OR length(question) > 4096 THEN 'question_length' END AS reason
+FROM agent_traces WHERE run_kind = 'api'
+"""
+
 REQUEST_COUNTS_SQL = (
     "WITH " + REQUESTS_CTE + """
 SELECT 'ticker_status' AS level, endpoint, ticker, status, count(*) AS requests FROM req WHERE endpoint = '/predict' GROUP BY ALL

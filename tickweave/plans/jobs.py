@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickweave.operators.drift import drift_flags, drift_report
 from tickweave.operators.evaluation import ab_grid, eval_dataset, grid_counts, parse_replies, retrieval_scores, summarise_retrieval, summarise_scores
 from tickweave.operators.forecast import append_forecast_log, publish_forecasts, write_model_table
-from tickweave.operators.indicators import feature_rows, write_feature_table
+from tickweave.operators.indicators import feature_quarantine, feature_rows, unscreened_features, write_feature_table
 from tickweave.operators.prepare import write_training_data
 from tickweave.operators.registry import register_runs
 from tickweave.operators.retrieval import refresh_index
@@ -43,6 +43,13 @@ def build_feature_store(spark: SparkSession, folder: str, out: str) -> DataFrame
     return spark.read.parquet(f"{out}/features")
 
 
+def quarantine_features(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Feature rows of unscreened bars that break the feature contract, at ``{out}/features_quarantine``."""
+    rows = unscreened_features(read_table(spark, folder, "bars"))
+    feature_quarantine(rows).write.mode("overwrite").parquet(f"{out}/features_quarantine")
+    return spark.read.parquet(f"{out}/features_quarantine")
+
+
 def build_training_data(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Scaler table ``{out}/scaler`` and sample table ``{out}/samples`` from the feature rows."""
     feats = feature_rows(clean_bars(validate_bars(read_table(spark, folder, "bars"))))
