@@ -110,7 +110,8 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
     counts = rows.groupBy("lang").count()
     share = training_rows / max(1, counts.count())
-    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))).join(counts, "lang").where(F.col("draw") * F.col("count") < share)
+    # One row per language, far less than the model of one weight per n-gram and language.
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))).join(F.broadcast(counts), "lang").where(F.col("draw") * F.col("count") < share)
     sample = drawn.select("text", "lang").limit(2 * training_rows).mapInArrow(batches, "grams binary, lang string").toPandas()
     sample = sample[sample.grams.map(any).astype(bool)].sort_values(["grams", "lang"])
     return fit_kernel_ridge([bytes(x) for x in sample.grams], sample.lang.tolist()) if len(sample) else None
