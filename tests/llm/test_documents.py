@@ -83,6 +83,20 @@ def test_recurring_lines_go_and_copied_documents_stay(spark):
     assert got[90].text is None and got[91].text == "" and got[91].n_lines == 0
 
 
+def test_lines_recur_by_the_number_of_different_documents(spark):
+    footer = "\n\nWritten for you\nAll about gardens\n\nLes."
+    footed = [(n, _prose(n, 30) + footer) for n in range(6)]
+    copied = [(100 + n, _prose(200, 30) + footer) for n in range(20)]
+    refrain = "\n".join(f"{_prose(300 + n, 12)}\nla la la" for n in range(7))
+    body = _prose(400, 200).split()
+    near = ["\n".join(" ".join([*body[:at], f"new{'abcdefgh'[n]}", *body[at:]][k : k + 20]) for k in range(0, 201, 20)) for n, at in enumerate(range(185, 193))]
+    docs = spark.createDataFrame([*footed, *copied, (300, refrain), *[(400 + n, t) for n, t in enumerate(near)]], "doc_id long, text string")
+    got = {r.doc_id: r for r in drop_recurring_lines(docs).collect()}
+    assert all(got[d].text.strip() == t.removesuffix(footer) and got[d].n_dropped == 3 for d, t in [*footed, *copied])
+    assert got[300].text == refrain
+    assert [got[400 + n].text for n in range(len(near))] == near
+
+
 def test_license_notices(spark):
     texts = [
         "Some text. All  Rights-Reserved! all rights reserved",
