@@ -97,6 +97,16 @@ def test_lines_recur_by_the_number_of_different_documents(spark):
     assert [got[400 + n].text for n in range(len(near))] == near
 
 
+def test_templates_have_variable_words_without_digits(spark):
+    names = ["Ana", "Bob", "Cid", "Dora", "Eva", "Finn"]
+    by = [f"This article was written by {name} for readers of the Daily News" for name in names]
+    seen = [f"This article was first seen in {name} and then sent around town" for name in names]
+    other = "This article was never like any other one that we had read"
+    docs = spark.createDataFrame([(n, f"{_prose(n, 30)}\n{line}") for n, line in enumerate([*by, *seen, other])], "doc_id long, text string")
+    got = {r.doc_id: r.n_dropped for r in drop_recurring_lines(docs).collect()}
+    assert got == {n: int(n < 12) for n in range(13)}
+
+
 def test_license_notices(spark):
     texts = [
         "Some text. All  Rights-Reserved! all rights reserved",

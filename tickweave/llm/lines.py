@@ -31,24 +31,28 @@ def line_templates(docs: DataFrame, leading_words: int = LEADING_WORDS, min_like
     """The lines of ``docs(id, mark, text)`` with their templates: ``(id, mark, place, template, chars)``.
 
     A fixed tree sorts lines by their number of words, then by their first ``leading_words``.
-    Words with a digit are variable and read ``<*>`` everywhere. In each leaf, the most frequent
-    line is the template. Lines that share ``min_likeness`` of its words belong to it and
-    differ in variable words; any other line is its own template. ``chars`` is
-    the length of the line. Blank lines have no template.
+    Words with a digit are variable and read ``<*>`` everywhere. In each leaf, words are counted
+    at their position over the different lines. A line shares the template of others if
+    ``min_likeness`` of its words are common there; words in no more than half as many lines
+    are variable. So a leaf can have several templates, and a line unlike all others is its own.
+    ``chars`` is the length of the line. Blank lines have no template.
     """
     rows = _parsed_lines(docs)
     leaf = F.xxhash64("words", F.substring_index("line", " ", leading_words))
     rows = stored(rows.select("id", "mark", "place", F.length("line").alias("chars"), leaf.alias("leaf"), "kind", "line"), "lines")
-    kinds = rows.groupBy("leaf", "kind").agg(F.count("*").alias("seen"))
-    leaves = kinds.groupBy("leaf").agg(F.max_by("kind", F.struct("seen", "kind")).alias("top"), F.max("seen").alias("seen"), F.count("*").alias("kinds"))
-    leaves = stored(leaves.where("seen > 1 AND kinds > 1").select("leaf", "top"), "line-leaves")
-    # Only leaves with a repeated line and others beside it need the words of their lines.
-    near = stored(rows.join(leaves, "leaf").groupBy("leaf", "top", "kind").agg(F.first("line").alias("line")), "line-kinds")
-    tops = near.where("kind = top").select("leaf", F.col("line").alias("model"))
-    same = F.size(F.filter(F.zip_with(F.split("line", " "), F.split("model", " "), lambda a, b: a == b), lambda x: x))
-    moved = near.where("kind <> top").join(tops, "leaf").where(same >= min_likeness * F.size(F.split("line", " ")))
-    moved = stored(moved.select("leaf", "kind", F.col("top").alias("template")), "moved-lines")
-    return rows.drop("line").join(moved, ["leaf", "kind"], "left").select("id", "mark", "place", F.coalesce("template", "kind").alias("template"), "chars")
+    leaves = rows.select("leaf", "kind").distinct().groupBy("leaf").count().where("count > 1").select("leaf")
+    # Only leaves with several lines need the words of their lines.
+    near = rows.join(stored(leaves, "line-leaves"), "leaf").groupBy("leaf", "kind").agg(F.first("line").alias("line"))
+    words = stored(near.select("leaf", "kind", F.posexplode(F.split("line", " ")).alias("at", "word")), "line-words")
+    counts = stored(words.groupBy("leaf", "at", "word").agg(F.count("*").alias("n")), "word-counts")
+    usual = counts.groupBy("leaf", "at").agg(F.max_by("word", F.struct("n", "word")).alias("usual"))
+    found = words.join(counts.join(usual, ["leaf", "at"]), ["leaf", "at", "word"])
+    found = found.groupBy("leaf", "kind").agg(F.sort_array(F.collect_list(F.struct("at", "word", "n", "usual"))).alias("found"))
+    alike = F.get(F.sort_array(F.col("found.n"), asc=False), (F.ceil(min_likeness * F.size("found")) - 1).cast("int"))
+    # A variable word reads as the usual one of its position, so all lines of a template give one hash.
+    template = F.xxhash64("leaf", F.transform("found", lambda w: F.when(2 * w["n"] > F.col("alike"), w["word"]).otherwise(w["usual"])))
+    shared = stored(found.withColumn("alike", alike).select("leaf", "kind", template.alias("template")), "shared-templates")
+    return rows.drop("line").join(shared, ["leaf", "kind"], "left").select("id", "mark", "place", F.coalesce("template", "kind").alias("template"), "chars")
 
 
 def _copied_documents(docs: DataFrame) -> DataFrame:
