@@ -129,6 +129,14 @@ def test_license_notices(spark):
     ]
 
 
+def test_license_notices_that_wrap(spark):
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    texts = [_prose(n, n) + "\n" + text + "\n" + _prose(n + 1, 50) for text in (mit, bsd) for n in range(0, 60, 7)]
+    got = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["mit"] * 9 + ["bsd"] * 9
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     model = learn_languages(docs.where(~held_out()))

@@ -63,8 +63,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     (those of matching templates too) and ``score``. Labels are distinct, sorted and joined by
     commas. The score is 1 with a phrase, else the largest share of a template's words found.
 
-    A block is a line or sentence. It matches a template if it holds ``containment`` of the
-    template's distinct words. The join is exact. Template words are ordered by how many texts
+    Blocks are overlapping windows of words, twice as long as the longest template, so a notice
+    lies whole in one of them wherever its lines break. A block matches a template if it holds
+    ``containment`` of the template's distinct words. The join is exact. Template words are ordered by how many texts
     hold them, rarest first. A block must hold one of the first few, have enough template words
     in all, and have enough of them left from the shared word on.
 
@@ -86,14 +87,18 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words = words_of(F.col("text"))
     found = F.transform(F.array(words), lambda w: F.array_sort(F.flatten(F.array(*[_places(w, p, label) for p, label in phrases.items()]))))[0]
     places = F.when(F.col("text").rlike(_any_of(list(phrases))), found)
-    blocks = F.when(F.col("text").rlike(_any_of(first_words)), F.filter(F.split("text", r"[\r\n]+|(?<=[.!?])\s+"), lambda b: b.rlike(_any_of(first_words))))
+    span = 2 * max((len(_word_list(text)) for text in templates), default=1)
+    step = max(1, span // 4)
+    starts = lambda w: F.sequence(F.lit(0), F.greatest(F.size(w) - span + step - 1, F.lit(0)), F.lit(step))
+    windows = F.transform(F.array(words), lambda w: F.transform(starts(w), lambda i: F.array_intersect(F.lit(order), F.slice(w, i + 1, F.lit(span)))))[0]
+    blocks = F.when(F.col("text").rlike(_any_of(first_words)), F.array_distinct(windows))
     read = stored(rows.select("row", "doc_id", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"), places.alias("places"), blocks.alias("blocks")), "license-blocks")
 
     prefix = read.sparkSession.createDataFrame(
         [(word, at, text, templates[text], ordered[text], needed[text]) for text in templates for at, word in enumerate(leading[text])],
         "word string, place int, template string, label string, words array<string>, needed int",
     )
-    held = read.select("row", F.explode("blocks").alias("block")).select("row", F.array_intersect(F.lit(order), words_of(F.col("block"))).alias("held"))
+    held = read.select("row", F.explode("blocks").alias("held"))
     joined = held.select("row", "held", F.posexplode("held").alias("at", "word")).join(F.broadcast(prefix), "word")
     joined = joined.where((F.size("held") - F.col("at") >= F.col("needed")) & (F.size("words") - F.col("place") >= F.col("needed")))
     shared = F.size(F.array_intersect("held", "words"))
