@@ -153,6 +153,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The documents whose language can be told; those without a letter are rejected. Same columns."""
+    """The documents whose language can be told; those without a letter are rejected. Same columns.
+
+    Without a model, every document with a letter stays.
+    """
+    if model is None:
+        at = docs.columns.index("text")
+
+        def lettered(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in parts:
+                yield part.filter(pa.array([any(map(str.isalpha, x.as_py() or "")) for x in part.column(at)], pa.bool_()))
+
+        return docs.mapInArrow(lettered, docs.schema)
     rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
     return identify_language(rows, model).where(F.col("lang_pred") != UNDETERMINED).select("row.*")
