@@ -59,6 +59,11 @@ def test_near_copies_equal_brute_force(docs):
     assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(set(least.values()))
 
 
+def test_near_copies_of_an_empty_table(docs):
+    assert near_copy_groups(docs.limit(0)).count() == 0
+    assert keep_one_per_group(docs.limit(0)).count() == 0
+
+
 def test_repeated_passages_equal_brute_force(docs):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(t[i : i + 400] for _, t in rows for i in range(len(t) - 399))

@@ -107,7 +107,7 @@ def fingerprint_groups(prints: DataFrame, max_bits: int = MAX_BITS, tile_rows: i
     edges = [t * total // tiles for t in range(tiles + 1)]
     counts_at = np.searchsorted(upto, edges, side="right") - 1  # population count at each tile edge
     last_of = np.searchsorted(upto, np.array(edges[1:]) - 1, side="right") - 1
-    reach = [[u for u in range(tiles) if counts_at[max(t, u)] - last_of[min(t, u)] <= max_bits] for t in range(tiles)]
+    reach = [[u for u in range(tiles) if u == t or counts_at[max(t, u)] - last_of[min(t, u)] <= max_bits] for t in range(tiles)]
     bounds = [(r[0], r[-1]) for r in reach]
     placed = (
         distinct.withColumn("tile", F.least(F.lit(tiles - 1), F.floor(rank * tiles / F.lit(max(total, 1)))).cast("int"))
