@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickweave.llm.chats import format_records, learned_text, read_turns
+from tickweave.llm.chats import conversation_digest, format_records, learned_text, read_turns
 from tickweave.llm.mixing import mix_sources, mixed_documents
 from tickweave.llm.nearest import nearest_by_product
 from tickweave.llm.packing import TOKENIZER_NAME, pack_sequences
@@ -102,3 +102,10 @@ def test_chats_read_back(spark):
     assert [t.text for t in got[0].turns] == nasty and got[0].learned == "".join(nasty[::2])
     assert [[tuple(t) for t in r.turns] for r in got[1:4]] == [[("user", "q\n\ni"), ("assistant", "a")], [("user", "q"), ("assistant", "a")], [("user", "q")]]
     assert got[4].turns is None and got[5].turns is None
+
+
+def test_very_long_conversations_keep_their_turns(spark):
+    # Made-up turns, 140 MB in one conversation.
+    turns = spark.range(140).selectExpr("id % 1 AS conv_id", "id AS turn", "IF(id % 2 = 0, 'user', 'assistant') AS role", "repeat('some ', 200000) AS text")
+    (got,) = conversation_digest(turns).collect()
+    assert (got.n_turns, got.loss_chars) == (140, 70 * 1000000)

@@ -129,21 +129,25 @@ def learned_text(formatted: Column, learned: Column) -> Column:
     return F.array_join(F.transform(learned, lambda s: unescaped(F.substr(formatted, (s["start"] + 1).cast("int"), s["length"].cast("int")))), "")
 
 
-def conversation_records(conversations: DataFrame) -> DataFrame:
-    """One JSON record per ``conv_id`` from rows of (conv_id, turn, role, text), in order of ``turn``.
+def conversation_chats(conversations: DataFrame) -> DataFrame:
+    """One formatted chat per ``conv_id`` from rows of (conv_id, turn, role, text), in order of ``turn``.
 
-    Rows with the same turn are ordered by role and text. A null text is empty.
+    Rows with the same turn are ordered by role and text. A null text is empty. Each turn is a
+    record of its own, as long conversations exceed the size limit of a variant. Returns
+    ``(conv_id, formatted, loss)``; ``loss`` is all text under the loss mask.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("content"))
-    turns = F.transform(F.array_sort(F.collect_list(turn)), lambda t: F.struct(t["role"].alias("role"), t["content"].alias("content")))
-    return conversations.groupBy("conv_id").agg(F.to_json(F.struct(turns.alias("messages"))).alias("record"))
+    rows = conversations.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    message = F.struct("role", F.col("text").alias("content"))
+    turns = format_records(rows.withColumn("record", F.to_json(F.struct(F.array(message).alias("messages")))))
+    turn = F.struct("turn", "role", "text", "formatted", learned_text(F.col("formatted"), F.col("learned")).alias("loss"))
+    joined = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    return joined.select("conv_id", F.array_join("turns.formatted", "").alias("formatted"), F.array_join("turns.loss", "").alias("loss"))
 
 
 def conversation_digest(conversations: DataFrame) -> DataFrame:
     """Format every conversation, read the result back and return counts and checksums of it."""
-    chats = format_records(conversation_records(conversations))
     turns = F.col("turns")
-    read = chats.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), learned_text(F.col("formatted"), F.col("learned")).alias("loss"))
+    read = conversation_chats(conversations).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), "loss")
     joined = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
         "conv_id",
