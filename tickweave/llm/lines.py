@@ -27,7 +27,7 @@ def _parsed_lines(docs: DataFrame) -> DataFrame:
     return rows.where("line <> ''").withColumns({"words": F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1, "kind": F.xxhash64("line")})
 
 
-def line_templates(docs: DataFrame, leading_words: int = LEADING_WORDS, min_likeness: float = MIN_LIKENESS) -> DataFrame:
+def line_templates(docs: DataFrame, leading_words: int = LEADING_WORDS, min_likeness: float = MIN_LIKENESS, min_lines: int = 2) -> DataFrame:
     """The lines of ``docs(id, mark, text)`` with their templates: ``(id, mark, place, template, chars)``.
 
     A fixed tree sorts lines by their number of words, then by their first ``leading_words``.
@@ -35,12 +35,14 @@ def line_templates(docs: DataFrame, leading_words: int = LEADING_WORDS, min_like
     at their position over the different lines. A line shares the template of others if
     ``min_likeness`` of its words are common there; words in no more than half as many lines
     are variable. So a leaf can have several templates, and a line unlike all others is its own.
+    Leaves with fewer than ``min_lines`` lines, repeated ones included, keep each line as its own.
     ``chars`` is the length of the line. Blank lines have no template.
     """
     rows = _parsed_lines(docs)
     leaf = F.xxhash64("words", F.substring_index("line", " ", leading_words))
     rows = stored(rows.select("id", "mark", "place", F.length("line").alias("chars"), leaf.alias("leaf"), "kind", "line"), "lines")
-    leaves = rows.select("leaf", "kind").distinct().groupBy("leaf").count().where("count > 1").select("leaf")
+    leaves = rows.groupBy("leaf").agg(F.min("kind").alias("least"), F.max("kind").alias("most"), F.count("*").alias("n"))
+    leaves = leaves.where((F.col("least") < F.col("most")) & (F.col("n") >= min_lines)).select("leaf")
     # Only leaves with several lines need the words of their lines.
     near = rows.join(stored(leaves, "line-leaves"), "leaf").groupBy("leaf", "kind").agg(F.first("line").alias("line"))
     words = stored(near.select("leaf", "kind", F.posexplode(F.split("line", " ")).alias("at", "word")), "line-words")
@@ -50,8 +52,9 @@ def line_templates(docs: DataFrame, leading_words: int = LEADING_WORDS, min_like
     found = found.groupBy("leaf", "kind").agg(F.sort_array(F.collect_list(F.struct("at", "word", "n", "usual"))).alias("found"))
     alike = F.get(F.sort_array(F.col("found.n"), asc=False), (F.ceil(min_likeness * F.size("found")) - 1).cast("int"))
     # A variable word reads as the usual one of its position, so all lines of a template give one hash.
-    template = F.xxhash64("leaf", F.transform("found", lambda w: F.when(2 * w["n"] > F.col("alike"), w["word"]).otherwise(w["usual"])))
-    shared = stored(found.withColumn("alike", alike).select("leaf", "kind", template.alias("template")), "shared-templates")
+    # Wrapped in an array so that it is computed once a line, not once a word.
+    template = F.transform(F.array(alike), lambda n: F.xxhash64("leaf", F.transform("found", lambda w: F.when(2 * w["n"] > n, w["word"]).otherwise(w["usual"]))))[0]
+    shared = stored(found.select("leaf", "kind", template.alias("template")), "shared-templates")
     return rows.drop("line").join(shared, ["leaf", "kind"], "left").select("id", "mark", "place", F.coalesce("template", "kind").alias("template"), "chars")
 
 
@@ -98,7 +101,7 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, le
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     key = [F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("mark")]
-    lines = stored(line_templates(docs.select(*key, "text"), leading_words, min_likeness), "line-templates")
+    lines = stored(line_templates(docs.select(*key, "text"), leading_words, min_likeness, min_documents), "line-templates")
     recurring = stored(_recurring_templates(docs.select(*key, "text"), lines, min_documents), "recurring-templates")
     dropped = stored(lines.join(recurring, "template", "left_semi").groupBy("id", "mark").agg(F.collect_set("place").alias("dropped")), "dropped-lines")
     parts = F.regexp_extract_all("text", F.lit(r"[^\r\n]*(?:\r\n|\n|\r)|[^\r\n]+$"), F.lit(0))
