@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tickweave.llm.language import held_out, identify_language, keep_known_languages, learn_languages
+from tickweave.llm.language import grams_present, held_out, identify_language, keep_known_languages, learn_languages
 from tickweave.llm.licenses import scan_licenses
 from tickweave.llm.lines import drop_recurring_lines
 from tickweave.llm.near_copies import keep_one_per_group, near_copy_groups, simhash
@@ -156,3 +156,8 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 - 34", None), (3, None, None), (4, "é", None)], "doc_id long, text string, lang string")
     kept = keep_known_languages(docs, learn_languages(docs))
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_emoji_are_no_letters():
+    assert not grams_present("\U0001f600 12 \U0001f680").any()
+    assert grams_present("\U00010400\U00010401").any()

@@ -21,7 +21,7 @@ CHUNK_CHARS = 1 << 20
 BATCH_ROWS = 64
 UNDETERMINED = "und"
 
-_LETTERS = np.frombuffer(bytes(chr(c).isalpha() for c in range(1 << 16)), bool)
+_LETTERS = np.frombuffer(bytes(chr(c).isalpha() for c in range(0x110000)), bool)
 
 
 def grams_present(text: str | None) -> np.ndarray:
@@ -34,7 +34,7 @@ def grams_present(text: str | None) -> np.ndarray:
     for at in range(0, len(text), CHUNK_CHARS):
         piece = text[max(0, at - max(GRAM_SIZES)) : at + CHUNK_CHARS].lower()
         codes = np.frombuffer(f" {piece} ".encode("utf-32-le", "surrogatepass"), np.uint32)
-        letter = _LETTERS[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF)
+        letter = _LETTERS[codes]
         any_letter = any_letter or bool(letter.any())
         codes = np.where(letter, codes, np.uint32(32))
         codes = codes[letter | np.concatenate([[True], letter[:-1]])]  # one space per run
