@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,18 +26,29 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     nothing with it.
     """
     path = scratch_path(df.sparkSession, purpose)
-    _written.paths = [*getattr(_written, "paths", []), path]
+    for scope in getattr(_written, "scopes", [])[-1:]:
+        scope.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def discard_stored(spark: SparkSession) -> None:
-    """Delete the tables that ``stored`` wrote in this thread so far, and nothing else.
+def delete_folder(spark: SparkSession, name: str) -> None:
+    """Delete a folder that the calling job wrote in this run."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
-    For jobs of several steps, once the result of a step is written: no table derived from
-    earlier ones can be read afterwards.
+
+@contextmanager
+def stored_until_done(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``stored`` writes inside this block when the block ends.
+
+    For jobs that write their result inside the block. Tables stored outside it, by this job
+    or others, stay: results not yet read may need them.
     """
-    for name in getattr(_written, "paths", []):
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-    _written.paths = []
+    _written.scopes = [*getattr(_written, "scopes", []), []]
+    try:
+        yield
+    finally:
+        *_written.scopes, own = _written.scopes
+        for name in own:
+            delete_folder(spark, name)
