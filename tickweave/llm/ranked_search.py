@@ -16,6 +16,7 @@ TOP = 50
 SHARD_ENTRIES = 1 << 20
 BLOCK_TERMS = 1 << 18
 LEAF_DOCUMENTS = 64
+BATCH_TEXTS = 256
 
 # Digits, letters and every byte above ASCII make terms; A-Z are lower-cased; the rest separates.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -23,7 +24,7 @@ _FOLD = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lowe
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the texts by their number of terms, their distinct terms and how often each occurs."""
-    for batch in batches:
+    for batch in (whole.slice(at, BATCH_TEXTS) for whole in batches for at in range(0, whole.num_rows, BATCH_TEXTS)):
         found = [Counter((text.as_py() or "").encode().translate(_FOLD).split()) for text in batch.column("text")]
         terms = pa.array([list(c) for c in found], pa.list_(pa.binary())).cast(pa.list_(pa.string()))
         counts = pa.array([list(c.values()) for c in found], pa.list_(pa.int64()))
