@@ -18,7 +18,8 @@ MAX_WORDS = 4
 MIN_COUNT = 30
 TOP = 2000
 COVERED_PERCENT = 80
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
+BATCH_TEXTS = 1024
 COUNTED_HASHES = 1 << 22
 FILTER_BITS = 27
 TRIE_BYTES = 1 << 23
@@ -59,7 +60,7 @@ class _Words:
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Words]]:
     """The texts of each language in chunks of bounded size, cut between pieces."""
-    for batch in batches:
+    for batch in (whole.slice(at, BATCH_TEXTS) for whole in batches for at in range(0, whole.num_rows, BATCH_TEXTS)):
         texts: dict[str, list[bytes]] = {}
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             texts.setdefault(lang, []).append(text.as_py().encode())
