@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def halo_chunks(df: DataFrame, keys: Sequence[str], rn: str, chunk: int, halo: int) -> DataFrame:
-    """Cut each series into chunks of ``chunk`` row numbers, each with ``halo`` rows of history.
+def halo_chunks(df: DataFrame, keys: Sequence[str], rn: str, chunk: int, halo: int, ahead: int = 0) -> DataFrame:
+    """Cut each series into chunks of ``chunk`` row numbers, with rows of history and of the future.
 
-    Every row lands in its own chunk (``_halo = false``) and, when it is among the last
-    ``halo`` rows before the next chunk, also in that chunk as history (``_halo = true``).
-    Grouping by ``(keys, _chunk)`` then bounds every group by ``chunk + halo`` rows, so a
-    very long (hot) series is spread over many tasks.
+    Every row lands in its own chunk (``_halo = false``). The last ``halo`` rows before a
+    chunk and the first ``ahead`` rows after it are in that chunk too (``_halo = true``).
+    Grouping by ``(keys, _chunk)`` then bounds every group by ``chunk + halo + ahead`` rows,
+    so a very long (hot) series is spread over many tasks.
     """
-    if halo > chunk:
-        raise ValueError("halo must not exceed the chunk length")
+    if max(halo, ahead) > chunk:
+        raise ValueError("halo and ahead must not exceed the chunk length")
     own = F.floor((F.col(rn) - 1) / F.lit(chunk))
     pos = (F.col(rn) - 1) - own * F.lit(chunk)
-    copies = F.when(pos >= F.lit(chunk - halo), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    exploded = df.withColumn("_own", own).withColumn("_halo", F.explode(copies))
-    return exploded.withColumn("_chunk", F.col("_own") + F.col("_halo").cast("long")).drop("_own")
+    shifts = F.array(F.lit(0), F.when(pos >= F.lit(chunk - halo), F.lit(1)), F.when((pos < F.lit(ahead)) & (own > 0), F.lit(-1)))
+    exploded = df.withColumn("_own", own).withColumn("_shift", F.explode(F.array_compact(shifts)))
+    return exploded.withColumns({"_halo": F.col("_shift") != 0, "_chunk": F.col("_own") + F.col("_shift")}).drop("_own", "_shift")
 
 
 def spread_groups(df: DataFrame, keys: Sequence[str], per_core: int = 8) -> DataFrame:

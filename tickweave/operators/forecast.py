@@ -18,12 +18,15 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from tickweave.functions.chunks import halo_chunks
 from tickweave.functions.lstm import lstm_forward, weights_from_rows
+from tickweave.functions.timecols import date_to_utc_ts, utc_date
 from tickweave.operators.indicators import FEATURE_ORDER, feature_rows
-from tickweave.sources.bars import daily_bars_load, trailing_period
+from tickweave.sources.bars import CLEAN_BARS_CTE, daily_bars_load, trailing_period
+from tickweave.sources.requests import PREDICT, load_requests
 from tickweave.sources.tables import read_table, scratch_path
-from tickweave.sources.bars import CLEAN_BARS_CTE
 
 CHUNK_ROWS = 4096
+WINDOW_BATCH = 256
+HORIZONS = (1, 30)
 DISCLAIMER = "Esta predição NÃO constitui recomendação de investimento."
 LOOKBACK_MONTHS = 6
 
@@ -60,6 +63,13 @@ def _scaled_matrix(frame: pd.DataFrame, ckpt) -> tuple[np.ndarray, float, float]
     return mat, float(close["scale"]), float(close["offset"])
 
 
+def model_outputs(windows: np.ndarray, ckpt) -> np.ndarray:
+    """The model's output for every scaled window (window, step, feature), a few hundred at a time."""
+    weights, layers, both = weights_from_rows(ckpt["weights"]), int(ckpt["num_layers"]), bool(ckpt["bidirectional"])
+    parts = [lstm_forward(windows[at : at + WINDOW_BATCH], weights, layers, both) for at in range(0, len(windows), WINDOW_BATCH)]
+    return np.concatenate(parts) if parts else np.empty(0)
+
+
 def score_windows(frame: pd.DataFrame, ckpt, first_end: int) -> tuple[np.ndarray, np.ndarray]:
     """Outputs and prices for windows ending at rows ``first_end..`` of a time-ordered frame."""
     length = int(ckpt["sequence_length"])
@@ -68,10 +78,7 @@ def score_windows(frame: pd.DataFrame, ckpt, first_end: int) -> tuple[np.ndarray
     if len(ends) == 0:
         return ends, np.empty(0)
     windows = np.lib.stride_tricks.sliding_window_view(mat, (length, mat.shape[1]))[:, 0]
-    x = windows[ends - (length - 1)]
-    weights = weights_from_rows(ckpt["weights"])
-    out = lstm_forward(x, weights, int(ckpt["num_layers"]), bool(ckpt["bidirectional"]))
-    return ends, out
+    return ends, model_outputs(windows[ends[0] - (length - 1) :], ckpt)
 
 
 _SCORE_SCHEMA = StructType(
@@ -81,6 +88,8 @@ _SCORE_SCHEMA = StructType(
         StructField("end_ts", TimestampType()),
         StructField("output", DoubleType()),
         StructField("predicted_price", DoubleType()),
+        StructField("base", DoubleType()),
+        StructField("actual", DoubleType()),
     ]
 )
 
@@ -90,7 +99,7 @@ def _score_chunk(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=[f.name for f in _SCORE_SCHEMA.fields])
     rows = rows.sort_values("_i").reset_index(drop=True)
     own = ~rows["_halo"].to_numpy()
-    idx = rows["_i"].to_numpy()
+    idx, close = rows["_i"].to_numpy(), rows["close"].to_numpy(dtype=np.float64)
     parts = []
     for _, ckpt in models.iterrows():
         length = int(ckpt["sequence_length"])
@@ -99,6 +108,8 @@ def _score_chunk(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
         ends, out = ends[keep], out[keep]
         scaler = {e["feature"]: e for e in ckpt["scaler"]}
         price = (out - scaler["close"]["offset"]) / scaler["close"]["scale"]
+        later = ends + int(ckpt["prediction_horizon"])
+        actual = np.where(later < len(close), close[np.minimum(later, len(close) - 1)], np.nan)
         parts.append(
             pd.DataFrame(
                 {
@@ -107,6 +118,8 @@ def _score_chunk(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
                     "end_ts": rows["ts"].iloc[ends].to_numpy(),
                     "output": out,
                     "predicted_price": price,
+                    "base": close[ends],
+                    "actual": actual,
                 }
             )
         )
@@ -115,17 +128,30 @@ def _score_chunk(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
 
 def score_feature_windows(features: DataFrame, ckpts: DataFrame, chunk: int = CHUNK_ROWS) -> DataFrame:
     """Every checkpoint's output for every full window of its symbol's feature rows."""
+    return _scored_windows(features, ckpts, chunk, outcomes=False).drop("base", "actual")
+
+
+def scored_outcomes(features: DataFrame, ckpts: DataFrame, chunk: int = CHUNK_ROWS) -> DataFrame:
+    """The scored windows whose forecast day is known: adds ``base``, the close at their end, and ``actual``.
+
+    ``actual`` is the close ``prediction_horizon`` feature rows later. Chunks carry that many
+    rows of the next one, so no join is needed.
+    """
+    return _scored_windows(features, ckpts, chunk, outcomes=True).where("actual > 0")
+
+
+def _scored_windows(features: DataFrame, ckpts: DataFrame, chunk: int, outcomes: bool) -> DataFrame:
     ckpts = distinct_checkpoints(ckpts)
-    halo = ckpts.agg(F.max("sequence_length")).first()[0]
+    halo, ahead = ckpts.agg(F.max("sequence_length"), F.max("prediction_horizon")).first()
     if halo is None:
         return features.sparkSession.createDataFrame([], _SCORE_SCHEMA)
-    halo = max(int(halo) - 1, 0)
-    chunk = max(chunk, halo)
+    halo, ahead = max(int(halo) - 1, 0), int(ahead) if outcomes else 0
+    chunk = max(chunk, halo, ahead)
     w = Window.partitionBy("symbol").orderBy("ts")
     cols = ["symbol", "ts", *FEATURE_ORDER]
     modelled = features.join(ckpts.select("symbol").distinct(), "symbol", "left_semi")
     numbered = modelled.select(*cols).withColumn("_i", F.row_number().over(w))
-    chunks = halo_chunks(numbered, ["symbol"], "_i", chunk, halo)
+    chunks = halo_chunks(numbered, ["symbol"], "_i", chunk, halo, ahead)
     keys = chunks.select(F.col("symbol").alias("_ks"), F.col("_chunk").alias("_kc")).distinct()
     model_rows = (
         ckpts.select(*CHECKPOINT_FIELDS)
@@ -145,6 +171,32 @@ def lstm_score(spark: SparkSession, folder: str) -> DataFrame:
     return score_feature_windows(features, read_table(spark, folder, "checkpoints"))
 
 
+def backtest(features: DataFrame, ckpts: DataFrame) -> DataFrame:
+    """Each forecaster's errors over its symbol's history, before and after the model was made.
+
+    ``naive_mae`` is the error of a forecast that the price stays as it is. A forecaster without
+    a window whose outcome is known gives no row.
+    """
+    made = distinct_checkpoints(ckpts).select("symbol", "version", "created_at")
+    known = scored_outcomes(features, ckpts).join(made, ["symbol", "version"])
+    known = known.withColumn("period", F.when(F.col("end_ts") < F.col("created_at"), "before").otherwise("after"))
+    error = F.col("predicted_price") - F.col("actual")
+    hit = F.signum(F.col("predicted_price") - F.col("base")) == F.signum(F.col("actual") - F.col("base"))
+    return known.groupBy("symbol", "version", "period").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.sqrt(F.avg(error * error)).alias("rmse"),
+        (100 * F.avg(F.abs(error / F.col("actual")))).alias("mape"),
+        F.avg(F.abs(F.col("base") - F.col("actual"))).alias("naive_mae"),
+        F.avg(hit.cast("double")).alias("direction_accuracy"),
+    )
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Backtest of every saved forecaster against a forecast of no change."""
+    return backtest(feature_rows(daily_bars_load(spark, folder)), read_table(spark, folder, "checkpoints"))
+
+
 # ---------------------------------------------------------------- publishing
 
 _PUBLISH_SCHEMA = StructType(
@@ -220,6 +272,79 @@ def batch_forecast_publish(spark: SparkSession, folder: str) -> DataFrame:
     return publish_forecasts(daily_bars_load(spark, folder), read_table(spark, folder, "checkpoints"))
 
 
+# ---------------------------------------------------------------- replay
+
+
+def bars_known_on(days: DataFrame, bars: DataFrame, months: int = LOOKBACK_MONTHS) -> DataFrame:
+    """As-of join: for each ``(symbol, day)``, the bars before that day and within ``months`` of it.
+
+    Both sides meet by symbol and calendar month, so a bar is only compared with the days
+    of the next months, however long its symbol's history or list of days is.
+    """
+    month = lambda date: F.year(date) * 12 + F.month(date)
+    since = F.add_months("day", -months)
+    asked = days.withColumn("_month", F.explode(F.sequence(month(since), month(F.col("day")))))
+    known = bars.withColumn("_month", month(utc_date(F.col("ts")))).join(asked, ["symbol", "_month"])
+    return known.where((F.col("ts") < date_to_utc_ts(F.col("day"))) & (F.col("ts") > date_to_utc_ts(since))).drop("_month")
+
+
+def _score_days(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+    """One symbol's forecasts for the days of a month, scored together; a broken model gives none."""
+    if rows.empty or models.empty:
+        return pd.DataFrame(columns=["symbol", "day", "predicted_price"])
+    ckpt, rows = models.iloc[0], rows.sort_values(["day", "ts"])
+    try:
+        matrix, scale, offset = _scaled_matrix(rows, ckpt)
+        price = (model_outputs(matrix.reshape(-1, int(ckpt["sequence_length"]), matrix.shape[1]), ckpt) - offset) / scale
+    except (KeyError, IndexError, ValueError, TypeError):
+        return pd.DataFrame(columns=["symbol", "day", "predicted_price"])
+    return pd.DataFrame({"symbol": ckpt["symbol"], "day": rows["day"].drop_duplicates().to_numpy(), "predicted_price": price})
+
+
+def answers_by_day(days: DataFrame, bars: DataFrame, ckpts: DataFrame) -> DataFrame:
+    """What the service answers for each distinct ``(symbol, day)``, from what was known that morning.
+
+    ``http_status`` is 503 without a model, 404 without bars, 500 when the model can't score
+    them, as with too few, and else 200 with the forecast.
+    """
+    models = latest_checkpoints(distinct_checkpoints(ckpts))
+    served = days.join(models.select("symbol", "sequence_length", F.col("version").cast("string").alias("model_version")), "symbol", "left")
+    known = bars_known_on(served.where("model_version IS NOT NULL"), bars)
+    last = known.groupBy("symbol", "day").agg(F.max_by(F.struct(F.col("ts").alias("as_of"), F.col("close").alias("current_price")), "ts").alias("last"))
+
+    newest = Window.partitionBy("symbol", "day").orderBy(F.desc("ts"))
+    rows = feature_rows(known, ("symbol", "day")).join(models.select("symbol", "sequence_length"), "symbol")
+    rows = rows.withColumns({"_r": F.row_number().over(newest), "_n": F.count(F.lit(1)).over(Window.partitionBy("symbol", "day"))})
+    rows = rows.where("_r <= sequence_length AND _n >= sequence_length").select("symbol", F.trunc("day", "month").alias("month"), "day", "ts", *FEATURE_ORDER)
+    needed = days.select("symbol", F.trunc("day", "month").alias("month")).distinct().join(models, "symbol")
+    keys = ["symbol", "month"]
+    scored = rows.groupBy(*keys).cogroup(needed.groupBy(*keys)).applyInPandas(_score_days, "symbol string, day date, predicted_price double")
+
+    answers = served.join(last, ["symbol", "day"], "left").join(scored, ["symbol", "day"], "left")
+    status = F.when(F.col("model_version").isNull(), 503).when(F.col("last").isNull(), 404).when(F.col("predicted_price").isNull(), 500).otherwise(200)
+    return answers.select("symbol", "day", status.alias("http_status"), "last.as_of", "last.current_price", "predicted_price", "model_version")
+
+
+def replay_requests(requests: DataFrame, bars: DataFrame, ckpts: DataFrame) -> DataFrame:
+    """Answer every forecast request of the loaded log as on its day.
+
+    Requests with a horizon out of bounds are refused with 422. Each ticker and day is
+    answered once, however many requests ask for it.
+    """
+    asked = requests.where(F.col("endpoint") == PREDICT).select("request_id", "ticker", "day", F.col("horizon_days").between(*HORIZONS).alias("valid"))
+    days = asked.where("valid").select(F.col("ticker").alias("symbol"), "day").distinct()
+    answers = answers_by_day(days, bars, ckpts).withColumnRenamed("symbol", "ticker")
+    joined = asked.join(answers.withColumn("valid", F.lit(True)), ["ticker", "day", "valid"], "left")
+    given = lambda name: F.when(F.col("http_status") == 200, F.col(name)).alias(name)
+    return joined.select("request_id", "ticker", F.coalesce("http_status", F.lit(422)).alias("http_status"), *[given(c) for c in ("as_of", "current_price", "predicted_price", "model_version")])
+
+
+def forecast_requests_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged forecast request answered as the service would have on its day."""
+    requests = load_requests(read_table(spark, folder, "requests").where(F.col("endpoint") == PREDICT))
+    return replay_requests(requests, daily_bars_load(spark, folder), read_table(spark, folder, "checkpoints"))
+
+
 def append_forecast_log(forecasts: DataFrame, log_path: str) -> None:
     """Append one forecast log row per symbol."""
     forecasts.withColumn("made_at", F.current_timestamp()).write.mode("append").parquet(log_path)
