@@ -6,7 +6,7 @@ import numpy as np
 
 from tickweave.functions.encoder import hashed_counts
 from tickweave.operators.drift import two_sample_tests
-from tickweave.operators.retrieval import nearest_chunks
+from tickweave.operators.retrieval import approximate_nearest_chunks, format_context, nearest_chunks
 
 
 def test_nearest_chunks_equals_brute_force(spark):
@@ -21,9 +21,8 @@ def test_nearest_chunks_equals_brute_force(spark):
     qdf = spark.createDataFrame(
         [(f"q{i}", None if np.isnan(v[0]) else v.tolist()) for i, v in enumerate(qv)], "item_id string, vec array<double>"
     )
-    # A large budget broadcasts all queries at once; 4000 bytes forces two query blocks.
-    for budget in (1 << 30, 4000):
-        got = nearest_chunks(qdf, cdf, k=3, max_broadcast_bytes=budget).orderBy("item_id", "rank").collect()
+    for rows in (1 << 10, 1):
+        got = nearest_chunks(qdf, cdf, k=3, question_rows=rows, chunk_rows=rows).orderBy("item_id", "rank").collect()
         want = []
         for qi, q in enumerate(qv):
             if np.isnan(q[0]):
@@ -90,16 +89,14 @@ def test_approximate_search_recall(spark, data_root):
     assert np.mean(recalls) >= 0.9
 
 
-def test_salted_ivf_probing_every_list_is_exact(spark):
-    from tickweave.operators.retrieval import approximate_nearest_chunks
-
-    # Random made-up vectors; small sub-lists force every list to be salted.
+def test_approximate_search_with_all_directions_is_exact(spark):
+    # Random made-up unit vectors, one of them in many copies; the short list holds a tenth of the others.
     rng = np.random.default_rng(3)
-    cv = rng.normal(size=(120, 6))
-    qv = rng.normal(size=(9, 6))
+    cv, qv = (v / np.linalg.norm(v, axis=1)[:, None] for v in (rng.normal(size=(400, 6)), rng.normal(size=(9, 6))))
+    cv[200:] = cv[7]
     cdf = spark.createDataFrame([(i // 4, i % 4, v.tolist()) for i, v in enumerate(cv)], "file_id long, chunk_no int, vec array<double>")
     qdf = spark.createDataFrame([(f"q{i}", v.tolist()) for i, v in enumerate(qv)], "item_id string, vec array<double>")
-    got = approximate_nearest_chunks(qdf, cdf, k=3, n_lists=4, n_probe=4, max_list_rows=7).orderBy("item_id", "rank").collect()
+    got = approximate_nearest_chunks(qdf, cdf, kept_variance=1, shortlist=20).orderBy("item_id", "rank").collect()
     want = []
     for qi, q in enumerate(qv):
         d = ((cv - q) ** 2).sum(1)
@@ -107,3 +104,15 @@ def test_salted_ivf_probing_every_list_is_exact(spark):
             want.append((f"q{qi}", r, j // 4, j % 4, d[j]))
     assert [(g.item_id, g.rank, g.file_id, g.chunk_no) for g in got] == [w[:4] for w in want]
     np.testing.assert_allclose([g.distance for g in got], [w[4] for w in want], rtol=1e-12)
+    for search in (nearest_chunks, approximate_nearest_chunks):
+        assert search(qdf, cdf.limit(0)).count() == 0 and search(qdf.limit(0), cdf).count() == 0
+
+
+def test_context_text_lists_ranked_chunks(spark):
+    items = spark.createDataFrame([("a",), ("b",)], "item_id string")
+    chunks = spark.createDataFrame([(1, 0, "x.md", "y" * 600), (2, 3, "z.txt", "preço")], "file_id long, chunk_no int, path string, text string")
+    hits = spark.createDataFrame([("a", 2, 1, 0), ("a", 1, 2, 3)], "item_id string, rank int, file_id long, chunk_no int")
+    got = {r.item_id: (r.n_hits, r.context) for r in format_context(items, hits, chunks).collect()}
+    head = "Documentos relevantes encontrados:\n\n"
+    assert got["a"] == (2, f"{head}[1] preço\n    Fonte: z.txt\n\n[2] {'y' * 500}\n    Fonte: x.md\n\n")
+    assert got["b"] == (0, "Nenhum documento relevante encontrado para esta consulta.")
