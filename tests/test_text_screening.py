@@ -98,8 +98,8 @@ def test_sanitize_tags_contacts(spark):
 
 def test_sanitize_tells_phones_from_plain_numbers(spark):
     # Made-up numbers: the first text has market figures, the others phone numbers.
-    plain = "Volume médio de 23456789 ações em 2018-2025; data 20250630."
-    phones = ["+55 11 98765-4321", "(11) 98765-4321", "11987654321", "98765-4321", "11 3456-7890"]
+    plain = "Volume médio de 23456789 ações em 2018-2025; data 20250630; lucro de 11987654321 reais; faixa 12345-6789."
+    phones = ["+55 11 98765-4321", "(11) 98765-4321", "11 987654321", "98765-4321", "11 3456-7890"]
     df = spark.createDataFrame([(n, t) for n, t in enumerate([plain, *phones])], "n int, t string")
     assert [r.o for r in df.orderBy("n").select(sanitize_text(F.col("t")).alias("o")).collect()] == [plain, *["<PHONE_NUMBER>"] * 5]
 

@@ -22,7 +22,8 @@ from tickweave.functions.timecols import date_to_utc_ts, utc_date
 from tickweave.operators.indicators import FEATURE_ORDER, feature_rows
 from tickweave.sources.bars import CLEAN_BARS_CTE, daily_bars_load, trailing_period
 from tickweave.sources.requests import PREDICT, load_requests
-from tickweave.sources.tables import read_table, scratch_path
+from tickweave.sources.schemas import TABLES
+from tickweave.sources.tables import read_table, scratch_path, table_exists, written
 
 CHUNK_ROWS = 4096
 WINDOW_BATCH = 256
@@ -345,9 +346,24 @@ def forecast_requests_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay_requests(requests, daily_bars_load(spark, folder), read_table(spark, folder, "checkpoints"))
 
 
-def append_forecast_log(forecasts: DataFrame, log_path: str) -> None:
-    """Append one forecast log row per symbol."""
-    forecasts.withColumn("made_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+def append_forecast_log(published: DataFrame, bars: DataFrame, log_path: str) -> DataFrame:
+    """Append one row per published forecast to the log at ``log_path``; return the rows added.
+
+    New ids follow the highest one in the log. A symbol without a forecast keeps its last
+    close as the current price. Earlier rows stay as they are.
+    """
+    spark, last = published.sparkSession, None
+    if table_exists(spark, log_path):
+        last = spark.read.schema(TABLES["forecasts"]).parquet(log_path).agg(F.max("forecast_id")).first()[0]
+    closes = bars.select("symbol", F.col("ts").alias("as_of"), "close")
+    rows = published.join(closes, ["symbol", "as_of"]).withColumns({
+        "forecast_id": F.monotonically_increasing_id() + ((last or 0) + 1),
+        "made_at": F.current_timestamp(),
+        "current_price": F.col("close"),
+    })
+    added = written(rows.select(*TABLES["forecasts"].names), "new-forecasts")
+    added.write.mode("append").parquet(log_path)
+    return added
 
 
 # ---------------------------------------------------------------- verification

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickweave.sources.tables import read_table
+from tickweave.sources.replaced import current_table, replace_table
+from tickweave.sources.schemas import TABLES
+from tickweave.sources.tables import read_table, scratch_path
 
 PATIENCE = 15
 MIN_DELTA = 0.0
@@ -255,6 +257,29 @@ def champion_challenger(spark: SparkSession, folder: str) -> DataFrame:
     return promotion_decisions(read_table(spark, folder, "model_versions"), read_table(spark, folder, "run_metrics"))
 
 
+def promoted_versions(versions: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The whole registry with every winning challenger in production; the former champions stay there."""
+    wins = promotion_decisions(versions, metrics).where("promote").select("model_name", F.col("challenger_version").alias("version"), F.lit("Production").alias("_won"))
+    moved = distinct_versions(versions).join(wins, ["model_name", "version"], "left")
+    return moved.withColumn("stage", F.coalesce("_won", "stage")).select(*versions.columns)
+
+
+def promote_models(versions: DataFrame, metrics: DataFrame, path: str) -> DataFrame:
+    """Promote the winners in the registry at ``path``, which starts as ``versions``; return the new registry.
+
+    The new registry is written beside the old one and then takes its place, so a stop halfway
+    changes nothing. Running it again changes no stage.
+    """
+    before = current_table(versions.sparkSession, path, TABLES["model_versions"])
+    return replace_table(promoted_versions(versions if before is None else before, metrics), path)
+
+
+def model_promotion_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The model registry after moving each winning challenger to production."""
+    tables = (read_table(spark, folder, name) for name in ("model_versions", "run_metrics"))
+    return promote_models(*tables, scratch_path(spark, "model-registry"))
+
+
 # Reference SQL (DuckDB) for the run and registry queries.
 EARLY_STOP_SQL = """
 WITH RECURSIVE o AS (
@@ -345,6 +370,13 @@ FROM j WHERE champion_version IS NULL OR challenger_version <> champion_version
 """
 )
 
+PROMOTED_REGISTRY_SQL = f"""
+WITH d AS ({CHAMPION_SQL})
+SELECT DISTINCT ON (v.model_name, v.version) v.model_name, v.version, run_id,
+    CASE WHEN d.promote THEN 'Production' ELSE stage END AS stage, created_at
+FROM model_versions v LEFT JOIN d ON d.model_name = v.model_name AND d.challenger_version = v.version
+"""
+
 RUN_SUMMARY_SQL = """
 WITH m AS (SELECT DISTINCT ON (run_id, key, step) run_id, key, step, value FROM run_metrics),
 a AS (

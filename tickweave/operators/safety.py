@@ -173,13 +173,13 @@ def pii_redact(spark: SparkSession, folder: str) -> DataFrame:
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 CARD_PATTERN = r"(?<![0-9])(?:[0-9][ -]?){12,18}[0-9](?![0-9])"
 IBAN_PATTERN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
-#: A phone number needs a country code, an area code or a separator; plain numbers and spans of years are none.
+#: A phone number needs a country code, brackets or a separator, and local ones begin as phones do; plain numbers and spans of years are none.
 SPOKEN_PHONE_PATTERN = (
     r"(?<![0-9])(?:\+55\s?(?:\(?[0-9]{2}\)?[\s-]?)?[0-9]{4,5}[\s-]?[0-9]{4}"
     r"|\([0-9]{2}\)\s?[0-9]{4,5}[\s-]?[0-9]{4}"
     r"|[1-9]{2}[\s-][0-9]{4,5}[\s-][0-9]{4}"
-    r"|[1-9]{2}[\s-]?9[0-9]{8}"
-    r"|(?!(?:19|20)[0-9]{2}-(?:19|20)[0-9]{2})[0-9]{4,5}-[0-9]{4})(?![0-9])"
+    r"|[1-9]{2}[\s-]9[0-9]{8}"
+    r"|(?!(?:19|20)[0-9]{2}-(?:19|20)[0-9]{2})(?:9[0-9]{4}|[2-5][0-9]{3})-[0-9]{4})(?![0-9])"
 )
 SANITIZE_PRIORITY = ("EMAIL_ADDRESS", "IBAN_CODE", "CREDIT_CARD", "PERSON", "PHONE_NUMBER")
 SANITIZE_TAGS = {t: f"<{t}>" for t in SANITIZE_PRIORITY}

@@ -15,7 +15,8 @@ from tickweave.operators.evaluation import ab_grid, eval_dataset, grid_counts, p
 from tickweave.operators.forecast import append_forecast_log, publish_forecasts, write_model_table
 from tickweave.operators.indicators import feature_quarantine, feature_rows, unscreened_features, write_feature_table
 from tickweave.operators.prepare import write_training_data
-from tickweave.operators.registry import register_runs
+from tickweave.operators.registry import promote_models, register_runs
+from tickweave.operators.retention import RETENTION_DAYS, enforce_retention
 from tickweave.operators.retrieval import refresh_index
 from tickweave.sources.bars import clean_bars, quarantine, validate_bars, write_clean_bars
 from tickweave.sources.requests import append_request_log
@@ -83,6 +84,16 @@ def run_drift_monitoring(spark: SparkSession, folder: str, out: str) -> DataFram
     return rows
 
 
+def promote_winning_models(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The registry at ``{out}/registry`` with each winning challenger in production."""
+    return promote_models(read_table(spark, folder, "model_versions"), read_table(spark, folder, "run_metrics"), f"{out}/registry")
+
+
+def retain_logs(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The logs without expired rows, one table each below ``{out}``; returns what was stored and removed per day."""
+    return enforce_retention({name: read_table(spark, folder, name) for name in RETENTION_DAYS}, out)
+
+
 def refresh_document_index(spark: SparkSession, folder: str, out: str, force: bool = False) -> DataFrame:
     """The chunk index at ``{out}/index``: reused when present unless ``force``."""
     return refresh_index(spark, read_table(spark, folder, "doc_files"), f"{out}/index", force=force)
@@ -116,8 +127,9 @@ def run_prompt_ab_test(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 def publish_batch_forecasts(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Forecasts of every modelled symbol, appended to ``{out}/forecast_log``."""
-    result = publish_forecasts(clean_bars(read_table(spark, folder, "bars")), read_table(spark, folder, "checkpoints"))
-    append_forecast_log(result, f"{out}/forecast_log")
+    bars = clean_bars(read_table(spark, folder, "bars"))
+    result = publish_forecasts(bars, read_table(spark, folder, "checkpoints"))
+    append_forecast_log(result, bars, f"{out}/forecast_log")
     return result
 
 

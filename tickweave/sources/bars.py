@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.timecols import MICROS_PER_DAY, shift_months_utc, utc_day_number, utc_ts_literal
+from tickweave.functions.timecols import MICROS_PER_DAY, shift_months_utc, utc_date, utc_day_number, utc_ts_literal
 from tickweave.sources.tables import read_table
 
 OHLCV = ("open", "high", "low", "close", "volume")
@@ -141,7 +141,7 @@ def write_clean_bars(raw: DataFrame, out_path: str, quarantine_path: str | None
     latest = latest_versions(raw).withColumn("failed_rules", failed_rules())
     good = latest.where(F.size("failed_rules") == 0).drop("failed_rules")
     (
-        good.withColumn("year", F.year(F.col("ts")))
+        good.withColumn("year", F.year(utc_date(F.col("ts"))))
         .repartition("year", "symbol")
         .sortWithinPartitions("symbol", "ts")
         .write.mode("overwrite")

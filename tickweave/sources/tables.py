@@ -46,6 +46,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, in whatever store Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder that every executor reaches, and return the written table.
 
