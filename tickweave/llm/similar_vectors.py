@@ -18,6 +18,9 @@ PROJECTIONS = 32
 WINDOW_SDS = 2.3
 RECALL = 0.99999
 TILE_ROWS = 8192
+WINDOW_PLACES = 128
+QUERY_ROWS = 128
+VERIFIED_PAIRS = 1 << 15
 
 
 def collisions_needed(projections: int, window_sds: float, recall: float) -> int:
@@ -42,6 +45,59 @@ def directions(dimension: int, projections: int, seed: int = 7) -> np.ndarray:
     return np.concatenate(blocks, axis=1)[:, :projections]
 
 
+class SortedProjections:
+    """The rows of a tile in the order of every projection, to count who falls into many windows.
+
+    The rows up to every ``step``-th place of an order are kept as a set of bits, so the rows
+    of a window are the difference of two sets.
+    """
+
+    def __init__(self, along: np.ndarray):
+        rows = len(along)
+        self.step = -(-rows // WINDOW_PLACES)
+        order = np.argsort(along, axis=0, kind="stable")
+        self.sorted = np.take_along_axis(along, order, 0)
+        places = -(-rows // self.step)
+        self.upto = np.zeros((along.shape[1], places + 1, 8 * -(-rows // 64)), np.uint8)
+        place = np.empty(rows, np.int64)
+        for k in range(along.shape[1]):
+            place[order[:, k]] = np.arange(rows) // self.step
+            bits = np.packbits(place < np.arange(places + 1)[:, None], axis=1, bitorder="little")
+            self.upto[k, :, : bits.shape[1]] = bits
+        self.upto = self.upto.view("<u8")
+
+    def meeting(self, along: np.ndarray, width: float, needed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (query, row) with ``needed`` collisions or more in windows of ``width`` on both sides.
+
+        Windows end at whole steps, so they hold a little more. The counts of 64 rows are added
+        at once: the n-th digits of all counts form one array of bits.
+        """
+        digits: list[np.ndarray] = []
+        for k in range(along.shape[1]):
+            low = np.searchsorted(self.sorted[:, k], along[:, k] - width) // self.step
+            high = -(-np.searchsorted(self.sorted[:, k], along[:, k] + width, "right") // self.step)
+            carry = self.upto[k][high] ^ self.upto[k][low]
+            for n, digit in enumerate(digits):
+                digits[n], carry = digit ^ carry, digit & carry
+            if (k + 1) & k == 0:  # the counts may have one more digit
+                digits.append(carry)
+        enough, equal = np.zeros_like(digits[0]), ~np.zeros_like(digits[0])
+        for n in reversed(range(max(len(digits), needed.bit_length()))):
+            digit = digits[n] if n < len(digits) else np.zeros_like(enough)
+            if needed >> n & 1:
+                equal &= digit
+            else:
+                enough |= equal & digit
+                equal &= ~digit
+        enough |= equal
+        query, word = np.nonzero(enough)
+        bits = np.unpackbits(enough[query, word].astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        found, bit = np.nonzero(bits)
+        row = word[found] * 64 + bit
+        inside = row < len(self.sorted)
+        return query[found][inside], row[inside]
+
+
 def _tile_collisions(min_cosine: float, projections: int, window_sds: float, recall: float):
     """Link the unit vectors of two tiles; returns per linked vector its links and its local group."""
 
@@ -54,20 +110,19 @@ def _tile_collisions(min_cosine: float, projections: int, window_sds: float, rec
         along = unit @ directions(unit.shape[1], projections)
         left = np.flatnonzero(tile == low)
         right = np.flatnonzero(tile != low) if (tile != low).any() else left
-        lists = [right[np.argsort(along[right, k], kind="stable")] for k in range(projections)]
-        starts = np.stack([np.searchsorted(along[rows, k], along[left, k] - width) for k, rows in enumerate(lists)], axis=1).tolist()
-        stops = np.stack([np.searchsorted(along[rows, k], along[left, k] + width, "right") for k, rows in enumerate(lists)], axis=1).tolist()
+        windows = SortedProjections(along[right])
         links, parent = np.zeros(len(node), np.int64), np.arange(len(node))
-        for i, begin, end in zip(left.tolist(), starts, stops):
-            met = np.bincount(np.concatenate([rows[a:b] for rows, a, b in zip(lists, begin, end)]), minlength=len(node))
-            found = np.flatnonzero(met >= needed)
+        for block in (left[at : at + QUERY_ROWS] for at in range(0, len(left), QUERY_ROWS)):
+            query, row = windows.meeting(along[block], width, needed)
+            a, b = block[query], right[row]
             if right is left:
-                found = found[found > i]
-            found = found[unit[found] @ unit[i] >= min_cosine]
-            if len(found):
-                links[i] += copies[found].sum()
-                links[found] += copies[i]
-                merge_links(parent, np.full(len(found), i), found)
+                a, b = a[a < b], b[a < b]
+            near = [np.einsum("ij,ij->i", unit[a[at : at + VERIFIED_PAIRS]], unit[b[at : at + VERIFIED_PAIRS]]) >= min_cosine for at in range(0, len(a), VERIFIED_PAIRS)]
+            if near:
+                a, b = a[np.concatenate(near)], b[np.concatenate(near)]
+                np.add.at(links, a, copies[b])
+                np.add.at(links, b, copies[a])
+                merge_links(parent, a, b)
         linked = np.flatnonzero(links)
         return pa.table({"node": node[linked], "root": node[parent[linked]], "links": links[linked]})
 
