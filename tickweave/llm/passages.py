@@ -15,14 +15,17 @@ from tickweave.llm.stages import read_folder_table, stored
 PASSAGE_BYTES = 400
 ANCHOR_BYTES = 64
 BUCKET_BYTES = 1 << 20
+KEY_SHARES = 16
 
 
 def _anchor_runs(data: np.ndarray, passage: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give every passage of a text to one position inside it, its anchor.
 
     The anchor is where the hash of the next 16 bytes is least, the first such place on a tie.
-    It depends on the passage alone, so equal passages have equal anchors. Returns, for
-    each anchor, its position and the first and last start of the passages it stands for.
+    It depends on the passage alone, so equal passages have equal anchors. A passage also holds
+    at least half of its other bytes on one side of the anchor, and these, with the anchor, are its
+    core. Returns, for each core, its position and the first and last start of the passages it
+    stands for.
     """
     words = np.lib.stride_tricks.as_strided(data, (len(data) - 7, 8), (1, 1)).copy().view("<u8")[:, 0]
     mixed = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F))
@@ -36,12 +39,15 @@ def _anchor_runs(data: np.ndarray, passage: int, anchor: int) -> tuple[np.ndarra
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
     starts = len(data) - passage + 1
     at = (np.minimum(behind[:starts], ahead[width - 1 : width - 1 + starts]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-    return at[first], first, np.concatenate([first[1:], [starts]]) - 1
+    before = (passage - anchor) // 2
+    core = np.where(np.arange(starts) <= at - before, at - before, at)
+    first = np.flatnonzero(np.concatenate([[True], core[1:] != core[:-1]]))
+    return core[first], first, np.concatenate([first[1:], [starts]]) - 1
 
 
 def _segments(passage: int, anchor: int):
-    """For each text, its anchors: a hash at the anchor, the span of its passages and a hash of that."""
+    """For each text, its cores: a hash of the core, the span of its passages and a hash of that."""
+    core = anchor + (passage - anchor) // 2
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -51,7 +57,7 @@ def _segments(passage: int, anchor: int):
                     continue
                 at, first, last = _anchor_runs(np.frombuffer(data, np.uint8), passage, anchor)
                 digest = xxhash.xxh3_64_intdigest
-                key = np.fromiter((digest(data[a : a + anchor]) for a in at.tolist()), np.uint64, len(at))
+                key = np.fromiter((digest(data[a : a + core]) for a in at.tolist()), np.uint64, len(at))
                 content = np.fromiter((digest(data[a : b + passage]) for a, b in zip(first.tolist(), last.tolist())), np.uint64, len(at))
                 same = [part.column(c).take(pa.array(np.full(len(at), row))) for c in ("id", "mark")]
                 yield pa.RecordBatch.from_arrays([*same, pa.array(first), pa.array(last - first + 1), pa.array(key.view(np.int64)), pa.array(content.view(np.int64))], ["id", "mark", "start", "starts", "key", "content"])
@@ -144,14 +150,17 @@ def repeated_spans(texts: DataFrame, passage_bytes: int = PASSAGE_BYTES, anchor_
     """Where ``texts(id, mark, text)`` repeats: ``(id, mark, spans)`` with spans of (first, stop) bytes.
 
     ``id`` and ``mark`` name a text; rows that share both must have the same text. Every
-    passage belongs to an anchor that depends on its bytes alone, so equal passages meet in
-    the bucket of their anchor. Stretches that occur several times are sorted once. In a
+    passage belongs to a core that depends on its bytes alone, so equal passages meet in
+    the bucket of their core. Stretches that occur several times are sorted once. In a
     bucket, the suffixes are sorted in two stages, and neighbours that share ``passage_bytes``
     are repeats.
     """
     found = stored(texts.mapInArrow(_segments(passage_bytes, anchor_bytes), "id long, mark long, start long, starts long, key long, content long"), "passage-anchors")
     shared = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    found = stored(found.join(shared, "key", "left_semi"), "shared-anchors")
+    # One core can stand in very many texts, so its rows are also dealt by their content.
+    shared = shared.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(KEY_SHARES - 1))))
+    found = found.withColumn("share", F.pmod("content", F.lit(KEY_SHARES)).cast("int")).join(shared, ["key", "share"], "left_semi")
+    found = stored(found.drop("share"), "shared-anchors")
     kinds = found.groupBy("key", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "mark", "start", "starts")).alias("one"))
     chosen = kinds.select("one.id", "one.mark", F.struct("key", "content", "copies", "one.start", "one.starts").alias("part")).groupBy("id", "mark").agg(F.collect_list("part").alias("parts"))
 
@@ -213,6 +222,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every text of ``documents`` without its repeated passages, as a checksum."""
+    """What is left of every text of ``documents`` without its repeated passages, as a checksum and as text.
+
+    Where a cut falls inside a character, ``text`` has a replacement character.
+    """
     cut = remove_repeated_passages(read_folder_table(spark, folder, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
