@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.lstm import lstm_forward
 from tickweave.functions.normal import normal_quantile
+from tickweave.functions.quantiles import exact_quantiles
 from tickweave.functions.recurrence import exponential_smoothing
 from tickweave.functions.splitter import split_text
 from tickweave.operators.stats import adf, mackinnon_p
@@ -25,6 +26,16 @@ def _direct_ema(x, a):
     return e
 
 
+def test_exact_quantiles_equal_percentile(spark):
+    rng = np.random.default_rng(5)
+    shares = [i / 10 for i in range(1, 10)] + [0.0, 1.0, 0.999]
+    for values in (rng.lognormal(size=3001).tolist(), rng.integers(0, 4, 500).astype(float).tolist(), [1e-300, 5.0, 5.0, 1e300], [2.5], [*rng.normal(size=70).tolist(), None, float("nan")]):
+        rows = spark.createDataFrame([(v,) for v in values], "v double")
+        want = rows.where("v IS NOT NULL AND NOT isnan(v)").agg(F.percentile("v", F.array(*map(F.lit, shares)))).first()[0]
+        assert exact_quantiles(rows, "v", shares) == want
+    assert exact_quantiles(rows.limit(0), "v", shares) == []
+
+
 def test_blocked_smoothing_matches_recurrence(spark):
     rng = np.random.default_rng(7)
     rows = []

@@ -10,8 +10,8 @@ restatements, late backfills, broken rows) goes to the rejected side output.
 
 When a model table is given, every feature row that closes a full window also gets the
 symbol's latest forecaster's output: the state then also keeps the last
-``sequence_length - 1`` feature rows, and each Python worker loads a symbol's model from
-the table once and reuses it for every later row and batch.
+``sequence_length - 1`` feature rows. Each Python worker loads a symbol's model from the
+table once a micro-batch, so a new version counts from the next batch on.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -91,20 +92,24 @@ def _reason(row) -> str | None:
     return None
 
 
-_MODEL_CACHE: dict[tuple[str, str], object] = {}
+_MODEL_CACHE: dict[tuple, object] = {}
 
 
 def _model_for(table: str | None, symbol: str):
-    """The symbol's highest-version model from the model table, loaded once per worker."""
+    """The symbol's highest-version model in the model table, read and decoded once per worker and micro-batch."""
     if table is None:
         return None
-    key = (table, symbol)
+    batch = TaskContext.get().getLocalProperty("sql.streaming.queryId"), TaskContext.get().getLocalProperty("streaming.sql.batchId")
+    key = (table, symbol, *batch)
     if key not in _MODEL_CACHE:
+        for old in [k for k in _MODEL_CACHE if k[2:] != batch]:
+            del _MODEL_CACHE[old]
         import pyarrow.dataset as ds
 
         data = ds.dataset(table, format="parquet").to_table(filter=ds.field("symbol") == symbol)
         rows = data.to_pylist()
-        _MODEL_CACHE[key] = max(rows, key=lambda r: r["version"]) if rows else None
+        latest = max(rows, key=lambda r: r["version"]) if rows else None
+        _MODEL_CACHE[key] = latest and {**latest, "weights": weights_from_rows(latest["weights"])}
     return _MODEL_CACHE[key]
 
 
@@ -163,8 +168,7 @@ def _step(state: dict, row, model) -> list[dict]:
             scaler = {e["feature"]: e for e in model["scaler"]}
             idx = {c: i for i, c in enumerate(FEATURE_ORDER)}
             x = np.array([[r[idx[c]] * scaler[c]["scale"] + scaler[c]["offset"] for c in model["feature_columns"]] for r in recent])
-            weights = weights_from_rows(model["weights"])
-            y = float(lstm_forward(x[None, :, :], weights, int(model["num_layers"]), bool(model["bidirectional"]))[0])
+            y = float(lstm_forward(x[None, :, :], model["weights"], int(model["num_layers"]), bool(model["bidirectional"]))[0])
             price = (y - scaler["close"]["offset"]) / scaler["close"]["scale"]
             out.append({"kind": "forecast", "version": int(model["version"]), "output": y, "predicted_price": price})
     return out
@@ -201,7 +205,8 @@ def _make_updater(model_table: str | None):
                 rows.append({"symbol": symbol, "day": day, **o})
         state.update((st["last_day"], st["count"], st["last_close"], st["ema12"], st["ema26"], st["avg_gain"],
                       st["avg_loss"], st["signal"], st["closes"], st["volumes"], st["recent"]))
-        yield pd.DataFrame(rows, columns=[f.name for f in _OUT_FIELDS])
+        out = pd.DataFrame(rows, columns=[f.name for f in _OUT_FIELDS])
+        yield out.astype({c: "datetime64[us]" for c in ("raw_ts", "ingested_at")})  # without rejected rows they are all NaN
 
     return update
 

@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.functions.quantiles import exact_quantiles
 from tickweave.functions.timecols import date_to_utc_ts, utc_date, utc_ts_literal
 from tickweave.operators.drift import BINS, CRITICAL, MIN_VALUES, WARNING
 from tickweave.operators.telemetry import LATENCY_BOUNDS, WINDOW, WINDOW_SECONDS, finish_window_metrics, timed_forecasts
 from tickweave.sources.requests import PREDICT, load_requests, normalise_ticker
 from tickweave.sources.schemas import REQUESTS
+from tickweave.sources.tables import written
 from tickweave.streaming.files import file_stream, run_to_end
 
 METRICS_WATERMARK = "10 minutes"
@@ -89,10 +91,8 @@ def baseline_edges(source: DataFrame, end: str = BASELINE_END) -> tuple[list[flo
     on the driver and ship into the stream as literals.
     """
     base = load_requests(source).where(_timed(source) & (F.col("ts") < utc_ts_literal(end)))
-    probs = [i / BINS for i in range(1, BINS)]
-    row = base.agg(F.percentile("latency_s", F.array(*[F.lit(p) for p in probs])).alias("e"), F.count(F.lit(1)).alias("n")).first()
-    edges = [float(x) for x in (row["e"] or [])]
-    n = int(row["n"])
+    base = written(base.select("latency_s"), "baseline-latency")
+    edges, n = exact_quantiles(base, "latency_s", [i / BINS for i in range(1, BINS)]), base.count()
     if n == 0:
         return edges, [0] * BINS, 0
     binned = base.select(F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e <= F.col("latency_s"))).alias("b"))
