@@ -86,11 +86,14 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     need = need.withColumn("slots", F.expr(f"want div source_size * blocks + ceil((want % source_size) / {block_words})"))
     need = stored(need.where("slots > 0").withColumn("upto", F.sum("slots").over(Window.orderBy("k"))), "source-slots")
     total = need.agg(F.max("upto")).first()[0] or 0
-    positions = need.select("k", F.explode(F.sequence(F.col("upto") - F.col("slots"), F.col("upto") - 1)).alias("draw"))
+    # A draw is looked up in the running totals of the sources, cut into parts of shard_slots numbers.
+    spans = need.select("k", "upto", F.explode(F.expr(f"sequence((upto - slots) div {shard_slots}, (upto - 1) div {shard_slots})")).alias("part"))
+    spans = stored(spans.groupBy("part").agg(F.array_sort(F.collect_list(F.struct("upto", "k"))).alias("totals")), "source-totals")
     draws = need.sparkSession.range(total).select(F.floor(F.col("id") / shard_slots).alias("shard"), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(total)).alias("draw"))
+    found = F.filter("totals", lambda source: source["upto"] > F.col("draw"))[0]["k"]
     drawn = (
-        draws.join(positions, "draw")
-        .groupBy("shard", "k").agg(F.count("*").alias("drawn"))
+        draws.withColumn("part", F.expr(f"draw div {shard_slots}")).join(spans, "part")
+        .groupBy("shard", found.alias("k")).agg(F.count("*").alias("drawn"))
     )
     runs = drawn.withColumn("stop", F.sum("drawn").over(Window.partitionBy("k").orderBy("shard"))).withColumn("first", F.col("stop") - F.col("drawn"))
     ends = runs.groupBy("k").agg(F.max("stop").alias("first"))
