@@ -52,6 +52,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in the folder ``path``."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [status.getPath().getName() for status in place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)]
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder that every executor reaches, and return the written table.
 

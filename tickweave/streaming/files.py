@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 
@@ -20,7 +23,19 @@ def run_to_end(rows: DataFrame, path: str, checkpoint: str, partition_by: tuple[
     The sink's own log makes a batch that is replayed after a stop count once.
     """
     writer = rows.writeStream.outputMode("append").format("parquet").partitionBy(*partition_by)
-    query = writer.option("path", path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    _finish(writer.option("path", path), checkpoint)
+
+
+def merge_to_end(rows: DataFrame, merge: Callable[[DataFrame], object], checkpoint: str) -> None:
+    """Hand ``rows`` to ``merge``, one micro-batch after the other, until all files that have arrived are processed.
+
+    A batch that is replayed after a stop is merged again, so merging it twice must change nothing.
+    """
+    _finish(rows.writeStream.foreachBatch(lambda batch, _: merge(batch)), checkpoint)
+
+
+def _finish(writer: DataStreamWriter, checkpoint: str) -> None:
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))

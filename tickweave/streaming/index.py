@@ -1,27 +1,24 @@
 """Streaming additions to the chunk index as document files arrive.
 
-Listed files are chunked, embedded and appended by the file sink, which together with the
-checkpoint writes every micro-batch once. Files that were listed again give the same chunk keys
-(path, chunk_no, text); reading the index keeps one row per key.
+Each micro-batch of listed files is merged into the buckets of the index that it touches. Files
+that are listed again give the same chunk keys (path, chunk_no, text) and change nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tickweave.operators.retrieval import chunk_documents, chunk_key_cols, embed
-from tickweave.sources.documents import readable_rows
+from tickweave.operators.document_index import BUCKETS, add_documents, stored_chunks
 from tickweave.sources.schemas import DOC_FILES
-from tickweave.streaming.files import file_stream, run_to_end
+from tickweave.streaming.files import file_stream, merge_to_end
 
 
-def index_stream(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+def index_stream(spark: SparkSession, source: str, work: str, files_per_batch: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Stream the file listings in ``source`` into the index at ``{work}/index``; return the index.
 
     A chunk that several files produced keeps the least of their ids.
     """
-    chunks = embed(chunk_documents(readable_rows(file_stream(spark, DOC_FILES, source, files_per_batch))))
-    run_to_end(chunks, f"{work}/index", f"{work}/checkpoint")
-    index = spark.read.schema(chunks.schema).parquet(f"{work}/index")
-    return index.groupBy(*chunk_key_cols()).agg(F.min("file_id").alias("file_id"), F.min_by("embedding", "file_id").alias("embedding"))
+    index = f"{work}/index"
+    files = file_stream(spark, DOC_FILES, source, files_per_batch)
+    merge_to_end(files, lambda batch: add_documents(batch, index, buckets=buckets), f"{work}/checkpoint")
+    return stored_chunks(spark, index)
