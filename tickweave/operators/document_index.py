@@ -27,7 +27,8 @@ from tickweave.sources.tables import subfolders, written
 INDEX_SCHEMA = StructType([*CHUNK_SCHEMA.fields, StructField("embedding", ArrayType(FloatType())), StructField("document", StringType())])
 PLACES_SCHEMA = StructType([StructField("bucket", IntegerType()), StructField("folder", StringType())])
 CHUNK_KEY = ("path", "chunk_no", "text")
-BUCKETS = 256
+#: An update rewrites whole buckets, so a large folder should have enough for some hundred MB each.
+BUCKETS = 64
 
 
 def _places(spark: SparkSession, index: str) -> dict[int, str]:
