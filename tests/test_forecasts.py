@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.lstm import lstm_forward
 from tickweave.operators import forecast
+from tickweave.operators.ablation import feature_reliance
 from tickweave.operators.forecast import backtest, publish_forecasts, replay_requests, score_feature_windows
 from tickweave.operators.indicators import FEATURE_ORDER, feature_rows
 from tickweave.sources.schemas import TABLES
@@ -92,6 +93,33 @@ def test_backtest_of_a_constant_forecast(spark, monkeypatch, chunk):
         assert r.direction_accuracy == pytest.approx(np.mean([sign(price - b) == sign(a - b) for b, a in pairs]))
 
 
+@pytest.mark.parametrize("chunk", [6, 4096])
+def test_reliance_on_each_feature(spark, chunk):
+    model = _model("A", 2, scale=0.01)
+    features = feature_rows(_bars(spark, {"A": 66, "B": 70}))
+    rows = features.where("symbol = 'A'").orderBy("ts").collect()
+    weights = {w["name"]: np.array(w["values"]).astype(np.float32).astype(float).reshape(w["shape"]) for w in model[-1]}
+    values = np.array([[r[f] for f in FEATURE_ORDER] for r in rows])
+
+    def error(values):
+        squares = []
+        for end in range(4, len(rows) - 3):
+            output = _plain_output((values[end - 4 : end + 1] * 0.01 - 0.5).tolist(), weights)
+            squares.append(((output + 0.5) / 0.01 - rows[end + 3].close) ** 2)
+        return math.sqrt(np.mean(squares))
+
+    ckpts = spark.createDataFrame([model, model, _model("GONE", 1)], TABLES["checkpoints"])
+    got = {r.feature: r for r in feature_reliance(features, ckpts, chunk).collect()}
+    assert set(got) == set(FEATURE_ORDER)
+    for at, feature in enumerate(FEATURE_ORDER):
+        silent = values.copy()
+        silent[:, at] = values[:, at].mean()
+        assert (got[feature].symbol, got[feature].version) == ("A", 2)
+        assert got[feature].rmse == pytest.approx(error(values), rel=1e-7)
+        assert got[feature].rmse_without == pytest.approx(error(silent), rel=1e-7)
+    assert feature_reliance(features, ckpts.limit(0)).count() == 0
+
+
 def test_replayed_requests_get_the_answer_of_their_day(spark):
     bars = _bars(spark, {"A": 300, "SHORT": 40, "BROKEN": 200, "NOMODEL": 200})
     broken = list(_model("BROKEN", 1))

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from tickweave.functions.chunks import halo_chunks
@@ -56,7 +57,8 @@ def latest_checkpoints(ckpts: DataFrame) -> DataFrame:
     return best.select("symbol", *[F.col(f"_c.{c}").alias(c) for c in CHECKPOINT_FIELDS if c != "symbol"])
 
 
-def _scaled_matrix(frame: pd.DataFrame, ckpt) -> tuple[np.ndarray, float, float]:
+def scaled_matrix(frame: pd.DataFrame, ckpt) -> tuple[np.ndarray, float, float]:
+    """The model's scaled input columns, and the scale and offset of the close."""
     cols = list(ckpt["feature_columns"])
     scaler = {e["feature"]: e for e in ckpt["scaler"]}
     mat = np.column_stack([frame[c].to_numpy(dtype=np.float64) * scaler[c]["scale"] + scaler[c]["offset"] for c in cols])
@@ -74,7 +76,7 @@ def model_outputs(windows: np.ndarray, ckpt) -> np.ndarray:
 def score_windows(frame: pd.DataFrame, ckpt, first_end: int) -> tuple[np.ndarray, np.ndarray]:
     """Outputs and prices for windows ending at rows ``first_end..`` of a time-ordered frame."""
     length = int(ckpt["sequence_length"])
-    mat, scale, offset = _scaled_matrix(frame, ckpt)
+    mat, scale, offset = scaled_matrix(frame, ckpt)
     ends = np.arange(max(first_end, length - 1), len(frame))
     if len(ends) == 0:
         return ends, np.empty(0)
@@ -142,10 +144,22 @@ def scored_outcomes(features: DataFrame, ckpts: DataFrame, chunk: int = CHUNK_RO
 
 
 def _scored_windows(features: DataFrame, ckpts: DataFrame, chunk: int, outcomes: bool) -> DataFrame:
+    grouped = model_chunks(features, ckpts, chunk, outcomes)
+    if grouped is None:
+        return features.sparkSession.createDataFrame([], _SCORE_SCHEMA)
+    return grouped.applyInPandas(_score_chunk, _SCORE_SCHEMA)
+
+
+def model_chunks(features: DataFrame, ckpts: DataFrame, chunk: int, outcomes: bool, extra: DataFrame | None = None) -> PandasCogroupedOps | None:
+    """Chunks of each series grouped with the symbol's forecasters; None if there are none.
+
+    Chunks carry the rows before them that windows need and, for ``outcomes``, those after them.
+    ``extra`` adds columns per symbol to the forecasters.
+    """
     ckpts = distinct_checkpoints(ckpts)
     halo, ahead = ckpts.agg(F.max("sequence_length"), F.max("prediction_horizon")).first()
     if halo is None:
-        return features.sparkSession.createDataFrame([], _SCORE_SCHEMA)
+        return None
     halo, ahead = max(int(halo) - 1, 0), int(ahead) if outcomes else 0
     chunk = max(chunk, halo, ahead)
     w = Window.partitionBy("symbol").orderBy("ts")
@@ -154,16 +168,10 @@ def _scored_windows(features: DataFrame, ckpts: DataFrame, chunk: int, outcomes:
     numbered = modelled.select(*cols).withColumn("_i", F.row_number().over(w))
     chunks = halo_chunks(numbered, ["symbol"], "_i", chunk, halo, ahead)
     keys = chunks.select(F.col("symbol").alias("_ks"), F.col("_chunk").alias("_kc")).distinct()
-    model_rows = (
-        ckpts.select(*CHECKPOINT_FIELDS)
-        .join(keys, F.col("symbol") == F.col("_ks"))
-        .select(*CHECKPOINT_FIELDS, F.col("_kc").alias("_chunk"))
-    )
-    return (
-        chunks.groupBy("symbol", "_chunk")
-        .cogroup(model_rows.groupBy("symbol", "_chunk"))
-        .applyInPandas(_score_chunk, _SCORE_SCHEMA)
-    )
+    models = ckpts.select(*CHECKPOINT_FIELDS)
+    models = models if extra is None else models.join(extra, "symbol")
+    models = models.join(keys, F.col("symbol") == F.col("_ks")).withColumnRenamed("_kc", "_chunk").drop("_ks")
+    return chunks.groupBy("symbol", "_chunk").cogroup(models.groupBy("symbol", "_chunk"))
 
 
 def lstm_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,7 +303,7 @@ def _score_days(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=["symbol", "day", "predicted_price"])
     ckpt, rows = models.iloc[0], rows.sort_values(["day", "ts"])
     try:
-        matrix, scale, offset = _scaled_matrix(rows, ckpt)
+        matrix, scale, offset = scaled_matrix(rows, ckpt)
         price = (model_outputs(matrix.reshape(-1, int(ckpt["sequence_length"]), matrix.shape[1]), ckpt) - offset) / scale
     except (KeyError, IndexError, ValueError, TypeError):
         return pd.DataFrame(columns=["symbol", "day", "predicted_price"])
