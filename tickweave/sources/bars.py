@@ -83,9 +83,11 @@ def _rank_sql(c: str) -> str:
     return f"struct(CASE WHEN {ok} THEN 1 ELSE 0 END AS ok, CASE WHEN {ok} THEN {c} ELSE 0.0 END AS v)"
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
+def latest_versions(raw: DataFrame, each_arrival: bool = False) -> DataFrame:
     """One row per (symbol, UTC day): the version with the latest ``ingested_at``.
 
+    With ``each_arrival``, one row per symbol, day and ``ingested_at``: every version a day has had.
+
     Ties on ``ingested_at`` go to the greatest close, then the greatest volume (null and
     NaN lowest); remaining ties are broken on the other columns so reruns agree.
     ``ts`` becomes 00:00 UTC of the day. No row is dropped here.
@@ -100,7 +102,7 @@ def latest_versions(raw: DataFrame) -> DataFrame:
         FROM (
             SELECT symbol, _day, max_by(struct({payload}), struct({order})) AS _row
             FROM (SELECT *, floor(unix_micros(ts) / {MICROS_PER_DAY}) AS _day FROM {{raw}})
-            GROUP BY symbol, _day
+            GROUP BY symbol, _day{", ingested_at" if each_arrival else ""}
         )"""
     return raw.sparkSession.sql(sql, raw=raw)
 

@@ -165,6 +165,11 @@ GAUGE_SAMPLES = _s(
     ("value", DoubleType()),
 )
 
+PERSON_NAMES = _s(
+    ("person_id", LongType()),
+    ("name", StringType()),
+)
+
 TABLES: dict[str, StructType] = {
     "bars": BARS,
     "requests": REQUESTS,
@@ -178,4 +183,5 @@ TABLES: dict[str, StructType] = {
     "forecasts": FORECASTS,
     "checkpoints": CHECKPOINTS,
     "gauge_samples": GAUGE_SAMPLES,
+    "person_names": PERSON_NAMES,
 }
