@@ -7,7 +7,7 @@ lengths of the pieces between matches, counted in code points like ``length``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,26 +75,31 @@ def has_encoding_trick(text: Column, patterns: Sequence[str] = ENCODING_PATTERNS
     return out
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once a row, however often ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def regex_spans(text: Column, pattern: str) -> Column:
     """Non-overlapping left-to-right matches with 0-based, half-open code-point offsets.
 
     ``split`` and ``regexp_extract_all`` walk the text with the same matcher, so the
     i-th match starts after the first i pieces and the i-1 earlier matches.
     """
-    pieces = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), 0)
     empty = F.array().cast(SPAN_TYPE)
-    init = F.struct(F.lit(0).alias("pos"), empty.alias("out"))
 
-    def step(acc: Column, i: Column) -> Column:
-        start = acc["pos"] + F.length(F.element_at(pieces, i + 1))
-        value = F.element_at(found, i + 1)
-        end = start + F.length(value)
-        span = F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("pos"), F.array_append(acc["out"], span).alias("out"))
+    def spans(pieces: Column, found: Column) -> Column:
+        def step(acc: Column, i: Column) -> Column:
+            start = acc["pos"] + F.length(F.element_at(pieces, i + 1))
+            value = F.element_at(found, i + 1)
+            end = start + F.length(value)
+            span = F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
+            return F.struct(end.alias("pos"), F.array_append(acc["out"], span).alias("out"))
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), F.struct(F.lit(0).alias("pos"), empty.alias("out")), step)["out"]
 
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), init, step)["out"]
-    return F.when(text.isNull(), F.lit(None).cast(SPAN_TYPE)).when(F.size(found) == 0, empty).otherwise(spans)
+    placed = lambda found: F.when(F.size(found) == 0, empty).otherwise(bound(F.split(text, pattern, -1), lambda pieces: spans(pieces, found)))
+    return F.when(text.isNotNull(), bound(F.regexp_extract_all(text, F.lit(pattern), 0), placed))
 
 
 def _digits(value: Column, n: int) -> Column:

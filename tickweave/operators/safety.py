@@ -17,6 +17,7 @@ from tickweave.functions.text import (
     CNPJ_PATTERN,
     CPF_PATTERN,
     PHONE_PATTERN,
+    bound,
     has_encoding_trick,
     iban_valid,
     injection_rules,
@@ -27,7 +28,7 @@ from tickweave.functions.text import (
     valid_cpf,
 )
 from tickweave.sources.documents import current_documents
-from tickweave.sources.tables import read_table
+from tickweave.sources.tables import read_table, written
 from tickweave.functions.text import ENCODING_PATTERNS, INJECTION_PATTERNS
 
 MAX_INPUT_CHARS = 4096
@@ -141,17 +142,18 @@ def merge_and_replace(text: Column, spans: Column, priority: Sequence[str], tags
         grown = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), F.least(last["rank"], s["rank"]).alias("rank"))
         return F.when(overlaps, F.array_append(F.slice(acc, 1, F.size(acc) - 1), grown)).otherwise(F.array_append(acc, s))
 
-    regions = F.aggregate(ordered, F.array().cast(region_type), merge)
     tag_of = F.create_map(*[x for i, t in enumerate(priority) for x in (F.lit(i), F.lit(tags[t]))])
 
     def build(acc: Column, r: Column) -> Column:
         kept = F.substring(text, acc["pos"] + 1, r["start"] - acc["pos"])
         return F.struct(r["end"].alias("pos"), F.concat(acc["out"], kept, tag_of[r["rank"]]).alias("out"))
 
-    built = F.aggregate(regions, F.struct(F.lit(0).alias("pos"), F.lit("").alias("out")), build)
-    tail = F.substring(text, built["pos"] + 1, 2147483647)
-    redacted = F.when(F.size(regions) == 0, text).otherwise(F.concat(built["out"], F.coalesce(tail, F.lit(""))))
-    return F.struct(redacted.alias("redacted"), F.size(regions).alias("n_spans"))
+    def replace(regions: Column) -> Column:
+        built = F.aggregate(regions, F.struct(F.lit(0).alias("pos"), F.lit("").alias("out")), build)
+        whole = bound(built, lambda b: F.concat(b["out"], F.coalesce(F.substring(text, b["pos"] + 1, 2147483647), F.lit(""))))
+        return F.struct(F.when(F.size(regions) == 0, text).otherwise(whole).alias("redacted"), F.size(regions).alias("n_spans"))
+
+    return bound(F.aggregate(ordered, F.array().cast(region_type), merge), replace)
 
 
 PII_PRIORITY = ("BR_CNPJ", "BR_CPF", "BR_PHONE")
@@ -160,7 +162,7 @@ PII_TAGS = {"BR_CNPJ": "<BR_CNPJ>", "BR_CPF": "<BR_CPF>", "BR_PHONE": "<BR_PHONE
 
 def redact_pii(texts: DataFrame) -> DataFrame:
     r = merge_and_replace(F.col("text"), pii_span_array(F.col("text")), PII_PRIORITY, PII_TAGS)
-    return texts.select("source", "id", r["redacted"].alias("redacted"), r["n_spans"].alias("n_spans"))
+    return texts.select("source", "id", r.alias("_r")).select("source", "id", "_r.redacted", "_r.n_spans")
 
 
 def pii_redact(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,43 +263,32 @@ def guarded_exchanges(spark: SparkSession, folder: str) -> DataFrame:
 def screening_report(docs: DataFrame) -> DataFrame:
     """Per loaded document: injection rule count, encoding flag, PII counts, size, exact copy.
 
-    ``duplicate_of`` is the least file_id of another document with byte-equal text. It
-    comes from two ``min`` aggregates keyed by the text (and its SHA-256), which combine
-    map-side, and equi-joins on that key, so a text copied into a large share of the
-    corpus ships one partial row per task and its join partition is split by adaptive
-    execution's skew handling rather than sorted whole in one task, as a window would.
+    ``duplicate_of`` is the least file_id of another document with the same text, told by its
+    SHA-256. Texts are read and screened once; only the rows of the report are shuffled. The
+    least ids come from aggregates, which combine map-side, so a text copied into a large share
+    of the corpus ships one partial row per task.
     """
-    spans = pii_span_array(F.col("text"))
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter(spans, lambda s: s["type"] == kind))
-
-    key = ["_digest", "text"]
-    screened = docs.select(
-        "file_id",
-        "path",
-        "text",
-        F.sha2(F.col("text"), 256).alias("_digest"),
-        F.length("text").cast("long").alias("n_chars"),
-        F.size(injection_rules(F.col("text"))).alias("injection_rules"),
-        has_encoding_trick(F.col("text")).alias("encoding"),
-        count("BR_CPF").alias("n_cpf"),
-        count("BR_CNPJ").alias("n_cnpj"),
-        count("BR_PHONE").alias("n_phone"),
-    )
-    out = ["file_id", "path", "n_chars", "injection_rules", "encoding", "n_cpf", "n_cnpj", "n_phone", "duplicate_of"]
-    least = screened.groupBy(*key).agg(F.min("file_id").alias("_least"))
-    tagged = screened.join(least, key)
-    copies = tagged.where(F.col("file_id") != F.col("_least"))
-    second = copies.groupBy(*key).agg(F.min("file_id").alias("duplicate_of"))
-    firsts = tagged.where(F.col("file_id") == F.col("_least")).join(second, key, "left")
-    no_text = screened.where(F.col("text").isNull()).withColumn("duplicate_of", F.lit(None).cast("long"))
-    return (
-        copies.withColumn("duplicate_of", F.col("_least"))
-        .select(*out)
-        .unionByName(firsts.select(*out))
-        .unionByName(no_text.select(*out))
+    screened = docs.select("file_id", "path", "text", pii_span_array(F.col("text")).alias("_spans"))
+    count = lambda kind: F.size(F.filter("_spans", lambda s: s["type"] == kind))
+    rows = written(
+        screened.select(
+            "file_id",
+            "path",
+            F.length("text").cast("long").alias("n_chars"),
+            F.size(injection_rules(F.col("text"))).alias("injection_rules"),
+            has_encoding_trick(F.col("text")).alias("encoding"),
+            count("BR_CPF").alias("n_cpf"),
+            count("BR_CNPJ").alias("n_cnpj"),
+            count("BR_PHONE").alias("n_phone"),
+            F.sha2("text", 256).alias("_digest"),
+        ),
+        "screened-documents",
     )
+    first = rows.groupBy("_digest").agg(F.min("file_id").alias("_first"))
+    second = rows.join(first, "_digest").where("file_id > _first").groupBy("_digest").agg(F.min("file_id").alias("_second"))
+    copied = first.join(second, "_digest")
+    other = F.when(F.col("file_id") == F.col("_first"), F.col("_second")).otherwise(F.col("_first"))
+    return rows.join(copied, "_digest", "left").withColumn("duplicate_of", other).drop("_digest", "_first", "_second")
 
 
 def corpus_screening_report(spark: SparkSession, folder: str) -> DataFrame:
