@@ -42,6 +42,20 @@ def test_index_stream_holds_every_chunk_once(spark, folder):
     assert _rows(index_stream(spark, source, work).select(*keys, "file_id")) == got
 
 
+def test_index_stream_needs_no_connection_back_to_python(spark, monkeypatch):
+    """Made-up files that arrive in two runs, where nothing may open a port for calls from the JVM."""
+
+    def refused(*_):
+        raise OSError("no port may be opened")
+
+    monkeypatch.setattr("pyspark.java_gateway.ensure_callback_server_started", refused)
+    source, work = scratch_path(spark, "doc_files"), scratch_path(spark, "index")
+    for files, want in (([(2, "a.md", "um")], [("a.md", 2)]), ([(1, "a.md", "um"), (3, "b.md", "dois")], [("a.md", 1), ("b.md", 3)])):
+        rows = [(*file, None, datetime(2024, 1, 1)) for file in files]
+        spark.createDataFrame(rows, TABLES["doc_files"]).coalesce(1).write.mode("append").parquet(source)
+        assert sorted((r.path, r.file_id) for r in index_stream(spark, source, work).collect()) == want
+
+
 def test_request_metrics_stream_equals_the_rollup(spark, folder):
     source, work = _arrived(spark, folder, "requests"), scratch_path(spark, "metrics")
     got = request_metrics_stream(spark, source, work)

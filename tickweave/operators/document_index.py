@@ -68,12 +68,19 @@ def _replace_buckets(chunks: DataFrame, touched: set[int], index: str, buckets:
 def add_documents(files: DataFrame, index: str, encoder: Encoder = hashed_counts, buckets: int = BUCKETS) -> DataFrame:
     """Add the chunks of listed files to the index; return those whose key was not there yet.
 
-    Every readable row counts. A key (path, chunk_no, text) is stored once, with the least file id
-    that produced it, so adding the same files again writes nothing. ``buckets`` must stay the
-    same for an index.
+    Every readable row counts.
     """
-    spark = files.sparkSession
-    chunks = written(chunk_documents(readable_rows(files)).groupBy(*CHUNK_KEY).agg(F.min("file_id").alias("file_id")), "listed-chunks")
+    return add_chunks(chunk_documents(readable_rows(files)), index, encoder, buckets)
+
+
+def add_chunks(chunks: DataFrame, index: str, encoder: Encoder = hashed_counts, buckets: int = BUCKETS) -> DataFrame:
+    """Add chunks to the index; return those whose key was not there yet.
+
+    A key (path, chunk_no, text) is stored once, with the least file id that produced it, so adding
+    the same chunks again writes nothing. ``buckets`` must stay the same for an index.
+    """
+    spark = chunks.sparkSession
+    chunks = written(chunks.groupBy(*CHUNK_KEY).agg(F.min("file_id").alias("file_id")), "listed-chunks")
     held = stored_chunks(spark, index, _touched(chunks, buckets)).select(*CHUNK_KEY, F.col("file_id").alias("_held"))
     news = written(chunks.join(held, [*CHUNK_KEY], "left").where("_held IS NULL OR file_id < _held"), "new-chunks")
     added = news.where("_held IS NULL").drop("_held")
