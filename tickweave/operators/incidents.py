@@ -10,13 +10,17 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave.functions.chunks import slices
 from tickweave.functions.text import CPF_PATTERN, unicode_rx, valid_cpf
 from tickweave.operators.safety import screening_texts
 from tickweave.sources.tables import read_table, written
 
+#: A long text has thousands of words and pairs of words, so few texts are taken at a time.
+TEXT_ROWS = 64
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -65,19 +69,22 @@ def people_named(texts: DataFrame, names: DataFrame) -> DataFrame:
     listed = written(_listed_names(names), "listed-names")
     lengths = tuple(r.words for r in listed.select("words").distinct().collect())
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["key"] = [list(name_keys(normal_text(text), lengths)) for text in batch["text"]]
-            yield batch[["source", "id", "key"]].explode("key").dropna()
+    def each(part: pa.RecordBatch, found: list[set[str]], name: str) -> pa.RecordBatch:
+        of = part.select(["source", "id"]).take(pa.array([row for row, values in enumerate(found) for _ in values], pa.int64()))
+        return pa.RecordBatch.from_arrays([*of.columns, pa.array([value for values in found for value in values], part.column("text").type)], ["source", "id", name])
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch["subject"] = [list(names_in(normal_text(text), names)) for text, names in zip(batch["text"], batch["names"])]
-            yield batch[["source", "id", "subject"]].explode("subject").dropna()
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, TEXT_ROWS):
+            yield each(part, [name_keys(normal_text(text), lengths) for text in part.column("text").to_pylist()], "key")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, TEXT_ROWS):
+            texts, names = (part.column(name).to_pylist() for name in ("text", "names"))
+            yield each(part, [names_in(normal_text(text), listed) for text, listed in zip(texts, names)], "subject")
 
-    possible = texts.mapInPandas(keys, "source string, id long, key string").join(listed, "key")
+    possible = texts.mapInArrow(keys, "source string, id long, key string").join(listed, "key")
     possible = possible.groupBy("source", "id").agg(F.collect_set("name").alias("names"))
-    return texts.join(possible, ["source", "id"]).mapInPandas(search, "source string, id long, subject string")
+    return texts.join(possible, ["source", "id"]).mapInArrow(search, "source string, id long, subject string")
 
 
 def affected_records(texts: DataFrame, names: DataFrame) -> DataFrame:
