@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tickweave.functions.encoder import hashed_counts
-from tickweave.operators.drift import two_sample_tests
-from tickweave.operators.retrieval import approximate_nearest_chunks, format_context, nearest_chunks
+from tickweave.operators.drift import psi_by_group, two_sample_tests
+from tickweave.operators.retrieval import _code_pair, approximate_nearest_chunks, embed, format_context, nearest_chunks
 
 
 def test_nearest_chunks_equals_brute_force(spark):
@@ -116,3 +121,44 @@ def test_context_text_lists_ranked_chunks(spark):
     head = "Documentos relevantes encontrados:\n\n"
     assert got["a"] == (2, f"{head}[1] preço\n    Fonte: z.txt\n\n[2] {'y' * 500}\n    Fonte: x.md\n\n")
     assert got["b"] == (0, "Nenhum documento relevante encontrado para esta consulta.")
+
+
+def test_thousands_of_questions_share_one_copy_of_the_chunks(spark):
+    rng = np.random.default_rng(5)
+    asked, found = rng.normal(size=(3000, 4)), rng.normal(size=(20, 4))
+    questions = spark.createDataFrame([(str(n), v.tolist()) for n, v in enumerate(asked)], "item_id string, vec array<double>")
+    chunks = spark.createDataFrame([(n, 0, v.tolist()) for n, v in enumerate(found)], "file_id long, chunk_no int, vec array<double>")
+    hits = nearest_chunks(questions, chunks)
+    assert set(re.findall(r"hashpartitioning\(_q#\d+, _c#\d+, (\d+)\)", hits._jdf.queryExecution().toString())) == {"2"}  # two a pair of blocks
+    want = np.argsort(((asked[:, None] - found) ** 2).sum(2), axis=1)[:, :3]
+    assert {(int(r.item_id), r.rank, r.file_id) for r in hits.collect()} == {(q, k + 1, c) for q, row in enumerate(want.tolist()) for k, c in enumerate(row)}
+
+
+def test_codes_are_compared_a_slice_at_a_time():
+    rng = np.random.default_rng(6)
+    codes, asked = rng.integers(-127, 128, (100_000, 64)).astype(np.int8), rng.normal(size=(256, 64))
+    lists = lambda rows: pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+    found = pa.table({"file_id": np.arange(len(codes)), "chunk_no": np.zeros(len(codes), np.int32), "code": lists(codes)})
+    questions = pa.table({"item_id": [str(n) for n in range(len(asked))], "vec": lists(asked)})
+    tracemalloc.start()
+    hits = _code_pair(np.eye(64), 5)(questions, found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+    want = np.argsort(-(asked @ codes.T.astype(float)), axis=1)[:, :5]
+    assert set(zip(hits["item_id"].to_pylist(), hits["file_id"].to_pylist())) == {(str(q), c) for q, row in enumerate(want.tolist()) for c in row}
+
+
+def test_texts_are_embedded_a_few_at_a_time(spark):
+    def encoder(texts):
+        assert len(texts) <= 256
+        return hashed_counts(texts)
+
+    texts = spark.range(0, 2000, 1, 1).select(F.concat(F.lit("texto "), "id").alias("text"))
+    assert embed(texts, encoder=encoder).where("size(embedding) = 384").count() == 2000
+
+
+def test_grouped_values_keep_all_shuffle_partitions(spark):
+    long = spark.range(10).select(F.lit("A").alias("symbol"), F.expr("if(id < 5, 'ref', 'cur')").alias("side"), F.col("id").cast("double").alias("value"))
+    for tested in (psi_by_group(long, ["symbol"]), two_sample_tests(long, ["symbol"])):
+        assert "REPARTITION_BY_NUM" in tested._jdf.queryExecution().toString()
