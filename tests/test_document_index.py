@@ -75,3 +75,13 @@ def test_empty_folder_gives_an_empty_index(spark):
     sync_documents(_files(spark, [(1, "a.md", "um", 1)]), index)
     assert [tuple(r) for r in sync_documents(_files(spark, []), index).collect()] == [("a.md", 1, 0, 0)]
     assert stored_chunks(spark, index).count() == 0
+
+
+def test_many_added_documents_are_embedded_a_few_at_a_time(spark):
+    def encoder(texts):
+        assert len(texts) <= 256
+        return hashed_counts(texts)
+
+    index = scratch_path(spark, "index")
+    add_documents(_files(spark, [(n, "one.md", f"texto {n}", 1) for n in range(600)]), index, encoder)
+    assert stored_chunks(spark, index).count() == 600
