@@ -7,15 +7,18 @@ import statistics
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tickweave.functions.chunks import slices
 from tickweave.functions.lstm import lstm_forward
 from tickweave.functions.normal import normal_quantile
 from tickweave.functions.quantiles import exact_quantiles
 from tickweave.functions.recurrence import exponential_smoothing
 from tickweave.functions.splitter import split_text
 from tickweave.operators.stats import adf, mackinnon_p
+from tickweave.streaming import features
 
 
 def _direct_ema(x, a):
@@ -124,3 +127,24 @@ def test_adf_separates_random_walk_and_noise():
 
 def test_pandas_is_available():
     assert math.isfinite(float(pd.Series([1.0, 2.0]).mean()))
+
+
+def test_slices_hold_all_rows_in_order_and_no_more_than_asked():
+    batches = [pa.record_batch({"n": list(range(a, b))}) for a, b in ((0, 5), (5, 5), (5, 12))]
+    parts = [part.column("n").to_pylist() for part in slices(batches, 3)]
+    assert max(map(len, parts)) == 3 and sum(parts, []) == list(range(12))
+
+
+def test_stream_windows_are_scored_together_as_one_by_one(monkeypatch):
+    rng, calls = np.random.default_rng(4), []
+    shapes = {"lstm.weight_ih_l0": (8, 2), "lstm.weight_hh_l0": (8, 2), "lstm.bias_ih_l0": (8,), "lstm.bias_hh_l0": (8,), "fc.weight": (1, 2), "fc.bias": (1,)}
+    model = {"version": 1, "sequence_length": 4, "num_layers": 1, "bidirectional": False, "feature_columns": ["close", "volume"],
+             "scaler": [{"feature": c, "scale": 0.5, "offset": 0.1} for c in ("close", "volume")], "weights": {name: rng.normal(size=shape) for name, shape in shapes.items()}}
+    rows = [{"symbol": "A", "day": day, **dict.fromkeys(features.FEATURE_ORDER, float(rng.normal()))} for day in range(30)]
+    monkeypatch.setattr(features, "lstm_forward", lambda x, *rest: calls.append(len(x)) or lstm_forward(x, *rest))
+    together = features._forecasts(rows, {"recent": []}, model)
+    assert calls == [27] and [r["day"] for r in together] == list(range(3, 30))
+    state = {"recent": []}
+    single = [forecast for row in rows for forecast in features._forecasts([row], state, model)]
+    assert [r["day"] for r in single] == [r["day"] for r in together]
+    np.testing.assert_allclose([r["output"] for r in single], [r["output"] for r in together], rtol=1e-12)

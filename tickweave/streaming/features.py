@@ -43,6 +43,8 @@ from tickweave.sources.schemas import BARS
 from tickweave.streaming.files import file_stream, run_to_end
 
 MICROS_PER_DAY = 86_400_000_000
+#: Windows scored in one pass of the network.
+WINDOWS = 1024
 
 _OUT_FIELDS = [
     StructField("kind", StringType()),
@@ -113,7 +115,7 @@ def _model_for(table: str | None, symbol: str):
     return _MODEL_CACHE[key]
 
 
-def _step(state: dict, row, model) -> list[dict]:
+def _step(state: dict, row) -> list[dict]:
     """Advance one symbol's state by one accepted bar; return the rows to emit."""
     close, volume = float(row["close"]), float(row["volume"])
     n = state["count"] + 1
@@ -159,18 +161,26 @@ def _step(state: dict, row, model) -> list[dict]:
         "daily_return": None if ratio is None else ratio - 1.0,
         "log_return": None if ratio is None else math.log(ratio),
     }
-    out = [{"kind": "feature", **feats}]
-    if model is not None:
-        length = int(model["sequence_length"])
-        recent = (state["recent"] + [[feats[c] if feats[c] is not None else float("nan") for c in FEATURE_ORDER]])[-length:]
-        state["recent"] = recent[-(length - 1):] if length > 1 else []
-        if len(recent) == length:
-            scaler = {e["feature"]: e for e in model["scaler"]}
-            idx = {c: i for i, c in enumerate(FEATURE_ORDER)}
-            x = np.array([[r[idx[c]] * scaler[c]["scale"] + scaler[c]["offset"] for c in model["feature_columns"]] for r in recent])
-            y = float(lstm_forward(x[None, :, :], model["weights"], int(model["num_layers"]), bool(model["bidirectional"]))[0])
+    return [{"kind": "feature", **feats}]
+
+
+def _forecasts(features: list[dict], state: dict, model: dict) -> list[dict]:
+    """The model's output for every full window that ends at one of the new feature rows, many windows at once."""
+    length, kept = int(model["sequence_length"]), state["recent"]
+    recent = kept + [[math.nan if f[c] is None else f[c] for c in FEATURE_ORDER] for f in features]
+    state["recent"] = recent[-(length - 1):] if length > 1 else []
+    ends = np.arange(max(length - 1, len(kept)), len(recent))
+    scaler = {e["feature"]: e for e in model["scaler"]}
+    scale, offset = (np.array([scaler[c][part] for c in model["feature_columns"]]) for part in ("scale", "offset"))
+    scaled = np.array(recent)[:, [FEATURE_ORDER.index(c) for c in model["feature_columns"]]] * scale + offset
+    out = []
+    for at in range(0, len(ends), WINDOWS):
+        some = ends[at : at + WINDOWS]
+        x = scaled[some[:, None] + np.arange(1 - length, 1)]
+        for end, y in zip(some, lstm_forward(x, model["weights"], int(model["num_layers"]), bool(model["bidirectional"])).tolist()):
             price = (y - scaler["close"]["offset"]) / scaler["close"]["scale"]
-            out.append({"kind": "forecast", "version": int(model["version"]), "output": y, "predicted_price": price})
+            row = features[end - len(kept)]
+            out.append({"kind": "forecast", "symbol": row["symbol"], "day": row["day"], "version": int(model["version"]), "output": y, "predicted_price": price})
     return out
 
 
@@ -201,8 +211,11 @@ def _make_updater(model_table: str | None):
                 rows.append({"kind": "rejected", "symbol": symbol, "reason": reason, "raw_ts": raw_ts, "ingested_at": r["ingested_at"]})
                 continue
             st["last_day"] = day
-            for o in _step(st, r, model):
+            for o in _step(st, r):
                 rows.append({"symbol": symbol, "day": day, **o})
+        features = [r for r in rows if r["kind"] == "feature"]
+        if model is not None and features:
+            rows += _forecasts(features, st, model)
         state.update((st["last_day"], st["count"], st["last_close"], st["ema12"], st["ema26"], st["avg_gain"],
                       st["avg_loss"], st["signal"], st["closes"], st["volumes"], st["recent"]))
         out = pd.DataFrame(rows, columns=[f.name for f in _OUT_FIELDS])
