@@ -123,13 +123,28 @@ def test_context_text_lists_ranked_chunks(spark):
     assert got["b"] == (0, "Nenhum documento relevante encontrado para esta consulta.")
 
 
+def _shuffle_keys(df):
+    return set(re.findall(r"Exchange \w+\((\w*)", df._jdf.queryExecution().executedPlan().toString()))
+
+
 def test_thousands_of_questions_share_one_copy_of_the_chunks(spark):
     rng = np.random.default_rng(5)
     asked, found = rng.normal(size=(3000, 4)), rng.normal(size=(20, 4))
     questions = spark.createDataFrame([(str(n), v.tolist()) for n, v in enumerate(asked)], "item_id string, vec array<double>")
     chunks = spark.createDataFrame([(n, 0, v.tolist()) for n, v in enumerate(found)], "file_id long, chunk_no int, vec array<double>")
     hits = nearest_chunks(questions, chunks)
-    assert set(re.findall(r"hashpartitioning\(_q#\d+, _c#\d+, (\d+)\)", hits._jdf.queryExecution().toString())) == {"2"}  # two a pair of blocks
+    assert _shuffle_keys(hits) == {"item_id"}  # only hits are shuffled
+    want = np.argsort(((asked[:, None] - found) ** 2).sum(2), axis=1)[:, :3]
+    assert {(int(r.item_id), r.rank, r.file_id) for r in hits.collect()} == {(q, k + 1, c) for q, row in enumerate(want.tolist()) for k, c in enumerate(row)}
+
+
+def test_vectors_are_not_shuffled_for_each_block_they_meet(spark):
+    rng = np.random.default_rng(7)
+    asked, found = rng.normal(size=(60, 4)), rng.normal(size=(50, 4))
+    questions = spark.createDataFrame([(str(n), v.tolist()) for n, v in enumerate(asked)], "item_id string, vec array<double>")
+    chunks = spark.createDataFrame([(n, 0, v.tolist()) for n, v in enumerate(found)], "file_id long, chunk_no int, vec array<double>")
+    hits = nearest_chunks(questions, chunks, question_rows=20, chunk_rows=10)
+    assert _shuffle_keys(hits) == {"item_id"}
     want = np.argsort(((asked[:, None] - found) ** 2).sum(2), axis=1)[:, :3]
     assert {(int(r.item_id), r.rank, r.file_id) for r in hits.collect()} == {(q, k + 1, c) for q, row in enumerate(want.tolist()) for k, c in enumerate(row)}
 
