@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import tracemalloc
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.encoder import hashed_counts
 from tickweave.operators.drift import psi_by_group, two_sample_tests
+from tickweave.operators.evaluation import eval_dataset
 from tickweave.operators.retrieval import _code_pair, approximate_nearest_chunks, embed, format_context, nearest_chunks
+from tickweave.sources.schemas import TABLES
 
 
 def test_nearest_chunks_equals_brute_force(spark):
@@ -124,7 +127,7 @@ def test_context_text_lists_ranked_chunks(spark):
 
 
 def _shuffle_keys(df):
-    return set(re.findall(r"Exchange \w+\((\w*)", df._jdf.queryExecution().executedPlan().toString()))
+    return set(re.findall(r"Exchange \w+[pP]artitioning\((\w+)", df._jdf.queryExecution().executedPlan().toString()))
 
 
 def test_thousands_of_questions_share_one_copy_of_the_chunks(spark):
@@ -149,6 +152,25 @@ def test_vectors_are_not_shuffled_for_each_block_they_meet(spark):
     assert {(int(r.item_id), r.rank, r.file_id) for r in hits.collect()} == {(q, k + 1, c) for q, row in enumerate(want.tolist()) for k, c in enumerate(row)}
 
 
+def _evaluation_folder(spark, folder):
+    """One document and one question, made up for the test, without a recorded answer."""
+    when = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = {
+        "doc_files": [(1, "a.md", "O preço sobe.", 13, when)],
+        "golden_items": [("q", "preço", "O preço sobe.", [], "mercado", "easy")],
+        "agent_traces": [],
+    }
+    for name, listed in rows.items():
+        spark.createDataFrame(listed, TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_evaluation_set_shuffles_no_vectors(spark, tmp_path):
+    found = eval_dataset(spark, _evaluation_folder(spark, tmp_path))
+    assert _shuffle_keys(found) <= {"path", "item_id", "file_id"}
+    assert [(r.item_id, r.contexts) for r in found.collect()] == [("q", ["O preço sobe."])]
+
+
 def test_codes_are_compared_a_slice_at_a_time():
     rng = np.random.default_rng(6)
     codes, asked = rng.integers(-127, 128, (100_000, 64)).astype(np.int8), rng.normal(size=(256, 64))
