@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.encoder import hashed_counts
 from tickweave.operators.drift import psi_by_group, two_sample_tests
-from tickweave.operators.evaluation import eval_dataset
+from tickweave.operators.evaluation import eval_dataset, rag_metrics
 from tickweave.operators.retrieval import _code_pair, approximate_nearest_chunks, embed, format_context, nearest_chunks
 from tickweave.sources.schemas import TABLES
 
@@ -171,6 +171,12 @@ def test_evaluation_set_shuffles_no_vectors(spark, tmp_path):
     assert [(r.item_id, r.contexts) for r in found.collect()] == [("q", ["O preço sobe."])]
 
 
+def test_retrieval_metrics_shuffle_no_vectors(spark, tmp_path):
+    found = rag_metrics(spark, _evaluation_folder(spark, tmp_path))
+    assert _shuffle_keys(found) <= {"path", "item_id", "file_id"}
+    assert [(r.n_samples, r.context_precision, r.context_recall) for r in found.collect()] == [(1, 1.0, 1.0)]
+
+
 def test_codes_are_compared_a_slice_at_a_time():
     rng = np.random.default_rng(6)
     codes, asked = rng.integers(-127, 128, (100_000, 64)).astype(np.int8), rng.normal(size=(256, 64))
