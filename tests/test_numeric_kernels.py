@@ -148,3 +148,22 @@ def test_stream_windows_are_scored_together_as_one_by_one(monkeypatch):
     single = [forecast for row in rows for forecast in features._forecasts([row], state, model)]
     assert [r["day"] for r in single] == [r["day"] for r in together]
     np.testing.assert_allclose([r["output"] for r in single], [r["output"] for r in together], rtol=1e-12)
+
+
+def test_stream_features_of_many_bars_equal_those_bar_by_bar(monkeypatch):
+    rng, calls, windows = np.random.default_rng(5), [], features.sliding_window_view
+    closes, volumes = rng.lognormal(3, 0.1, 130).tolist(), rng.integers(0, 9, 130).astype(float).tolist()
+    start = {"count": 0, "closes": [], "volumes": [], **dict.fromkeys(features._SMOOTHED)}
+    one, many = dict(start), dict(start)
+    single = [row for bar in zip(closes, volumes) for row in features._advance(one, [bar[0]], [bar[1]])]
+    monkeypatch.setattr(features, "sliding_window_view", lambda *a: calls.append(a) or windows(*a))
+    assert features._advance(many, closes, volumes) == single and many == one
+    assert len(calls) == 3 and len(single) == 130 - features.WARMUP + 1
+    assert single[-1]["sma_50"] == np.mean(closes[-50:]) and single[-1]["volume_sma_20"] == np.mean(volumes[-20:])
+    assert single[-1]["bollinger_upper"] == np.mean(closes[-20:]) + 2 * np.std(closes[-20:])
+
+
+def test_stream_bars_are_rejected_for_their_first_bad_column():
+    nan, inf = math.nan, math.inf
+    bars = pd.DataFrame([(1, 1, 1, 1, 0), (0, nan, 1, 1, 1), (1, 1, 1, nan, -1), (1, 1, 1, 1, nan), (inf, 1, -1, 1, 1)], columns=["open", "high", "low", "close", "volume"])
+    assert features._reasons(bars).tolist() == [None, "open_not_positive", "close_not_positive", "volume_negative", "low_not_positive"]

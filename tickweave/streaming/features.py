stream_forecasts: compute a symbol's waiting bars together

Symptom: The forecast stream spends most of its CPU time in the Python workers, on indicators of single bars.
Evidence: A profile of the update over 60 symbols shows half of its time in rolling means and deviations taken for one bar at a time, and much of the rest in turning rows into dictionaries and copying frames.
Fix: All accepted bars of a symbol in a micro-batch get their rolling values from one array each; only the smoothers still go bar by bar. Broken bars are told by column, and the result frame is no longer copied for each converted column. Values are the same to the last bit in that profile.
Effect: at 1 GB of input CPU 2110 -> 1573 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 14842 -> 11572 s, shuffle 2.48 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.19 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1937 -> 1602 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,22 +77,15 @@ STATE_SCHEMA = StructType(
     ]
 )
 
+_SMOOTHED = ("last_close", "ema12", "ema26", "avg_gain", "avg_loss", "signal")
 A12, A26, A_RSI, A_SIG = 2.0 / 13.0, 2.0 / 27.0, 1.0 / 14.0, 0.2
 
 
-def _good(v) -> bool:
-    return v is not None and not (isinstance(v, float) and math.isnan(v))
-
-
-def _reason(row) -> str | None:
-    for c in ("open", "high", "low", "close"):
-        v = row[c]
-        if not _good(v) or v <= 0:
-            return f"{c}_not_positive"
-    v = row["volume"]
-    if not _good(v) or v < 0:
-        return "volume_negative"
-    return None
+def _reasons(bars: pd.DataFrame) -> np.ndarray:
+    """Why each bar is broken, by its first bad column, or None."""
+    prices = ("open", "high", "low", "close")
+    broken = [*(~(bars[c].to_numpy() > 0) for c in prices), ~(bars["volume"].to_numpy() >= 0)]
+    return np.select(broken, [*(f"{c}_not_positive" for c in prices), "volume_negative"], None)
 
 
 _MODEL_CACHE: dict[tuple, object] = {}
@@ -115,53 +109,57 @@ def _model_for(table: str | None, symbol: str):
     return _MODEL_CACHE[key]
 
 
-def _step(state: dict, row) -> list[dict]:
-    """Advance one symbol's state by one accepted bar; return the rows to emit."""
-    close, volume = float(row["close"]), float(row["volume"])
-    n = state["count"] + 1
-    if n == 1:
-        ema12 = ema26 = close
-        gain = loss = 0.0
-        avg_gain = avg_loss = 0.0
-        signal = 0.0
-        ratio = None
-    else:
-        change = close - state["last_close"]
-        gain, loss = max(change, 0.0), max(-change, 0.0)
-        ema12 = (1 - A12) * state["ema12"] + A12 * close
-        ema26 = (1 - A26) * state["ema26"] + A26 * close
-        avg_gain = (1 - A_RSI) * state["avg_gain"] + A_RSI * gain
-        avg_loss = (1 - A_RSI) * state["avg_loss"] + A_RSI * loss
-        signal = (1 - A_SIG) * state["signal"] + A_SIG * (ema12 - ema26)
-        ratio = close / state["last_close"]
-    closes = (state["closes"] + [close])[-WARMUP:]
-    volumes = (state["volumes"] + [volume])[-20:]
-    state.update(
-        count=n, last_close=close, ema12=ema12, ema26=ema26, avg_gain=avg_gain, avg_loss=avg_loss, signal=signal,
-        closes=closes[-(WARMUP - 1):], volumes=volumes[-19:],
-    )
-    if n < WARMUP:
+def _smoothers(state: dict, closes: list[float]) -> list[tuple[float, ...]]:
+    """Advance the five smoothers close by close; return ``(ema_12, ema_26, rsi_14, macd_signal)`` after each."""
+    last, ema12, ema26, avg_gain, avg_loss, signal = (state[k] for k in _SMOOTHED)
+    out = []
+    for close in closes:
+        if last is None:
+            ema12 = ema26 = close
+            avg_gain = avg_loss = signal = 0.0
+        else:
+            change = close - last
+            ema12 = (1 - A12) * ema12 + A12 * close
+            ema26 = (1 - A26) * ema26 + A26 * close
+            avg_gain = (1 - A_RSI) * avg_gain + A_RSI * max(change, 0.0)
+            avg_loss = (1 - A_RSI) * avg_loss + A_RSI * max(-change, 0.0)
+            signal = (1 - A_SIG) * signal + A_SIG * (ema12 - ema26)
+        last = close
+        out.append((ema12, ema26, 100.0 if avg_loss == 0 else 100.0 - 100.0 / (1.0 + avg_gain / avg_loss), signal))
+    state.update(zip(_SMOOTHED, (last, ema12, ema26, avg_gain, avg_loss, signal)))
+    return out
+
+
+def _advance(state: dict, closes: list[float], volumes: list[float]) -> list[dict]:
+    """Advance one symbol's state by accepted bars; return the features of each bar with a full longest frame."""
+    smoothed = _smoothers(state, closes)
+    closes, volumes = state["closes"] + closes, state["volumes"] + volumes
+    state.update(count=state["count"] + len(smoothed), closes=closes[-(WARMUP - 1):], volumes=volumes[-19:])
+    if len(closes) < WARMUP:
         return []
-    last20 = np.asarray(closes[-20:])
-    sma20 = float(np.mean(last20))
-    sd20 = float(np.std(last20))
-    feats = {
-        "close": close,
-        "volume": volume,
+    full = len(closes) - WARMUP + 1
+    close, volume = np.array(closes), np.array(volumes)
+    last20 = sliding_window_view(close, 20)[-full:]
+    ema12, ema26, rsi, signal = np.array(smoothed[-full:]).T
+    sma20, sd20 = last20.mean(axis=1), last20.std(axis=1)
+    ratio = close[-full:] / close[-full - 1 : -1]
+    columns = {
+        "close": close[-full:],
+        "volume": volume[-full:],
         "sma_20": sma20,
-        "sma_50": float(np.mean(closes[-50:])),
+        "sma_50": sliding_window_view(close, 50).mean(axis=1),
         "ema_12": ema12,
         "ema_26": ema26,
-        "rsi_14": 100.0 if avg_loss == 0 else 100.0 - 100.0 / (1.0 + avg_gain / avg_loss),
+        "rsi_14": rsi,
         "macd": ema12 - ema26,
         "macd_signal": signal,
         "bollinger_upper": sma20 + 2 * sd20,
         "bollinger_lower": sma20 - 2 * sd20,
-        "volume_sma_20": float(np.mean(volumes[-20:])),
-        "daily_return": None if ratio is None else ratio - 1.0,
-        "log_return": None if ratio is None else math.log(ratio),
+        "volume_sma_20": sliding_window_view(volume, 20)[-full:].mean(axis=1),
+        "daily_return": ratio - 1.0,
+        "log_return": np.array([math.log(r) for r in ratio.tolist()]),
     }
-    return [{"kind": "feature", **feats}]
+    return [dict(zip(columns, row)) for row in zip(*(c.tolist() for c in columns.values()))]
 
 
 def _forecasts(features: list[dict], state: dict, model: dict) -> list[dict]:
@@ -200,26 +198,28 @@ def _make_updater(model_table: str | None):
         pdf = pd.concat(list(batches), ignore_index=True)
         pdf = pdf.sort_values(["ingested_at", "ts"], kind="mergesort")
         model = _model_for(model_table, symbol)
-        rows = []
-        for r in pdf.to_dict("records"):
-            raw_ts = r["ts"]
-            day = int(r["_day"])
-            reason = _reason(r)
-            if reason is None and st["last_day"] is not None and day <= st["last_day"]:
-                reason = "not_newer"
-            if reason is not None:
-                rows.append({"kind": "rejected", "symbol": symbol, "reason": reason, "raw_ts": raw_ts, "ingested_at": r["ingested_at"]})
-                continue
-            st["last_day"] = day
-            for o in _step(st, r):
-                rows.append({"symbol": symbol, "day": day, **o})
-        features = [r for r in rows if r["kind"] == "feature"]
+        reasons, accepted = _reasons(pdf), []
+        for n, day in enumerate(pdf["_day"].astype("int64").tolist()):
+            if reasons[n] is None and st["last_day"] is not None and day <= st["last_day"]:
+                reasons[n] = "not_newer"
+            if reasons[n] is None:
+                st["last_day"] = day
+                accepted.append(n)
+        closes, volumes, days = (pdf[c].to_numpy()[accepted].tolist() for c in ("close", "volume", "_day"))
+        features = _advance(st, closes, volumes)
+        for row, day in zip(features, days[len(days) - len(features):]):
+            row.update(kind="feature", symbol=symbol, day=day)
+        rest = [n for n, reason in enumerate(reasons) if reason is not None]
+        rejected = zip(reasons[rest], pdf["ts"].iloc[rest], pdf["ingested_at"].iloc[rest])
+        rows = features + [{"kind": "rejected", "symbol": symbol, "reason": reason, "raw_ts": ts, "ingested_at": at} for reason, ts, at in rejected]
         if model is not None and features:
             rows += _forecasts(features, st, model)
         state.update((st["last_day"], st["count"], st["last_close"], st["ema12"], st["ema26"], st["avg_gain"],
                       st["avg_loss"], st["signal"], st["closes"], st["volumes"], st["recent"]))
         out = pd.DataFrame(rows, columns=[f.name for f in _OUT_FIELDS])
-        yield out.astype({c: "datetime64[us]" for c in ("raw_ts", "ingested_at")})  # without rejected rows they are all NaN
+        for c, kind in (("reason", object), ("raw_ts", "datetime64[us]"), ("ingested_at", "datetime64[us]")):
+            out[c] = out[c].astype(kind)  # without rejected rows it is a float column of NaN
+        yield out
 
     return update
 
