@@ -64,6 +64,22 @@ def test_collocations_equal_counting_everything(spark, monkeypatch, trie_bytes):
     assert sorted(map(tuple, got.collect())) == _plain(docs, 5, 40)
 
 
+def test_texts_are_counted_only_against_phrases_of_their_language(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "TRIE_BYTES", 100)
+    passes = collocations._passes({"en": 250, "es": 60, "de": 50, "fr": 40, "it": 30})
+    assert passes == [(["en"], 0, 3), (["en"], 1, 3), (["en"], 2, 3), (["es", "it"], 0, 1), (["de", "fr"], 0, 1)]
+    assert collocations._passes({}) == []
+
+    texts = spark.createDataFrame([("en", "one two, " * 9), ("es", "uno dos tres, " * 9), ("fr", "un")], "lang string, text string")
+    read, stored = [], collocations.stored
+    monkeypatch.setattr(collocations, "TRIE_BYTES", 60)
+    monkeypatch.setattr(collocations, "stored", lambda df, name: read.append((name, got := stored(df, name))) or got)
+    _, totals = collocations.phrase_counts(texts, 5)
+    langs = [sorted(r.lang for r in df.where("number < 0").collect()) for name, df in read if name == "phrase-counts"]
+    assert langs == [["es"], ["es"], ["en"]]
+    assert sorted(map(tuple, totals.collect())) == [("en", 18), ("es", 27)]
+
+
 def test_no_candidates(spark):
     table = spark.createDataFrame([("en", "one two three"), ("en", None)], "lang string, text string")
     assert mine_collocations(table).count() == 0

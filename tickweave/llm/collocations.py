op12_collocations: count texts only against phrases of their language

Symptom: CPU seconds grow faster than the documents.
Evidence: Candidate phrases are counted in tries of bounded size, and every trie was followed through all texts. On 0.51 GB there were two tries, so all texts were parsed and counted twice; more data means more tries.
Fix: Languages are dealt whole to tries of even size, and a trie is broadcast only for the texts of its languages. Only a language too large for one trie still has its texts counted again.
Effect: at 0.6 GB of input CPU 1033 -> 1056 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.69 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 20840 -> 14569 s, shuffle 23.33 -> 23.34 GB, spill 11.53 -> 11.53 GB, read 121.99 -> 134.19 GB, longest task 71 -> 81 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 442 -> 441 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -163,15 +163,34 @@ def _trie_counts(shared: Broadcast) -> Callable:
     return count
 
 
+def _passes(sizes: dict[str, int]) -> list[tuple[list[str], int, int]]:
+    """Deal the phrases of all languages to tries of about ``TRIE_BYTES``: ``(languages, part, parts)`` for each.
+
+    Smaller languages share tries of even size, and only a larger one is split. So a text is
+    counted again only if its own language needs more than one trie.
+    """
+    small = sorted((-size, lang) for lang, size in sizes.items() if size <= TRIE_BYTES)
+    shares = [(0, []) for _ in range(-(sum(size for size, _ in small) // TRIE_BYTES))]
+    for less, lang in small:
+        at = min(range(len(shares)), key=lambda n: shares[n][0])
+        if shares[at][0] - less > TRIE_BYTES:
+            at = len(shares)
+            shares.append((0, []))
+        shares[at] = (shares[at][0] - less, [*shares[at][1], lang])
+    large = {lang: -(-size // TRIE_BYTES) for lang, size in sizes.items() if size > TRIE_BYTES}
+    return [([lang], part, parts) for lang, parts in large.items() for part in range(parts)] + [(langs, 0, 1) for _, langs in shares]
+
+
 def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """Exact counts in ``texts(lang, text)`` of all phrases with ``min_count`` places or more.
 
     Returns phrases of up to ``MAX_WORDS`` words and the single words in them,
-    ``(lang, phrase, a)``, some rarer ones among them, and all words of a language, ``(lang, n)``.
+    ``(lang, phrase, a)``, some rarer ones among them, and the number of all words of each
+    language that has such phrases, ``(lang, n)``.
 
     Counting by hash finds the candidates. A phrase is looked at only if its shorter parts
     are frequent. The candidates are then counted by their text in tries of bounded size,
-    which are broadcast one after the other.
+    which are broadcast one after the other, each to the texts of its own languages.
     """
     spark = texts.sparkSession
 
@@ -187,22 +206,22 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFra
     phrases = stored(phrases, "candidate-phrases")
     keys = phrases.union(phrases.select("lang", F.explode(F.split("phrase", " ")))).distinct().withColumn("number", F.monotonically_increasing_id())
     keys = stored(keys, "candidate-keys")
-    size = keys.agg(F.sum(F.octet_length("lang") + F.octet_length("phrase") + 2)).first()[0] or 0
-    slices = -(-size // TRIE_BYTES)
+    sizes = keys.groupBy("lang").agg(F.sum(F.octet_length("lang") + F.octet_length("phrase") + 2))
     counts = []
-    for part in range(slices):
-        chosen = keys.where(F.pmod(F.xxhash64("phrase"), F.lit(slices)) == part).toArrow()
+    for langs, part, parts in _passes(dict(sizes.collect())):
+        own = F.col("lang").isin(langs)
+        chosen = keys.where(own & (F.pmod(F.xxhash64("phrase"), F.lit(parts)) == part)).toArrow()
         trie = DoubleArrayTrie([lang.encode() + b"\xff" + phrase.encode() + b" " for lang, phrase in zip(chosen["lang"].to_pylist(), chosen["phrase"].to_pylist())])
         shared = spark.sparkContext.broadcast((trie, chosen["number"].to_numpy()))
-        found = texts.mapInArrow(_trie_counts(shared), "number long, lang string, a long").groupBy("number", "lang").agg(F.sum("a").alias("a"))
+        found = texts.where(own).mapInArrow(_trie_counts(shared), "number long, lang string, a long").groupBy("number", "lang").agg(F.sum("a").alias("a"))
         counts.append(stored(found, "phrase-counts"))
         shared.destroy()
     if not counts:
         return spark.createDataFrame([], "lang string, phrase string, a long"), spark.createDataFrame([], "lang string, n long")
     every = counts[0]
     for more in counts[1:]:
-        every = every.union(more.where("number >= 0"))
-    return keys.join(every.where("number >= 0").select("number", "a"), "number").select("lang", "phrase", "a"), counts[0].where("number < 0").selectExpr("lang", "a AS n")
+        every = every.union(more)
+    return keys.join(every.where("number >= 0").select("number", "a"), "number").select("lang", "phrase", "a"), every.where("number < 0").selectExpr("lang", "a AS n").distinct()
 
 
 def mine_collocations(
