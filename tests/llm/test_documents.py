@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from tickweave.llm.language import grams_present, held_out, identify_language, keep_known_languages, learn_languages
 from tickweave.llm.licenses import scan_licenses
 from tickweave.llm.lines import drop_recurring_lines
-from tickweave.llm.near_copies import keep_one_per_group, near_copy_groups, simhash
+from tickweave.llm.near_copies import _tile_links, keep_one_per_group, near_copy_groups, simhash
 from tickweave.llm.passages import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, source string, row string, fp int"
@@ -59,6 +62,28 @@ def test_near_copies_equal_brute_force(docs):
     assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(set(least.values()))
 
 
+def test_a_long_text_needs_few_bytes_a_word():
+    text = "ab cd ef gh " * 50_000
+    simhash(text)
+    tracemalloc.start()
+    simhash(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 120 * 200_000
+
+
+def test_tiles_of_uneven_size_link_all_near_fingerprints():
+    rng = np.random.default_rng(6)
+    fps = np.unique(rng.integers(0, 1 << 62, 1500))
+    fps = np.unique(np.concatenate([fps, fps[:700] ^ 5]))
+    rng.shuffle(fps)
+    tile = np.repeat([0, 1], [1100, len(fps) - 1100])
+    found = _tile_links(4)(pa.table({"fp": fps, "tile": tile, "low_tile": np.zeros_like(fps)})).to_pydict()
+    near = np.bitwise_count(fps[:1100, None] ^ fps[None, 1100:]) <= 4
+    linked = {*fps[:1100][near.any(1)].tolist(), *fps[1100:][near.any(0)].tolist()}
+    assert {*found["a"], *found["b"]} == linked and len(linked) > 300
+
+
 def test_near_copies_of_an_empty_table(docs):
     assert near_copy_groups(docs.limit(0)).count() == 0
     assert keep_one_per_group(docs.limit(0)).count() == 0

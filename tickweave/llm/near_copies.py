op6_simhash_near_dedup: hash shingles and find near pairs with less overhead

Symptom: Fingerprints of documents and the comparison of tiles take more Python time than their work needs.
Evidence: Every shingle was cut from a joined text by positions held in Python lists. In a tile, listing the near pairs of a two-dimensional result took longer than comparing them.
Fix: Shingles are joined straight from the list of words, which gives the same bytes and hashes. Near pairs are listed from the flattened result.
Effect: at 0.6 GB of input CPU 474 -> 416 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 13215 -> 8674 s, shuffle 6.05 -> 6.05 GB, spill 5.51 -> 5.51 GB, read 6.28 -> 6.28 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 0.6 GB of input CPU 408 -> 297 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,9 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     words = (text or "").encode().translate(_LOWER).split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])
     size = min(shingle_words, len(words))
-    spans = zip(starts[: len(words) - size + 1].tolist(), ends[size - 1 :].tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(joined[a:b], HASH_SEED) for a, b in spans), np.uint64, len(words) - size + 1)
+    shingles = map(b" ".join, zip(*(words[k:] for k in range(size))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64, len(words) - size + 1)
     ones = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 1 << 16):
         ones += np.unpackbits(hashes[at : at + (1 << 16)].astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(0, dtype=np.int64)
@@ -77,7 +74,8 @@ def _tile_links(max_bits: int):
                 if gap > max_bits:  # population counts alone differ by more than the radius
                     continue
                 right = fps[b : min(b + BLOCK_ROWS, stops[1])]
-                i, j = np.nonzero(np.bitwise_count(left[:, None] ^ right[None, :]) <= max_bits)
+                near = np.bitwise_count(left[:, None] ^ right[None, :]) <= max_bits
+                i, j = np.divmod(np.flatnonzero(near), len(right))  # several times faster than nonzero on two dimensions
                 merge_links(parent, i + a, j + b)
         linked = np.flatnonzero(parent != np.arange(len(fps)))
         return pa.table({"a": fps[linked].view(np.int64), "b": fps[parent[linked]].view(np.int64)})
